@@ -62,13 +62,15 @@ HISTORY_TABLE = "offers"
 STAGING_TABLE = "offers_tmp"
 FIRST_HISTORY_ID = 1009
 
-# Runs that were cleaned but not yet checked against the offer tables' types and limits.
-OFFER_RUNS = {
+# Offers that were cleaned but not yet checked against those types and limits, and whole runs
+# of them as they wait to be loaded.
+CLEANED_OFFERS = {
     **OFFER_VALUES,
-    **dict.fromkeys(("surface", "rent", "price"), "double"),
+    **dict.fromkeys(("surface", "rent", "price"), "decimal(18,2)"),
     **dict.fromkeys(("num_rooms", "year_built", "floor_num", "num_building_floors"), "bigint"),
     "available_from": "string",
 }
+OFFER_RUNS = {**CLEANED_OFFERS, **dict.fromkeys(("surface", "rent", "price"), "double")}
 
 EXTRACTS = {
     "fetch_id": "bigint",
