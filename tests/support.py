@@ -59,7 +59,12 @@ def duckdb_rows(statement: str, data_dir: str) -> list[dict]:
 
 
 def _order(values: Iterable) -> tuple:
-    return tuple((value is not None, value) for value in values)
+    """A sort key with nulls first and NaN last."""
+    return tuple((2, 0) if _is_nan(value) else (value is not None, value) for value in values)
+
+
+def _is_nan(value: object) -> bool:
+    return isinstance(value, float) and math.isnan(value)
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
@@ -76,7 +81,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
     for found, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         for name in actual[0]:
-            if name in inexact and None not in (found[name], wanted[name]):
+            if _is_nan(wanted[name]):
+                same = _is_nan(found[name])
+            elif name in inexact and None not in (found[name], wanted[name]):
                 same = math.isclose(found[name], wanted[name], rel_tol=1e-9, abs_tol=1e-12)
             else:
                 same = found[name] == wanted[name]
