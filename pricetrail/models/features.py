@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.history import current_offers, known_links
-from pricetrail.sources.workspace import checkpoint
+from pricetrail.sources.workspace import checkpoint, new_folder
 
 # What any model may know about a flat, as SQL over the columns in `FLAT_COLUMNS`.
 FLAT_TRAITS = {
@@ -55,10 +55,15 @@ def unstaged_offers(history: DataFrame, staged: DataFrame, *columns: str) -> Dat
     return current.join(known_links(staged), "link_key", "left_anti")
 
 
-def fit_on_traits(examples: DataFrame, learner: Estimator) -> PipelineModel:
-    """Fit the learner to examples with `traits` and a `label`. They are read several times."""
+def fit_on_traits(examples: DataFrame, learner: Estimator, model_dir: str) -> PipelineModel:
+    """Fit the learner to examples with `traits` and a `label`, save it, and give it as reloaded.
+
+    The examples are read several times. A freshly fitted model holds on to them and to its
+    session, which can't always be sent to executors; a reloaded one doesn't.
+    """
     vectors = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=VOCABULARY, binary=True)
-    return Pipeline(stages=[vectors, learner]).fit(examples)
+    Pipeline(stages=[vectors, learner]).fit(examples).save(model_dir)
+    return PipelineModel.load(model_dir)
 
 
 def with_probability(examples: DataFrame, rows: DataFrame, name: str, penalty: float) -> DataFrame:
@@ -70,5 +75,6 @@ def with_probability(examples: DataFrame, rows: DataFrame, name: str, penalty: f
     total, positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if not 0 < positive < total:
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
-    model = fit_on_traits(examples, LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4))
+    learner = LogisticRegression(regParam=penalty, maxIter=15, tol=1e-4)
+    model = fit_on_traits(examples, learner, new_folder(rows.sparkSession, "model"))
     return model.transform(rows).withColumn(name, vector_to_array("probability")[1])

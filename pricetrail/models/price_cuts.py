@@ -34,7 +34,9 @@ def first_sightings(history: DataFrame) -> DataFrame:
     )
     asked = first.selectExpr("link_key", "first_upload", "deadline", "price AS first_price")
     cuts = (
-        join_per_key(rows, asked, ["link_key"])
+        rows.groupBy("link_key", "upload_date")
+        .agg(F.expr("min(price) AS price"))
+        .join(asked, "link_key")
         .where("price < first_price AND upload_date > first_upload AND upload_date <= deadline")
         .selectExpr("link_key", "true AS cut")
         .distinct()

@@ -24,8 +24,8 @@ _TRAITS = {
 _LABEL_REACH = 0.7
 
 
-def train(history: DataFrame, staged: DataFrame) -> PipelineModel:
-    """Fit the model to the priced current offers whose links aren't staged."""
+def train(history: DataFrame, staged: DataFrame, model_dir: str) -> PipelineModel | None:
+    """Fit and save a model of the priced current offers whose links aren't staged, if any."""
     offers = unstaged_offers(history, staged, "price", "market", "district", "borough")
     today = history.selectExpr("date(max(upload_date))").scalar()
     examples = checkpoint(
@@ -35,22 +35,20 @@ def train(history: DataFrame, staged: DataFrame) -> PipelineModel:
         .selectExpr(f"nvl(district, '{NONE}') AS district", "traits", "ln(price_per_m2) AS x")
     )
     if examples.isEmpty():
-        raise ValueError("history holds no priced offers to learn from")
+        return None
     levels = examples.groupBy("district").agg(F.expr("avg(x) AS level"))
     labelled = join_per_key(examples, levels, ["district"]).selectExpr(
         "traits", f"least(greatest(x, level - {_LABEL_REACH}), level + {_LABEL_REACH}) AS label"
     )
-    return fit_on_traits(checkpoint(labelled), GeneralizedLinearRegression(regParam=0.005))
+    learner = GeneralizedLinearRegression(regParam=0.005)
+    return fit_on_traits(checkpoint(labelled), learner, model_dir)
 
 
-def load(model_dir: str) -> PipelineModel:
-    """A model that was saved with its `save` method."""
-    return PipelineModel.load(model_dir)
-
-
-def predict(model: PipelineModel, offers: DataFrame) -> DataFrame:
-    """(id, price, predicted_price) for the offers with a positive surface."""
+def predict(model: PipelineModel | None, offers: DataFrame) -> DataFrame:
+    """The `predicted_price` of the offers with a positive surface; null without a model."""
     described = offers.where("surface > 0").selectExpr("*", "0 AS days_ago")
+    if model is None:
+        return described.selectExpr("id", "price", "double(NULL) AS predicted_price")
     return model.transform(described.withColumn("traits", traits(_TRAITS))).selectExpr(
         "id", "price", "double(surface) * exp(prediction) AS predicted_price"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.keyed import join_per_key
-from pricetrail.sources.workspace import materialize, materialize_counting
+from pricetrail.sources.workspace import materialize
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def connected_components(members: DataFrame) -> DataFrame:
             .where("is_shared")
             .drop("is_shared")
         )
-        members, tied = materialize_counting(join_per_key(members, shared, ["group"]))
-        if merges and not tied:
+        members = materialize(join_per_key(members, shared, ["group"]))
+        if merges and members.isEmpty():
             break
         leaders = members.groupBy("node").agg(
             F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS component")

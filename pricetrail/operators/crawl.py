@@ -30,7 +30,7 @@ def offer_links(listings: DataFrame) -> DataFrame:
 def visited_listings(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """The listings that each search leads through, with `search_url` and `page_no`."""
     walk = follow_pagination(searches, next_page_links(listings))
-    return join_per_key(walk, listings, ["url"])
+    return checkpoint(join_per_key(walk, listings, ["url"]))
 
 
 def listed_offers(searches: DataFrame, listings: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def listed_offers(searches: DataFrame, listings: DataFrame) -> DataFrame:
 
 def outcomes(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """For each search, the pages and links that its walk found and the reason it ended."""
-    visited = checkpoint(visited_listings(searches, listings))
+    visited = visited_listings(searches, listings)
     last_pages = greatest_per_key(visited, ["search_url"], ["page_no"], ["next_url", "http_status"])
     links = (
         visited.selectExpr("search_url", "explode(links) AS link")

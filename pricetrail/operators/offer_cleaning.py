@@ -44,16 +44,20 @@ def parsed_numbers(compat: bool = False) -> dict[str, Column]:
     }
 
 
+def locatable(extracts: DataFrame) -> DataFrame:
+    """The extracts whose crumbs reach as far as a district and a title."""
+    return extracts.where(f"size(crumbs) >= {location.MIN_CRUMBS}")
+
+
 def crumb_location(extracts: DataFrame, boroughs: DataFrame) -> DataFrame:
-    """The extracts with enough crumbs, with untrimmed `title`, `district`, `borough`, `street`.
+    """Add the untrimmed `title`, `district`, `borough` and `street` that the crumbs give.
 
     `street_source` says whether the crumbs or the title named the street, or 'none'.
     """
     known = boroughs.selectExpr("borough AS _trail_end", "true AS _is_borough").distinct()
     trail = F.col("_trail")
     return (
-        extracts.where(f"size(crumbs) >= {location.MIN_CRUMBS}")
-        .withColumns(
+        extracts.withColumns(
             {"_trail": location.crumb_trail("crumbs"), "title": location.last_crumb("crumbs")}
         )
         .withColumn("_trail_end", location.last_crumb(trail))
@@ -63,7 +67,7 @@ def crumb_location(extracts: DataFrame, boroughs: DataFrame) -> DataFrame:
         .withColumn("borough", location.infer_borough(trail, F.col("street")))
         .selectExpr(
             "* EXCEPT (_trail, _trail_end, _is_borough, _named)",
-            f"_trail[{location.DISTRICT_INDEX}] AS district",
+            f"get(_trail, {location.DISTRICT_INDEX}) AS district",
             "if(_named <> '', 'crumbs', if(street <> '', 'title', 'none')) AS street_source",
         )
     )
@@ -105,7 +109,7 @@ def assemble_offers(
     compat: bool = False,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The `keep` columns and the 21 offer columns of accepted extracts that have an `upload_date`.
+    """The `keep` columns and the 21 offer columns of extracts that have an `upload_date`.
 
     A missing attribute is null, an unknown price 0, and an unknown street or borough empty.
     Values aren't yet checked against the limits of the offer tables.

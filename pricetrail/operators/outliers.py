@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.districts import priced_per_m2
 from pricetrail.operators.keyed import join_per_key
-from pricetrail.sources.workspace import materialize, materialize_counting
+from pricetrail.sources.workspace import materialize
 
 _IS_OUTSIDE = "abs(x - {band}.centre) > {band}.reach"
 
@@ -26,9 +26,9 @@ def trim_outliers(history: DataFrame, deviations: float = 3.5) -> DataFrame:
     kept = values.selectExpr("*", "CAST(array() AS array<struct<centre:double,reach:double>>) AS bands")
     settled = []
     while True:
-        districts, trimming = materialize_counting(_next_bands(kept, deviations), "is_trimmed")
+        districts = materialize(_next_bands(kept, deviations))
         settled.append(districts.where("NOT is_trimmed"))
-        if not trimming:
+        if districts.where("is_trimmed").isEmpty():
             break
         kept = join_per_key(values, districts.where("is_trimmed"), ["district"]).where(
             f"NOT exists(bands, band -> {outside})"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.keyed import join_per_key
-from pricetrail.sources.workspace import materialize, materialize_counting
+from pricetrail.sources.workspace import materialize
 
 _PAGE_PARAMETER = r"[?&]page=([1-9]\d{0,8})(?!\d)"
 _LONGEST_STRETCH = 4096
@@ -82,13 +82,12 @@ def _all_visits(visits: DataFrame, jumps: DataFrame) -> DataFrame:
         further = join_per_key(onward, jumps, ["origin"]).selectExpr(
             "search_url", "stretch", "length", "walked + distance", f"jumps + {reach}"
         )
-        visits, unfinished = materialize_counting(
+        visits = materialize(
             visits.union(further)
             .groupBy("search_url", "stretch", "length")
-            .agg(F.expr("min(walked) AS walked"), F.expr("min(jumps) AS jumps")),
-            f"jumps = {2 * reach - 1}",
+            .agg(F.expr("min(walked) AS walked"), F.expr("min(jumps) AS jumps"))
         )
-        if not unfinished:
+        if visits.where(f"jumps = {2 * reach - 1}").isEmpty():
             return visits
         first_half = jumps.selectExpr("origin AS start", "stretch AS origin", "distance AS so_far")
         jumps = materialize(

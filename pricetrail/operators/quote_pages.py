@@ -90,17 +90,31 @@ def table_rows(pages: DataFrame, site: QuoteSite = QuoteSite()) -> DataFrame:
     )
 
 
-def typed_quotes(rows: DataFrame) -> DataFrame:
-    """The accepted table rows with their cells as numbers. A bad number is null."""
+def typed_rows(pages: DataFrame, site: QuoteSite = QuoteSite()) -> DataFrame:
+    """`table_rows`, with the cells of accepted rows turned into numbers. A bad number is null."""
+    accepted = F.expr("if(verdict = 'ok', cells, NULL)")
     numbers = {
-        name: parse_grouped_number(F.get("cells", cell), data_type)
+        name: parse_grouped_number(F.get(accepted, cell), data_type)
         for cell, (name, data_type) in enumerate(QUOTE_VALUES.items(), start=1)
     }
-    return rows.where("verdict = 'ok'").withColumns(numbers).drop("cells", "verdict")
+    return table_rows(pages, site).withColumns(
+        {**numbers, "cells": F.expr("if(verdict = 'ok', NULL, cells)")}
+    )
+
 
+def complete_quote_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed rows that are quotes, and those of the wrong width or date with the `reason`.
 
-def rejected_rows(rows: DataFrame) -> DataFrame:
-    """The table rows of the wrong width or date, with the `reason`. Header rows aren't faults."""
-    return rows.where("verdict IN ('wrong_width', 'bad_date')").selectExpr(
-        "url", "pos", "cells", "verdict AS reason"
+    Header rows are neither.
+    """
+    rejected = rows.where("verdict IN ('wrong_width', 'bad_date')")
+    return (
+        rows.where("verdict = 'ok'").drop("cells", "verdict"),
+        rejected.selectExpr("url", "pos", "cells", "verdict AS reason"),
     )
+
+
+def page_quotes(pages: DataFrame, site: QuoteSite = QuoteSite()) -> DataFrame:
+    """The quotes of all pages that belong to a ticker, as one table with repeats kept."""
+    quotes, _ = complete_quote_rows(typed_rows(ticker_pages(pages, site), site))
+    return quotes

@@ -7,7 +7,7 @@ from pricetrail.operators.keyed import join_per_key
 from pricetrail.operators.pagination import follow_pagination
 from pricetrail.settings import ListingLayout
 from pricetrail.sources.inputs import read_input, spread
-from pricetrail.sources.tables import Table
+from pricetrail.sources.tables import Table, write_table
 from pricetrail.sources.workspace import materialize, new_folder
 
 
@@ -24,9 +24,7 @@ def write_refetch_list(
         materialize(_listings(spark, data_dir, layout)),
         read_input(spark, data_dir, "offer_pages"),
     )
-    table = Table(spark, output_dir)
-    table.replace(wanted)
-    return table
+    return write_table(wanted, output_dir)
 
 
 def listing_next_links(

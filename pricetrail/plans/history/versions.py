@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.operators import history, runs
 from pricetrail.operators.validation import union_offer_records
 from pricetrail.sources.inputs import read_input
-from pricetrail.sources.tables import Table
+from pricetrail.sources.tables import Table, write_table
 from pricetrail.sources.workspace import new_folder
 
 
@@ -14,10 +14,8 @@ def run_history_compaction(spark: SparkSession, data_dir: str, output_dir: str)
     compact = history.without_copies(read_input(spark, data_dir, "offer_history")).selectExpr(
         "*", "nvl(date_format(date(upload_date), 'yyyy-MM'), 'undated') AS upload_month"
     )
-    table = Table(spark, output_dir, partition_by=["upload_month"])
     # Rebalancing gives a small month one file, and splits a large one into files of even size.
-    table.replace(compact.hint("rebalance", "upload_month"))
-    return table
+    return write_table(compact.hint("rebalance", "upload_month"), output_dir, ["upload_month"])
 
 
 def offer_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.models import anomalies, market_type, price_cuts, prices, segments
 from pricetrail.sources.inputs import read_input
-from pricetrail.sources.tables import Table
+from pricetrail.sources.tables import write_table
 from pricetrail.sources.workspace import new_folder
 
 
@@ -12,8 +12,8 @@ def offer_price_model(spark: SparkSession, data_dir: str, model_dir: str | None
     """A fair asking price for every offer of the newest run, from a saved and reloaded model."""
     staged = read_input(spark, data_dir, "offer_staging")
     model_dir = model_dir or new_folder(spark, "price-model")
-    prices.train(read_input(spark, data_dir, "offer_history"), staged).save(model_dir)
-    return prices.predict(prices.load(model_dir), staged)
+    model = prices.train(read_input(spark, data_dir, "offer_history"), staged, model_dir)
+    return prices.predict(model, staged)
 
 
 def price_cut_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def market_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Current offers in eight segments by size, rooms, age and price. The centres are saved."""
     assigned = segments.assign_segments(read_input(spark, data_dir, "offer_history"))
-    centres = Table(spark, output_dir or new_folder(spark, "segment-centres"))
-    centres.replace(segments.describe_segments(assigned))
+    write_table(segments.describe_segments(assigned), output_dir or new_folder(spark, "segments"))
     return assigned.select("link_key", "id", "segment")
 
 

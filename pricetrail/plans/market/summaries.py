@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import sketches
 from pricetrail.sources.inputs import read_input
-from pricetrail.sources.tables import Table
+from pricetrail.sources.tables import write_table
 from pricetrail.sources.workspace import new_folder
 
 
@@ -15,8 +15,8 @@ def approx_distinct_links(
 
     The sketches are saved, and all estimates come from them without reading history again.
     """
-    saved = Table(spark, output_dir or new_folder(spark, "link-sketches"))
-    saved.replace(sketches.link_sketches(read_input(spark, data_dir, "offer_history")))
+    summary = sketches.link_sketches(read_input(spark, data_dir, "offer_history"))
+    saved = write_table(summary, output_dir or new_folder(spark, "link-sketches"))
     return sketches.link_estimates(saved.read())
 
 
@@ -32,6 +32,6 @@ def approx_busiest_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_link_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which staged links are surely new, told from a saved, compact summary of history."""
-    saved = Table(spark, output_dir or new_folder(spark, "link-filter"))
-    saved.replace(sketches.link_filter(read_input(spark, data_dir, "offer_history")))
+    summary = sketches.link_filter(read_input(spark, data_dir, "offer_history"))
+    saved = write_table(summary, output_dir or new_folder(spark, "link-filter"))
     return sketches.screen_links(read_input(spark, data_dir, "offer_staging"), saved.read())

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.functions import location, numbers
 from pricetrail.functions.text import strip_text
 from pricetrail.operators import offer_cleaning, offer_pages
 from pricetrail.settings import ATTRIBUTE_LABELS
 from pricetrail.sources.inputs import read_input, spread
-from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import new_folder
+from pricetrail.sources.tables import Table, write_table
+from pricetrail.sources.workspace import new_folder, side_by_side
 
 
 def run_extract_cleaning(
@@ -22,14 +23,17 @@ def run_extract_cleaning(
 ) -> Table:
     """Write the typed `offers` of the stored extracts, and quarantine the `rejected_extracts`."""
     accepted, rejected = offer_pages.split_rejects(read_input(spark, data_dir, "offer_extracts"))
-    Table(spark, f"{output_dir}/rejected_extracts").replace(rejected)
-    stamped = accepted.withColumn("url", strip_text("url")).withColumnRenamed("run_ts", "upload_date")
+    extracts = spread(accepted).withColumns(
+        {"url": strip_text("url"), "upload_date": F.col("run_ts")}
+    )
     boroughs = read_input(spark, data_dir, "known_boroughs")
-    offers = Table(spark, f"{output_dir}/offers")
-    offers.replace(
-        offer_cleaning.assemble_offers(spread(stamped), boroughs, labels, compat, ["fetch_id"])
+    offers = offer_cleaning.assemble_offers(extracts, boroughs, labels, compat, ["fetch_id"])
+    table, _ = side_by_side(
+        spark,
+        lambda: write_table(offers, f"{output_dir}/offers"),
+        lambda: write_table(rejected, f"{output_dir}/rejected_extracts"),
     )
-    return offers
+    return table
 
 
 def offer_extract_cleaning(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
@@ -75,7 +79,8 @@ def offer_number_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_crumb_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """District, borough and raw street as the breadcrumbs and the title give them."""
     return offer_cleaning.crumb_location(
-        read_input(spark, data_dir, "offer_extracts"), read_input(spark, data_dir, "known_boroughs")
+        offer_cleaning.locatable(read_input(spark, data_dir, "offer_extracts")),
+        read_input(spark, data_dir, "known_boroughs"),
     ).select("fetch_id", "title", "district", "borough", "street")
 
 
@@ -90,7 +95,7 @@ def offer_description_street(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cascade, from breadcrumbs over title to description, ending in a clean street."""
     located = offer_cleaning.locate(
-        spread(read_input(spark, data_dir, "offer_extracts")),
+        spread(offer_cleaning.locatable(read_input(spark, data_dir, "offer_extracts"))),
         read_input(spark, data_dir, "known_boroughs"),
     )
     return located.select(

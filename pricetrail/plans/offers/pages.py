@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.operators import offer_pages
 from pricetrail.settings import OfferLayout
 from pricetrail.sources.inputs import read_input, spread
-from pricetrail.sources.tables import Table
+from pricetrail.sources.tables import Table, write_table
 from pricetrail.sources.workspace import new_folder
 
 
@@ -17,10 +17,10 @@ def run_page_check(
     spark: SparkSession, data_dir: str, output_dir: str, layout: OfferLayout = OfferLayout()
 ) -> Table:
     """Write the `verdicts` on all offer pages, and quarantine the `rejected_pages`."""
-    verdicts = Table(spark, f"{output_dir}/verdicts")
-    verdicts.replace(offer_pages.check_pages(_extracts(spark, data_dir, layout)))
+    checked = offer_pages.check_pages(_extracts(spark, data_dir, layout))
+    verdicts = write_table(checked, f"{output_dir}/verdicts")
     rejected = verdicts.read().where("verdict <> 'ok'").selectExpr("url", "verdict AS reason")
-    Table(spark, f"{output_dir}/rejected_pages").replace(rejected)
+    write_table(rejected, f"{output_dir}/rejected_pages")
     return verdicts
 
 

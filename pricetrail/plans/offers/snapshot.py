@@ -11,8 +11,8 @@ from pricetrail.operators.keyed import join_per_key
 from pricetrail.schemas import OFFER_VALUES
 from pricetrail.settings import ListingLayout, OfferLayout
 from pricetrail.sources.inputs import read_input, spread
-from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import materialize, new_folder
+from pricetrail.sources.tables import Table, write_table
+from pricetrail.sources.workspace import materialize, new_folder, side_by_side
 
 DEFAULT_RUN_TIME = datetime(2021, 9, 22, 8)
 
@@ -46,38 +46,45 @@ def run_offer_snapshot(
 
     Every page is parsed once, where it is stored, however many searches list it.
     """
-    listing_pages = spread(read_input(spark, data_dir, "listing_pages").select("url", "html"))
-    listings = materialize(crawl.read_listings(listing_pages, settings.listing))
+    listed, offers = side_by_side(
+        spark,
+        lambda: _listed_links(spark, data_dir, settings),
+        lambda: _page_offers(spark, data_dir, run_time, settings),
+    )
+    occurrences = join_per_key(listed, offers, ["link_adress"], "left")
+    found = occurrences.where("reason = 'ok'").selectExpr(*_OCCURRENCE, *OFFER_VALUES)
+    skipped = occurrences.where("reason IS DISTINCT FROM 'ok'").selectExpr(
+        *_OCCURRENCE, "link_adress", "nvl(reason, 'missing') AS reason"
+    )
+    tables = side_by_side(
+        spark,
+        lambda: write_table(found, f"{output_dir}/snapshot"),
+        lambda: write_table(skipped, f"{output_dir}/skipped_links"),
+    )
+    return Snapshot(*tables)
+
+
+def _listed_links(spark: SparkSession, data_dir: str, settings: SnapshotSettings) -> DataFrame:
+    pages = spread(read_input(spark, data_dir, "listing_pages").select("url", "html"))
+    listings = materialize(crawl.read_listings(pages, settings.listing))
     listed = crawl.listed_offers(read_input(spark, data_dir, "saved_searches"), listings)
+    return listed.withColumnRenamed("link", "link_adress")
+
 
+def _page_offers(
+    spark: SparkSession, data_dir: str, run_time: datetime, settings: SnapshotSettings
+) -> DataFrame:
+    """One row for each stored page. Its offer columns count only if its `reason` is 'ok'."""
     pages = spread(read_input(spark, data_dir, "offer_pages").select("url", "html"))
-    extracts = materialize(offer_pages.extract_offers(pages, settings.offer))
-    accepted, rejected = offer_pages.split_rejects(extracts)
+    extracts = offer_cleaning.stamp_batch(offer_pages.extract_offers(pages, settings.offer), run_time)
     offers = offer_cleaning.assemble_offers(
-        offer_cleaning.stamp_batch(accepted, run_time),
+        extracts.withColumn("reason", offer_pages.verdict(extracts)),
         read_input(spark, data_dir, "known_boroughs"),
         settings.offer.labels,
         settings.compat,
+        keep=["reason"],
     )
-    outcomes = offers.selectExpr("*", "'ok' AS reason").unionByName(
-        rejected.selectExpr("url AS link_adress", "reason"), allowMissingColumns=True
-    )
-    occurrences = materialize(
-        join_per_key(listed.withColumnRenamed("link", "link_adress"), outcomes, ["link_adress"], "left")
-    )
-
-    snapshot = Snapshot(
-        Table(spark, f"{output_dir}/snapshot"), Table(spark, f"{output_dir}/skipped_links")
-    )
-    snapshot.skipped_links.replace(
-        occurrences.where("reason IS DISTINCT FROM 'ok'").selectExpr(
-            *_OCCURRENCE, "link_adress", "nvl(reason, 'missing') AS reason"
-        )
-    )
-    snapshot.offers.replace(
-        occurrences.where("reason = 'ok'").selectExpr(*_OCCURRENCE, *OFFER_VALUES)
-    )
-    return snapshot
+    return materialize(offers)
 
 
 def offer_snapshot(

@@ -26,8 +26,7 @@ def merge_quote_pages(table: Table, pages: DataFrame, site: QuoteSite = QuoteSit
 
     Merging the same pages again changes nothing.
     """
-    rows = quote_pages.table_rows(quote_pages.ticker_pages(pages, site), site)
-    fetched = quote_pages.typed_quotes(rows).selectExpr(
+    fetched = quote_pages.page_quotes(pages, site).selectExpr(
         *QUOTES, "fetched_at AS loaded_at", "'page' AS source"
     )
     table.replace(quote_archive.current_quotes(table.read().unionByName(fetched)))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.models import closes
 from pricetrail.sources.inputs import read_input
-from pricetrail.sources.tables import Table
+from pricetrail.sources.tables import write_table
 from pricetrail.sources.workspace import new_folder
 
 
 def close_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each ticker's predicted and actual next close from 2021 on. The coefficients are saved."""
     forecast, coefficients = closes.forecast_closes(read_input(spark, data_dir, "daily_quotes"))
-    Table(spark, output_dir or new_folder(spark, "forecast-coefficients")).replace(coefficients)
+    write_table(coefficients, output_dir or new_folder(spark, "forecast-coefficients"))
     return forecast

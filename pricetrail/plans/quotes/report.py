@@ -9,8 +9,8 @@ from pricetrail.schemas import QUOTE_VALUES, QUOTES
 from pricetrail.settings import QuoteSite
 from pricetrail.sources.exports import export_by_ticker
 from pricetrail.sources.inputs import read_input, spread
-from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import materialize, new_folder
+from pricetrail.sources.tables import Table, write_table
+from pricetrail.sources.workspace import materialize, new_folder, side_by_side
 
 
 class QuoteOutputs(NamedTuple):
@@ -45,16 +45,16 @@ def run_stock_report(
     pages = quote_pages.page_lookup(
         quote_pages.quote_page_plan(starts, site), spread(read_input(spark, data_dir, "quote_pages"))
     )
-    rows = materialize(quote_pages.table_rows(pages, site))
-    quotes = quote_pages.typed_quotes(rows).selectExpr(*QUOTES)
-    report = quote_averages.report(quotes, starts, full_warmup=full_warmup)
-
-    invalid_table = Table(spark, f"{output_dir}/invalid_requests")
-    invalid_table.replace(invalid)
-    rejected_table = Table(spark, f"{output_dir}/rejected_rows")
-    rejected_table.replace(quote_pages.rejected_rows(rows))
-    report_table = export_by_ticker(report, f"{output_dir}/report", file_format)
-    return QuoteOutputs(report_table, rejected_table, invalid_table)
+    rows = materialize(quote_pages.typed_rows(pages, site))
+    quotes, rejected = quote_pages.complete_quote_rows(rows)
+    report = quote_averages.report(quotes.selectExpr(*QUOTES), starts, full_warmup=full_warmup)
+    tables = side_by_side(
+        spark,
+        lambda: export_by_ticker(report, f"{output_dir}/report", file_format),
+        lambda: write_table(rejected, f"{output_dir}/rejected_rows"),
+        lambda: write_table(invalid, f"{output_dir}/invalid_requests"),
+    )
+    return QuoteOutputs(*tables)
 
 
 def run_quote_ingest(
@@ -62,14 +62,15 @@ def run_quote_ingest(
 ) -> QuoteOutputs:
     """Write the typed `quotes` of every stored ticker page, and its `rejected_rows`."""
     pages = spread(read_input(spark, data_dir, "quote_pages").select("url", "html"))
-    rows = materialize(quote_pages.table_rows(quote_pages.ticker_pages(pages, site), site))
-    outputs = QuoteOutputs(
-        Table(spark, f"{output_dir}/quotes"), Table(spark, f"{output_dir}/rejected_rows")
-    )
-    outputs.rejected_rows.replace(quote_pages.rejected_rows(rows))
+    rows = materialize(quote_pages.typed_rows(quote_pages.ticker_pages(pages, site), site))
+    quotes, rejected = quote_pages.complete_quote_rows(rows)
     columns = ("ticker", "page_no", "pos", "trade_date", *QUOTE_VALUES)
-    outputs.quotes.replace(quote_pages.typed_quotes(rows).selectExpr(*columns))
-    return outputs
+    tables = side_by_side(
+        spark,
+        lambda: write_table(quotes.selectExpr(*columns), f"{output_dir}/quotes"),
+        lambda: write_table(rejected, f"{output_dir}/rejected_rows"),
+    )
+    return QuoteOutputs(*tables)
 
 
 def stock_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,10 +24,12 @@ def sort_quotes(rows: DataFrame) -> DataFrame:
     """The rows by ticker and date, in partitions of even size.
 
     Ranges let a busy ticker span several partitions, and ordering a day's rows by where they
-    came from does the same for a busy day.
+    came from does the same for a busy day. The number of ranges is fixed, because an export's
+    cost lies in its many files, which Spark doesn't see when it merges small partitions.
     """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = placed.repartitionByRange("ticker", "trade_date", "_origin").drop("_origin")
+    ranged = placed.repartitionByRange(ranges, "ticker", "trade_date", "_origin").drop("_origin")
     return ranged.sortWithinPartitions("ticker", "trade_date")
 
 

@@ -22,12 +22,11 @@ def stream_input(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly parsing.
+    """Give every core a share of a small input or batch before costly parsing.
 
     An input with at least one file per core is left where it lies, so a large page store is
     never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
-        return rows
-    return rows.repartition(cores)
+    pieces = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows.repartition(cores) if pieces < cores else rows

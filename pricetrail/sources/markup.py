@@ -9,22 +9,23 @@ import re
 from collections import defaultdict
 from html import unescape
 
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "wbr"}
+_SELF_CLOSING = {"/", " /", '"/', "'/"}
 
 _MARKUP = re.compile(
     r"""<(?:
         (?!(?i:script|style)[\s/>])
-        (/?[a-zA-Z][^\s/>]*+)                                   # a tag's name
-        ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>           # and its attributes
+        (/?[a-zA-Z][^\s/>]*+)                            # a tag's name,
+        ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>    # its attributes,
+        (?:(?<!/>)([^<]*+)</\1>)?                        # and its text, if that is all it holds
       | !--.*?(?:-->|\Z)
       | (?i:script[\s/>].*?(?:</script\s*>|\Z))
       | (?i:style[\s/>].*?(?:</style\s*>|\Z))
-      | [!?/][^>]*+>?                                           # a declaration
-      | [a-zA-Z].*                                              # a tag cut off by the page's end
+      | [!?/][^>]*+>?                                    # a declaration
+      | [a-zA-Z].*                                       # a tag cut off by the end of the page
     )""",
     re.DOTALL | re.VERBOSE,
 )
-_SELF_CLOSING = frozenset(("/", " /", '"/', "'/"))
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -34,27 +35,26 @@ class Page:
     def __init__(self, html: str):
         parts = _MARKUP.split(html)
         self._html = html
-        self._texts = [unescape(text) if "&" in text else text for text in parts[3::3]]
-        self._tags = [tag and tag.lower() for tag in parts[1::3]]
-        self._attributes = parts[2::3]
+        self._tags = [tag and tag.lower() for tag in parts[1::4]]
+        self._attributes = parts[2::4]
+        self._only_text = parts[3::4]
+        self._text_after = parts[4::4]
         self._ends = self._find_ends()
 
     def _find_ends(self) -> list[int]:
         tags = self._tags
-        ends = [len(tags)] * len(tags)
+        ends = list(range(len(tags)))
         open_elements, open_counts = [], defaultdict(int)
-        for position, tag in enumerate(tags):
-            if not tag:
-                continue
+        for position in [n for n, text in enumerate(self._only_text) if text is None and tags[n]]:
+            tag = tags[position]
             if tag[0] == "/":
                 name, closed = tag[1:], None
                 while closed != name and open_counts[name]:
                     element = open_elements.pop()
                     ends[element], closed = position, tags[element]
                     open_counts[closed] -= 1
-            elif tag in VOID_TAGS or self._attributes[position][-2:] in _SELF_CLOSING:
-                ends[position] = position
-            else:
+            elif tag not in _VOID_TAGS and self._attributes[position][-2:] not in _SELF_CLOSING:
+                ends[position] = len(tags)
                 open_elements.append(position)
                 open_counts[tag] += 1
         return ends
@@ -65,21 +65,24 @@ class Page:
         tags = self._tags
         span = range(len(tags)) if within is None else range(within + 1, self._ends[within])
         found = [element for element in span if tags[element] == name]
+        if not classes:
+            return found
         if " " in classes:
             return [element for element in found if self.classes(element) == classes.split()]
-        if classes:
-            return [element for element in found if classes in self.classes(element)]
-        return found
+        return [element for element in found if classes in self.classes(element)]
 
-    def links(self, within: int) -> list[tuple[int, str]]:
-        """The descendant anchors that have an href, each with it."""
-        anchors = ((anchor, self.attribute(anchor, "href")) for anchor in self.select("a", within))
-        return [(anchor, href) for anchor, href in anchors if href is not None]
+    def first_link(self, within: int, plain: bool = False) -> tuple[int, str] | None:
+        """The first descendant anchor with an href, and that href. A `plain` one has no class."""
+        for anchor in self.select("a", within):
+            href = self.attribute(anchor, "href")
+            if href is not None and not (plain and self.classes(anchor)):
+                return anchor, href
+        return None
 
     def attribute(self, element: int, name: str) -> str | None:
-        for key, *spellings in reversed(_ATTRIBUTE.findall(self._attributes[element])):
+        for key, double, single, bare in reversed(_ATTRIBUTE.findall(self._attributes[element])):
             if key.lower() == name:
-                return unescape("".join(spellings))
+                return unescape(double or single or bare)
         return None
 
     def classes(self, element: int) -> list[str]:
@@ -87,7 +90,11 @@ class Page:
 
     def text(self, element: int) -> str:
         """All text inside the element, joined without separators and untrimmed."""
-        return "".join(self._texts[element : self._ends[element]])
+        end = self._ends[element]
+        if end == element:
+            return unescape(self._only_text[element] or "")
+        pairs = zip(self._only_text[element:end], self._text_after[element:end])
+        return "".join([unescape(text) for pair in pairs for text in pair if text])
 
     def elements_before(self, marker: str) -> int:
         """Elements below this number start before the first `marker`; 0 without the marker."""

@@ -39,7 +39,8 @@ def table_cells(html: ColumnOrName) -> Column:
 
 
 def _card_links(page: Page, layout: ListingLayout) -> list[tuple[int, str]]:
-    return [(card, href) for card in page.select(layout.card) for _, href in page.links(card)[:1]]
+    links = ((card, page.first_link(card)) for card in page.select(layout.card))
+    return [(card, link[1]) for card, link in links if link]
 
 
 def listing_content(html: ColumnOrName, layout: ListingLayout) -> Column:
@@ -49,10 +50,8 @@ def listing_content(html: ColumnOrName, layout: ListingLayout) -> Column:
     """
 
     def read(page: Page) -> dict:
-        next_url = None
-        for pager in page.select(layout.pager):
-            live = (href for anchor, href in page.links(pager) if not page.classes(anchor))
-            next_url = next(live, next_url)
+        pagers = (page.first_link(item, plain=True) for item in page.select(layout.pager)[::-1])
+        next_url = next((link[1] for link in pagers if link), None)
         return {"links": [href for _, href in _card_links(page, layout)], "next_url": next_url}
 
     result = pa.struct({"links": _TEXTS, "next_url": pa.string()})
@@ -83,11 +82,12 @@ def offer_content(html: ColumnOrName, layout: OfferLayout) -> Column:
         lists = page.select(layout.breadcrumbs)
         if not lists:
             return None
-        return [
-            page.text(part)
-            for item in page.select("li", lists[0])
-            for part in [anchor for anchor, _ in page.links(item)][:1] + page.select("span", item)[:1]
-        ]
+        parts = []
+        for item in page.select("li", lists[0]):
+            if link := page.first_link(item):
+                parts.append(link[0])
+            parts += page.select("span", item)[:1]
+        return [page.text(part) for part in parts]
 
     def read(page: Page) -> dict:
         return {

@@ -130,3 +130,10 @@ class Table:
             number, mode, label = folder.rpartition("/")[2].split("-", 2)
             writes.append(Write(int(number), mode, unquote(label), folder))
         return sorted(writes)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
+    """Let the rows replace the Parquet table at `path`, and give that table."""
+    table = Table(rows.sparkSession, path, partition_by=partition_by)
+    table.replace(rows)
+    return table

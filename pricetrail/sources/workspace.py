@@ -5,11 +5,12 @@ Whatever is kept there survives the loss of an executor. Nothing is ever removed
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,13 +54,6 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, and how many rows meet the condition, counted in the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS n")))
-    return stored, seen.get["n"]
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows while several outputs are written from them. Lost blocks are recomputed."""
@@ -68,3 +62,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps as simultaneous Spark jobs, and give their results in order."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -9,7 +9,7 @@ from pricetrail.operators.keyed import greatest_per_key
 from pricetrail.plans.history.loading import load_backlog
 from pricetrail.schemas import CLEANED_OFFERS
 from pricetrail.settings import OfferLayout
-from pricetrail.sources.inputs import read_input, stream_input
+from pricetrail.sources.inputs import read_input, spread, stream_input
 from pricetrail.sources.offer_store import OfferStore
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import cached, new_folder
@@ -32,7 +32,7 @@ def keep_offers(
     rejects = Table(spark, f"{output_dir}/rejected_pages", {"url": "string", "reason": "string"})
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        stamped = batch.withColumnRenamed("fetched_at", "upload_date")
+        stamped = spread(batch).withColumnRenamed("fetched_at", "upload_date")
         with cached(offer_pages.extract_offers(stamped, layout)) as extracts:
             accepted, rejected = offer_pages.split_rejects(extracts)
             rejects.append_once(rejected.select("url", "reason"), label)

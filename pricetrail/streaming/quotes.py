@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.operators import quote_pages
 from pricetrail.operators.keyed import aggregate_per_key
 from pricetrail.operators.quote_averages import DAY, rounded_mean
+from pricetrail.operators.quote_pages import page_quotes
 from pricetrail.schemas import QUOTES
 from pricetrail.settings import HORIZONS, QuoteSite
-from pricetrail.sources.inputs import stream_input
+from pricetrail.sources.inputs import spread, stream_input
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import new_folder
 from pricetrail.streaming.runner import run_stream
@@ -39,8 +39,7 @@ def keep_distinct_quotes(
     same_quote = F.expr(" AND ".join(f"arrived.{name} <=> known.{name}" for name in QUOTES))
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        rows = quote_pages.table_rows(quote_pages.ticker_pages(batch, site), site)
-        arrived = quote_pages.typed_quotes(rows).selectExpr(*QUOTES).distinct().alias("arrived")
+        arrived = page_quotes(spread(batch), site).selectExpr(*QUOTES).distinct().alias("arrived")
         table.append_once(arrived.join(table.read().alias("known"), same_quote, "left_anti"), label)
 
     run_stream(pages, write_batch, output_dir, every)
