@@ -125,3 +125,26 @@ def assemble_offers(
         .withColumns({**parsed_numbers(compat), **derived})
         .selectExpr(*keep, *OFFER_VALUES)
     )
+
+
+def legacy_misreads(extracts: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """Each `field` of each extract in which the legacy rule gives another value, as text."""
+    rules = {
+        "price": (numbers.parse_price, "price_labels"),
+        "surface": (numbers.parse_surface, "surface"),
+        "rent": (numbers.parse_rent, "rent"),
+        "street": (location.clean_street, "street"),
+    }
+    readings = (
+        F.struct(
+            F.lit(field).alias("field"),
+            parse(text).cast("string").alias("value"),
+            parse(text, compat=True).cast("string").alias("legacy_value"),
+        )
+        for field, (parse, text) in rules.items()
+    )
+    return (
+        canonical_columns(locate(extracts, boroughs))
+        .select("fetch_id", "url", F.inline(F.array(*readings)))
+        .where("value IS DISTINCT FROM legacy_value")
+    )

@@ -135,3 +135,57 @@ def monthly_bars(quotes: DataFrame) -> DataFrame:
         F.expr("sum(turnover) AS turnover"),
         F.expr("count(*) AS day_count"),
     )
+
+
+def reconcile(archive: DataFrame, fetched: DataFrame) -> DataFrame:
+    """For each ticker, how the days with a fetched close compare with the archive's closes.
+
+    A day is `confirmed` if every fetched close equals the archived one, else `contradicted`.
+    """
+    shown = (
+        fetched.where("close_price IS NOT NULL")
+        .groupBy(*DAY)
+        .agg(F.expr("min(close_price) AS low"), F.expr("max(close_price) AS high"))
+    )
+    return (
+        shown.join(daily_closes(archive), list(DAY), "left")
+        .selectExpr("*", "low = close_price AND high = close_price AS agrees")
+        .groupBy("ticker")
+        .agg(
+            F.expr("count_if(agrees IS NULL) AS new_days"),
+            F.expr("count_if(agrees) AS confirmed_days"),
+            F.expr("count_if(NOT agrees) AS contradicted_days"),
+            F.expr("min(trade_date) FILTER (WHERE NOT agrees) AS first_contradiction"),
+        )
+    )
+
+
+def adjust_for_splits(quotes: DataFrame, tolerance: float = 0.08) -> DataFrame:
+    """Each positive daily close with its `adjusted_close` in terms of today's shares.
+
+    A day has a `split_ratio` if its close is within `tolerance` of a whole fraction or multiple
+    of the last one, at most a week before. The days on either side must bear that out, so that
+    a mistyped close isn't taken for two splits.
+    """
+    series = "OVER (PARTITION BY ticker ORDER BY trade_date)"
+    later = "OVER (PARTITION BY ticker ORDER BY trade_date DESC)"
+    is_split = f"""
+        whole <> 1 AND days_apart <= 7
+        AND abs(fall / whole - 1) <= {tolerance} AND abs(wider_fall / whole - 1) <= {3 * tolerance}"""
+    return (
+        daily_closes(quotes)
+        .where("close_price > 0")
+        .selectExpr(
+            "*",
+            f"datediff(trade_date, lag(trade_date) {series}) AS days_apart",
+            f"double(lag(close_price) {series}) / close_price AS fall",
+            f"double(lag(close_price, 2) {series}) / lead(close_price) {series} AS wider_fall",
+        )
+        .selectExpr("*", "if(fall >= 1, round(fall), 1 / round(1 / fall)) AS whole")
+        .selectExpr(*DAY, "close_price", f"if({is_split}, whole, NULL) AS split_ratio")
+        .selectExpr(
+            "*",
+            f"close_price * nvl(split_ratio, 1) / exp(sum(ln(nvl(split_ratio, 1))) {later})"
+            " AS adjusted_close",
+        )
+    )

@@ -6,13 +6,13 @@ from pricetrail.operators import crawl
 from pricetrail.operators.keyed import join_per_key
 from pricetrail.operators.pagination import follow_pagination
 from pricetrail.settings import ListingLayout
-from pricetrail.sources.inputs import read_input, spread
+from pricetrail.sources.inputs import read_for_parsing, read_input
 from pricetrail.sources.tables import Table, write_table
 from pricetrail.sources.workspace import materialize, new_folder
 
 
 def _listings(spark: SparkSession, data_dir: str, layout: ListingLayout) -> DataFrame:
-    return crawl.read_listings(spread(read_input(spark, data_dir, "listing_pages")), layout)
+    return crawl.read_listings(read_for_parsing(spark, data_dir, "listing_pages"), layout)
 
 
 def write_refetch_list(
@@ -72,4 +72,4 @@ def promoted_offer_exposure(
     spark: SparkSession, data_dir: str, layout: ListingLayout = ListingLayout()
 ) -> DataFrame:
     """The offers that skipping promoted cards removes, and which of them appear nowhere else."""
-    return crawl.promoted_exposure(spread(read_input(spark, data_dir, "listing_pages")), layout)
+    return crawl.promoted_exposure(read_for_parsing(spark, data_dir, "listing_pages"), layout)

@@ -9,7 +9,7 @@ from pricetrail.functions import location, numbers
 from pricetrail.functions.text import strip_text
 from pricetrail.operators import offer_cleaning, offer_pages
 from pricetrail.settings import ATTRIBUTE_LABELS
-from pricetrail.sources.inputs import read_input, spread
+from pricetrail.sources.inputs import read_for_parsing, read_input
 from pricetrail.sources.tables import Table, write_table
 from pricetrail.sources.workspace import new_folder, side_by_side
 
@@ -22,12 +22,11 @@ def run_extract_cleaning(
     compat: bool = False,
 ) -> Table:
     """Write the typed `offers` of the stored extracts, and quarantine the `rejected_extracts`."""
-    accepted, rejected = offer_pages.split_rejects(read_input(spark, data_dir, "offer_extracts"))
-    extracts = spread(accepted).withColumns(
-        {"url": strip_text("url"), "upload_date": F.col("run_ts")}
-    )
+    extracts = read_for_parsing(spark, data_dir, "offer_extracts")
+    accepted, rejected = offer_pages.split_rejects(extracts)
+    stamped = accepted.withColumns({"url": strip_text("url"), "upload_date": F.col("run_ts")})
     boroughs = read_input(spark, data_dir, "known_boroughs")
-    offers = offer_cleaning.assemble_offers(extracts, boroughs, labels, compat, ["fetch_id"])
+    offers = offer_cleaning.assemble_offers(stamped, boroughs, labels, compat, ["fetch_id"])
     table, _ = side_by_side(
         spark,
         lambda: write_table(offers, f"{output_dir}/offers"),
@@ -86,7 +85,7 @@ def offer_crumb_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_description_street(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street that each description names, with the rule and the paragraph that decided."""
-    extracts = spread(read_input(spark, data_dir, "offer_extracts"))
+    extracts = read_for_parsing(spark, data_dir, "offer_extracts")
     return extracts.withColumn("found", location.street_from_description("paragraphs")).selectExpr(
         "fetch_id", "nvl(found.street, '') AS street", "found.rule", "found.pos"
     )
@@ -95,7 +94,7 @@ def offer_description_street(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cascade, from breadcrumbs over title to description, ending in a clean street."""
     located = offer_cleaning.locate(
-        spread(offer_cleaning.locatable(read_input(spark, data_dir, "offer_extracts"))),
+        offer_cleaning.locatable(read_for_parsing(spark, data_dir, "offer_extracts")),
         read_input(spark, data_dir, "known_boroughs"),
     )
     return located.select(
@@ -106,3 +105,10 @@ def offer_location(spark: SparkSession, data_dir: str) -> DataFrame:
         location.clean_street("street", compat=True).alias("street_compat"),
         "street_source",
     )
+
+
+def legacy_rule_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that the legacy rules misread, and that history loaded under them has wrong."""
+    accepted, _ = offer_pages.split_rejects(read_for_parsing(spark, data_dir, "offer_extracts"))
+    boroughs = read_input(spark, data_dir, "known_boroughs")
+    return offer_cleaning.legacy_misreads(accepted, boroughs)

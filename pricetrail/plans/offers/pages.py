@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import offer_pages
 from pricetrail.settings import OfferLayout
-from pricetrail.sources.inputs import read_input, spread
+from pricetrail.sources.inputs import read_for_parsing
 from pricetrail.sources.tables import Table, write_table
 from pricetrail.sources.workspace import new_folder
 
 
 def _extracts(spark: SparkSession, data_dir: str, layout: OfferLayout) -> DataFrame:
-    return offer_pages.extract_offers(spread(read_input(spark, data_dir, "offer_pages")), layout)
+    return offer_pages.extract_offers(read_for_parsing(spark, data_dir, "offer_pages"), layout)
 
 
 def run_page_check(

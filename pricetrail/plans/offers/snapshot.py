@@ -10,7 +10,7 @@ from pricetrail.operators import crawl, offer_cleaning, offer_pages
 from pricetrail.operators.keyed import join_per_key
 from pricetrail.schemas import OFFER_VALUES
 from pricetrail.settings import ListingLayout, OfferLayout
-from pricetrail.sources.inputs import read_input, spread
+from pricetrail.sources.inputs import read_for_parsing, read_input
 from pricetrail.sources.tables import Table, write_table
 from pricetrail.sources.workspace import materialize, new_folder, side_by_side
 
@@ -65,7 +65,7 @@ def run_offer_snapshot(
 
 
 def _listed_links(spark: SparkSession, data_dir: str, settings: SnapshotSettings) -> DataFrame:
-    pages = spread(read_input(spark, data_dir, "listing_pages").select("url", "html"))
+    pages = read_for_parsing(spark, data_dir, "listing_pages").select("url", "html")
     listings = materialize(crawl.read_listings(pages, settings.listing))
     listed = crawl.listed_offers(read_input(spark, data_dir, "saved_searches"), listings)
     return listed.withColumnRenamed("link", "link_adress")
@@ -75,7 +75,7 @@ def _page_offers(
     spark: SparkSession, data_dir: str, run_time: datetime, settings: SnapshotSettings
 ) -> DataFrame:
     """One row for each stored page. Its offer columns count only if its `reason` is 'ok'."""
-    pages = spread(read_input(spark, data_dir, "offer_pages").select("url", "html"))
+    pages = read_for_parsing(spark, data_dir, "offer_pages").select("url", "html")
     extracts = offer_cleaning.stamp_batch(offer_pages.extract_offers(pages, settings.offer), run_time)
     offers = offer_cleaning.assemble_offers(
         extracts.withColumn("reason", offer_pages.verdict(extracts)),
@@ -93,3 +93,9 @@ def offer_snapshot(
     """One typed row for each offer that a saved search lists, as often as it is listed."""
     output_dir = new_folder(spark, "offer-snapshot")
     return run_offer_snapshot(spark, data_dir, output_dir, run_time).offers.read()
+
+
+def offer_skipped_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed link that the snapshot has no offer for, with the reason."""
+    output_dir = new_folder(spark, "offer-snapshot")
+    return run_offer_snapshot(spark, data_dir, output_dir, DEFAULT_RUN_TIME).skipped_links.read()

@@ -6,7 +6,7 @@ from pricetrail.operators import quote_archive, quote_pages
 from pricetrail.schemas import QUOTES
 from pricetrail.settings import QuoteSite
 from pricetrail.sources.exports import export_by_ticker, read_in_file_order
-from pricetrail.sources.inputs import read_input, spread
+from pricetrail.sources.inputs import read_for_parsing, read_input
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import new_folder
 
@@ -36,7 +36,7 @@ def quote_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with freshly fetched pages merged in: one current row per ticker and day."""
     table = current_quote_table(spark, new_folder(spark, "current-quotes"))
     build_current_quotes(table, read_input(spark, data_dir, "daily_quotes"))
-    merge_quote_pages(table, spread(read_input(spark, data_dir, "quote_pages")))
+    merge_quote_pages(table, read_for_parsing(spark, data_dir, "quote_pages"))
     return table.read()
 
 
@@ -71,3 +71,14 @@ def quote_asof_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quotes rolled up into monthly open, high, low, close, volume and turnover."""
     return quote_archive.monthly_bars(read_input(spark, data_dir, "daily_quotes"))
+
+
+def quote_page_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a merge: the days that each ticker's pages add, confirm and contradict."""
+    fetched = quote_pages.page_quotes(read_for_parsing(spark, data_dir, "quote_pages"))
+    return quote_archive.reconcile(read_input(spark, data_dir, "daily_quotes"), fetched)
+
+
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes with share splits found and undone, as a split upsets a year of averages."""
+    return quote_archive.adjust_for_splits(read_input(spark, data_dir, "daily_quotes"))

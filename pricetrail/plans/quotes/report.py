@@ -8,7 +8,7 @@ from pricetrail.operators import quote_averages, quote_pages
 from pricetrail.schemas import QUOTE_VALUES, QUOTES
 from pricetrail.settings import QuoteSite
 from pricetrail.sources.exports import export_by_ticker
-from pricetrail.sources.inputs import read_input, spread
+from pricetrail.sources.inputs import read_for_parsing, read_input
 from pricetrail.sources.tables import Table, write_table
 from pricetrail.sources.workspace import materialize, new_folder, side_by_side
 
@@ -43,7 +43,7 @@ def run_stock_report(
 
     starts = quote_averages.report_starts(requests)
     pages = quote_pages.page_lookup(
-        quote_pages.quote_page_plan(starts, site), spread(read_input(spark, data_dir, "quote_pages"))
+        quote_pages.quote_page_plan(starts, site), read_for_parsing(spark, data_dir, "quote_pages")
     )
     rows = materialize(quote_pages.typed_rows(pages, site))
     quotes, rejected = quote_pages.complete_quote_rows(rows)
@@ -61,7 +61,7 @@ def run_quote_ingest(
     spark: SparkSession, data_dir: str, output_dir: str, site: QuoteSite = QuoteSite()
 ) -> QuoteOutputs:
     """Write the typed `quotes` of every stored ticker page, and its `rejected_rows`."""
-    pages = spread(read_input(spark, data_dir, "quote_pages").select("url", "html"))
+    pages = read_for_parsing(spark, data_dir, "quote_pages").select("url", "html")
     rows = materialize(quote_pages.typed_rows(quote_pages.ticker_pages(pages, site), site))
     quotes, rejected = quote_pages.complete_quote_rows(rows)
     columns = ("ticker", "page_no", "pos", "trade_date", *QUOTE_VALUES)
@@ -92,7 +92,7 @@ def quote_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row of the stored quote tables, and why it is or isn't a quote."""
-    pages = spread(read_input(spark, data_dir, "quote_pages").select("url", "html"))
+    pages = read_for_parsing(spark, data_dir, "quote_pages").select("url", "html")
     return quote_pages.table_rows(pages).selectExpr(
         "url", "pos", "size(cells) AS cell_count", "array_join(cells, '|') AS cell_text", "verdict"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.keyed import join_per_key
+from pricetrail.sources.inputs import file_count
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import checkpoint
 
@@ -24,10 +25,10 @@ def sort_quotes(rows: DataFrame) -> DataFrame:
     """The rows by ticker and date, in partitions of even size.
 
     Ranges let a busy ticker span several partitions, and ordering a day's rows by where they
-    came from does the same for a busy day. The number of ranges is fixed, because an export's
-    cost lies in its many files, which Spark doesn't see when it merges small partitions.
+    came from does the same for a busy day. There is a range for each input file and at least
+    one for each core: Spark would merge small ones, blind to the many files that each writes.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(file_count(rows), rows.sparkSession.sparkContext.defaultParallelism)
     placed = rows.withColumn("_origin", F.spark_partition_id())
     ranged = placed.repartitionByRange(ranges, "ticker", "trade_date", "_origin").drop("_origin")
     return ranged.sortWithinPartitions("ticker", "trade_date")

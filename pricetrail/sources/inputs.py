@@ -10,23 +10,30 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
-) -> DataFrame:
-    """An input table as a stream of arriving files, at most `max_files` to a batch."""
-    reader = spark.readStream.schema(ddl(INPUTS[name]))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of arriving files, read with its declared schema."""
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return spark.readStream.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input or batch before costly parsing.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_input` for text that is costly to parse, so that every core gets a share."""
+    stored = read_input(spark, data_dir, name)
+    return _spread(stored, file_count(stored))
 
-    An input with at least one file per core is left where it lies, so a large page store is
-    never shuffled for this.
-    """
+
+def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`stream_input` for text that is costly to parse, so that every core gets a share."""
+    files = file_count(read_input(spark, data_dir, name))
+    return _spread(stream_input(spark, data_dir, name), files)
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows come from. `inputFiles` would fetch their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
+def _spread(rows: DataFrame, files: int) -> DataFrame:
+    """A table with a file for each core stays where it lies: a large store is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    pieces = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows.repartition(cores) if pieces < cores else rows
+    return rows.repartition(cores) if files < cores else rows

@@ -120,18 +120,21 @@ class Table:
         return self._list("/_SUCCESS")
 
     def _list(self, marker: str) -> list[Write]:
-        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-        pattern = hadoop_path(f"{self.path}/[0-9]*-{{append,replace}}-*{marker}")
-        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = files.globStatus(pattern) or ()
         writes = []
-        for index in range(len(found)):
-            folder = found[index].getPath().toString().removesuffix(marker)
+        for found in _glob(self.spark, f"{self.path}/[0-9]*-{{append,replace}}-*{marker}"):
+            folder = found.removesuffix(marker)
             number, mode, label = folder.rpartition("/")[2].split("-", 2)
             writes.append(Write(int(number), mode, unquote(label), folder))
         return sorted(writes)
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match, on whichever file system the pattern names."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    return [found[index].getPath().toString() for index in range(len(found))]
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
     """Let the rows replace the Parquet table at `path`, and give that table."""
     table = Table(rows.sparkSession, path, partition_by=partition_by)

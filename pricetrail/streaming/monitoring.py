@@ -1,18 +1,20 @@
 """Watching the crawl and the loads while they run."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.functions.dates import local_time
 from pricetrail.operators.crawl import read_listings
 from pricetrail.operators.districts import NONE
 from pricetrail.operators.keyed import join_per_key
 from pricetrail.settings import ListingLayout, OfferLayout, QuoteSite
-from pricetrail.sources.inputs import stream_input
+from pricetrail.sources.inputs import stream_for_parsing, stream_input
 from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import cached, new_folder
+from pricetrail.sources.workspace import cached, checkpoint, new_folder
 from pricetrail.streaming.runner import run_stream
 
 # Text that a healthy page of each feed contains.
@@ -28,9 +30,13 @@ _MATCHES = {**_LISTED, "fetched_at": "timestamp_ntz", "delay_seconds": "bigint"}
 
 
 def _keep_totals(totals: DataFrame, output_dir: str, every: str | None) -> Table:
-    """Keep a streaming aggregate in `totals`. Its groups grow with time, not with the rows."""
+    """Keep a streaming aggregate in `totals`.
+
+    Its groups grow with time rather than with the rows, which are summed before the shuffle.
+    So a few state stores are enough, and the whole result can be written with every batch.
+    """
     table = Table(totals.sparkSession, f"{output_dir}/totals", dict(totals.dtypes))
-    run_stream(totals, table.replace, output_dir, every, output_mode="complete")
+    run_stream(totals, table.replace, output_dir, every, output_mode="complete", state_partitions=8)
     return table
 
 
@@ -108,14 +114,18 @@ def keep_link_matches(
     delay = "bigint(CAST(fetched_at - listed_at AS INTERVAL SECOND)) AS delay_seconds"
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            fetches.append_once(batch.where("listing_url IS NULL").select(*_FETCHES), label)
-            waiting = batch.where("listing_url IS NOT NULL").select(*_LISTED).union(unmatched.read())
-            with cached(join_per_key(waiting, fetches.read(), ["link"], "left")) as links:
-                matched.append_once(links.where(in_time).selectExpr("*", delay), label)
-                unmatched.replace_once(links.where(f"({in_time}) IS NOT TRUE").select(*_LISTED), label)
-
-    run_stream(listed.unionByName(fetched, allowMissingColumns=True), write_batch, output_dir, every)
+        batch = checkpoint(batch)
+        fetches.append_once(batch.where("listing_url IS NULL").select(*_FETCHES), label)
+        # A fetch from before all that has just arrived can't make a new match.
+        earliest = batch.selectExpr("min(nvl(listed_at, fetched_at))").first()[0] or datetime.max
+        recent = fetches.read().where(F.col("fetched_at") >= local_time(earliest))
+        waiting = batch.where("listing_url IS NOT NULL").select(*_LISTED).union(unmatched.read())
+        with cached(join_per_key(waiting, recent, ["link"], "left")) as links:
+            matched.append_once(links.where(in_time).selectExpr("*", delay), label)
+            unmatched.replace_once(links.where(f"({in_time}) IS NOT TRUE").select(*_LISTED), label)
+
+    arrivals = listed.unionByName(fetched, allowMissingColumns=True)
+    run_stream(arrivals, write_batch, output_dir, every)
     return matched, unmatched
 
 
@@ -138,7 +148,7 @@ def stream_link_fetch_match(
 ) -> DataFrame:
     """Links of arriving listings with their offer fetches, to see which weren't fetched in time."""
     matched, unmatched = keep_link_matches(
-        stream_input(spark, data_dir, "listing_pages"),
+        stream_for_parsing(spark, data_dir, "listing_pages"),
         stream_input(spark, data_dir, "offer_pages"),
         output_dir or new_folder(spark, "match-stream"),
     )

@@ -9,7 +9,7 @@ from pricetrail.operators.keyed import greatest_per_key
 from pricetrail.plans.history.loading import load_backlog
 from pricetrail.schemas import CLEANED_OFFERS
 from pricetrail.settings import OfferLayout
-from pricetrail.sources.inputs import read_input, spread, stream_input
+from pricetrail.sources.inputs import read_input, stream_for_parsing, stream_input
 from pricetrail.sources.offer_store import OfferStore
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import cached, new_folder
@@ -32,7 +32,7 @@ def keep_offers(
     rejects = Table(spark, f"{output_dir}/rejected_pages", {"url": "string", "reason": "string"})
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        stamped = spread(batch).withColumnRenamed("fetched_at", "upload_date")
+        stamped = batch.withColumnRenamed("fetched_at", "upload_date")
         with cached(offer_pages.extract_offers(stamped, layout)) as extracts:
             accepted, rejected = offer_pages.split_rejects(extracts)
             rejects.append_once(rejected.select("url", "reason"), label)
@@ -59,7 +59,8 @@ def keep_price_alerts(
     """Append to `alerts` whenever a link's lowest price in a run is at most `share` of its last.
 
     Runs must arrive whole, oldest first. `last_prices` remembers every link, however long it
-    stays away. It is written after the alerts, so a replayed batch finds it as it was.
+    stays away; a run lists the whole market, so rewriting it costs about as much as the run.
+    It is written after the alerts, so that a replayed batch finds it as it was.
     """
     alerts = Table(runs.sparkSession, f"{output_dir}/alerts", _ALERTS)
     last_prices = Table(runs.sparkSession, f"{output_dir}/last_prices", _LAST_PRICES)
@@ -89,7 +90,7 @@ def keep_price_alerts(
 def stream_offer_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Offer pages turned into typed offers as they are fetched."""
     offers, _ = keep_offers(
-        stream_input(spark, data_dir, "offer_pages"),
+        stream_for_parsing(spark, data_dir, "offer_pages"),
         read_input(spark, data_dir, "known_boroughs"),
         output_dir or new_folder(spark, "offer-stream"),
     )

@@ -8,9 +8,9 @@ from pricetrail.operators.quote_averages import DAY, rounded_mean
 from pricetrail.operators.quote_pages import page_quotes
 from pricetrail.schemas import QUOTES
 from pricetrail.settings import HORIZONS, QuoteSite
-from pricetrail.sources.inputs import spread, stream_input
+from pricetrail.sources.inputs import stream_for_parsing, stream_input
 from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import new_folder
+from pricetrail.sources.workspace import checkpoint, new_folder
 from pricetrail.streaming.runner import run_stream
 
 _DAY_COLUMNS = {"ticker": "string", "trade_date": "date"}
@@ -33,14 +33,16 @@ def keep_distinct_quotes(
     """Append each distinct quote of a stream of pages to `quotes`, once.
 
     Copies may arrive any time apart. The table itself says which quotes are known, so no state
-    store has to hold them all a second time.
+    store has to hold them all a second time; files older than a batch's quotes are skipped.
     """
     table = Table(pages.sparkSession, f"{output_dir}/quotes", QUOTES)
     same_quote = F.expr(" AND ".join(f"arrived.{name} <=> known.{name}" for name in QUOTES))
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        arrived = page_quotes(spread(batch), site).selectExpr(*QUOTES).distinct().alias("arrived")
-        table.append_once(arrived.join(table.read().alias("known"), same_quote, "left_anti"), label)
+        arrived = checkpoint(page_quotes(batch, site).selectExpr(*QUOTES).distinct())
+        earliest = arrived.selectExpr("min(trade_date)").first()[0]
+        known = table.read().where(F.col("trade_date") >= earliest).alias("known")
+        table.append_once(arrived.alias("arrived").join(known, same_quote, "left_anti"), label)
 
     run_stream(pages, write_batch, output_dir, every)
     return table
@@ -98,7 +100,7 @@ def _latest_averages(days: DataFrame) -> DataFrame:
 
 def stream_quote_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quote pages ingested as they are fetched, each quote stored once although pages overlap."""
-    pages = stream_input(spark, data_dir, "quote_pages")
+    pages = stream_for_parsing(spark, data_dir, "quote_pages")
     return keep_distinct_quotes(pages, output_dir or new_folder(spark, "quote-stream")).read()
 
 

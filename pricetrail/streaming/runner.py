@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from pricetrail.session import overridden
+
 
 def run_stream(
     stream: DataFrame,
@@ -11,20 +13,23 @@ def run_stream(
     output_dir: str,
     every: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass each batch and its label to `write_batch`, keeping progress under `output_dir`.
 
     By default this works off what has arrived and returns; the next call goes on from there.
     With `every`, such as "5 minutes", it runs until it is stopped.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(lambda rows, number: write_batch(rows, f"batch-{number}"))
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/progress")
-        .trigger(**trigger)
-        .start()
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
+    # A stream takes its number of state stores from this setting when it first starts.
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with overridden(stream.sparkSession, sizing):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -1,6 +1,5 @@
 import re
 from datetime import datetime
-from decimal import Decimal
 from functools import cache
 
 from tests.brute_force.crawl import walks
@@ -63,7 +62,7 @@ def _prices(extract):
     legacy = last(r"([0-9]+\s*[0-9]+\s*)zł").replace(" ", "").rstrip()
     return {
         "price": _amount(last(r"([0-9][0-9\s]*(?:,[0-9]+)?)\s*zł(?!\s*/)")),
-        "price_compat": _amount(legacy) if legacy.isdigit() else Decimal(0),
+        "price_compat": _amount(legacy if legacy.isdigit() else "0"),
     }
 
 
@@ -227,11 +226,31 @@ def offer_page_check(data_dir):
         }
 
 
-def offer_snapshot(data_dir):
-    pages = filter(_is_offer, _page_extracts(data_dir))
-    offers = {page["url"]: _offer(page, datetime(2021, 9, 22, 8), data_dir) for page in pages}
+def _occurrences(data_dir):
     for search, visited, _ in walks(data_dir):
         for number, page in enumerate(visited, start=1):
             for pos, link in enumerate(page["links"]):
-                if link in offers:
-                    yield {"search_url": search, "page_no": number, "pos": pos, **offers[link]}
+                yield {"search_url": search, "page_no": number, "pos": pos}, link
+
+
+def offer_snapshot(data_dir):
+    pages = filter(_is_offer, _page_extracts(data_dir))
+    offers = {page["url"]: _offer(page, datetime(2021, 9, 22, 8), data_dir) for page in pages}
+    return [place | offers[link] for place, link in _occurrences(data_dir) if link in offers]
+
+
+def offer_skipped_links(data_dir):
+    verdicts = {page["url"]: page["verdict"] for page in offer_page_check(data_dir)}
+    for place, link in _occurrences(data_dir):
+        if verdicts.get(link) != "ok":
+            yield {**place, "link_adress": link, "reason": verdicts.get(link, "missing")}
+
+
+def legacy_rule_misreads(data_dir):
+    for extract in filter(_is_offer, stored(data_dir, "offer_extracts")):
+        values = _prices(extract) | _numbers(extract) | _location(extract, data_dir)
+        texts = {name: None if value is None else str(value) for name, value in values.items()}
+        for field in ("price", "surface", "rent", "street"):
+            both = {"value": texts[field], "legacy_value": texts[f"{field}_compat"]}
+            if len(set(both.values())) == 2:
+                yield {"fetch_id": extract["fetch_id"], "url": extract["url"], "field": field} | both

@@ -98,12 +98,35 @@ def stock_report(data_dir):
         yield from (quote for quote in quotes if quote["trade_date"] >= start)
 
 
-def close_forecast(data_dir):
+def _daily_closes(data_dir):
     quotes = [row for row in stored(data_dir, "daily_quotes") if row["close_price"] is not None]
     quotes.sort(key=lambda row: (row["loaded_at"], row["close_price"]))
+    return {
+        ticker: {row["trade_date"]: row["close_price"] for row in rows}
+        for ticker, rows in grouped(quotes, lambda row: row["ticker"]).items()
+    }
+
+
+def quote_page_reconciliation(data_dir):
+    archive = _daily_closes(data_dir)
+    fetched = [quote for *_, quote in _all_quotes(data_dir) if quote["close_price"] is not None]
+    for ticker, rows in grouped(fetched, lambda row: row["ticker"]).items():
+        known = archive.get(ticker, {})
+        shown = {(row["trade_date"], row["close_price"]) for row in rows}
+        days = {day for day, _ in shown}
+        wrong = {day for day, close in shown if known.get(day, close) != close}
+        yield {
+            "ticker": ticker,
+            "new_days": len(days - set(known)),
+            "confirmed_days": len(days & set(known) - wrong),
+            "contradicted_days": len(wrong),
+            "first_contradiction": min(wrong, default=None),
+        }
+
+
+def close_forecast(data_dir):
     features, targets, tested = [], [], []
-    for ticker, rows in grouped(quotes, lambda row: row["ticker"]).items():
-        daily = {row["trade_date"]: row["close_price"] for row in rows}
+    for ticker, daily in _daily_closes(data_dir).items():
         series = sorted((day, close) for day, close in daily.items() if close > 0)
         for (day, close), (next_day, next_close) in zip(series, [*series[1:], (date.max, None)]):
             spans = [_closes_before(series, day, months) for months in (1, 3, 6, 12)]

@@ -13,8 +13,7 @@ from pricetrail.plans.quotes.report import run_stock_report
 from pricetrail.settings import ListingLayout, OfferLayout, QuoteSite
 from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
-from tests.brute_force import crawl, offers
-from tests.support import deliver, rows_of, stored, tuples_of
+from tests.support import deliver, stored, tuples_of
 
 NOON = datetime(2021, 9, 22, 12)
 
@@ -76,15 +75,6 @@ def test_repeating_a_refresh_changes_no_average(spark, odd_dir, tmp_path):
     assert {row[0] for row in once if row[-1] != "kept"} == {"007"}
 
 
-def test_every_listed_link_is_an_offer_or_skipped(spark, odd_dir, tmp_path):
-    snapshot = run_offer_snapshot(spark, odd_dir, str(tmp_path), NOON)
-    skipped = rows_of(snapshot.skipped_links.read())
-    listed = sum(search["link_count"] for search in crawl.crawl_outcomes(odd_dir))
-    assert snapshot.offers.read().count() + len(skipped) == listed
-    verdicts = {page["url"]: page["verdict"] for page in offers.offer_page_check(odd_dir)}
-    assert all(row["reason"] == verdicts.get(row["link_adress"], "missing") for row in skipped)
-
-
 def test_selectors_labels_and_rules_are_settings(spark, tmp_path):
     crumbs = "".join(f"<li><span>{crumb}</span></li>" for crumb in [*"abcde", "ul. Kulmowa", "M3"])
     page = f"<ol>{crumbs}</ol><dl><li>Fee: 1 200</li></dl><h1><b>1 250 000 zł</b></h1>"

@@ -14,6 +14,7 @@ from pricetrail.operators.keyed import join_per_key
 from pricetrail.operators.medians import exact_median
 from pricetrail.operators.numbering import assign_ids
 from pricetrail.operators.pagination import follow_pagination
+from pricetrail.operators.quote_archive import adjust_for_splits
 from pricetrail.operators.quote_averages import report, trailing_averages
 from pricetrail.operators.searches import OfferSearch, match_searches, search_offers
 from pricetrail.operators.validation import conform_offers
@@ -47,6 +48,23 @@ def test_365_days_of_warmup_miss_a_day_across_a_leap_day(spark, full_warmup, mea
     assert tuples_of(report(quotes, starts, full_warmup=full_warmup), "avg_12m") == [(mean,)]
 
 
+def test_splits_are_undone_and_a_mistyped_close_is_left_alone(spark):
+    series = {
+        "split twice": ([100, 102, 20, 21, 21, 42, 44], [40, 40.8, 40, 42, 42, 42, 44]),
+        "mistyped": ([10, 10, 10, 100, 10, 10], [10, 10, 10, 100, 10, 10]),
+        "crash": ([10, 10, 6, 6], [10, 10, 6, 6]),
+        "with gaps": ([8, 8, None, 0, 4, 4], [4, 4, 4, 4]),
+    }
+    rows = [
+        (ticker, date(2021, 1, day), close)
+        for ticker, (closes, _) in series.items()
+        for day, close in enumerate(closes, start=1)
+    ]
+    adjusted = tuples_of(adjust_for_splits(frame(spark, CLOSES, rows * 2)))
+    for ticker, (_, expected) in series.items():
+        assert [row[-1] for row in adjusted if row[0] == ticker] == pytest.approx(expected)
+
+
 def test_exact_median(spark):
     random = Random(0)
     groups = {

@@ -3,7 +3,7 @@
 import pytest
 
 from pricetrail.operators.changes import offer_status
-from tests.support import settings
+from pricetrail.session import overridden
 from tests.test_queries import QUERIES
 
 PAGE_QUERIES = [
@@ -68,7 +68,7 @@ def test_a_hot_link_is_split_over_tasks(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, scaled_down):
+    with overridden(spark, scaled_down):
         classed = offer_status(offers, offers)
         assert classed.toArrow().num_rows == 90_000
         assert "SortMergeJoin(skew=true)" in plan_of(classed)

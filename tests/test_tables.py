@@ -10,12 +10,13 @@ from pyspark.errors import PySparkException
 from pricetrail.plans.history.versions import run_history_compaction
 from pricetrail.plans.quotes.archive import quote_export_by_ticker
 from pricetrail.schemas import QUOTE_VALUES
+from pricetrail.session import overridden
 from pricetrail.sources.exports import export_by_ticker
 from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import materialize, shared_folder
 from tests.brute_force.values import grouped
-from tests.support import assert_same_rows, rows_of, settings, stored, tuples_of
+from tests.support import assert_same_rows, rows_of, stored, tuples_of
 
 
 @pytest.fixture
@@ -49,7 +50,7 @@ def test_other_columns_are_refused(spark, table):
 
 
 def test_export_comes_back_whole_and_in_date_order(spark, data_dir):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         rows = rows_of(quote_export_by_ticker(spark, data_dir))
     for series in grouped(rows, lambda row: row["ticker"]).values():
         numbers, days = zip(*sorted((row.pop("row_no"), row["trade_date"]) for row in series))
