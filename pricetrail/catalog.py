@@ -17,14 +17,18 @@ def all_queries() -> dict[str, Query]:
     """Every function under `plans` and `streaming` that needs only a session and a data folder."""
     queries = {}
     for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters.values()
-                if [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]:
-                    queries[name] = function
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            queries.update(inspect.getmembers(import_module(found.name), _is_query))
     return dict(sorted(queries.items()))
 
 
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+
+
 def sql_file(query: Query) -> Path:
     """Where the query's DuckDB statement lies, if it has one."""
     return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

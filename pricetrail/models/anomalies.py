@@ -32,6 +32,7 @@ SIGNALS = {
 }
 
 _MOST_POINTS = 10
+_FEWEST_PEERS = 10
 
 
 def _measured(offers: DataFrame) -> DataFrame:
@@ -39,20 +40,21 @@ def _measured(offers: DataFrame) -> DataFrame:
 
 
 def _usual(offers: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Each key's median, and a standard deviation from its quartiles that outliers can't inflate."""
+    """Each key's median, and a deviation from its quartiles, which outliers can't inflate."""
+    spread = "greatest((quartiles[2] - quartiles[0]) / 1.349, 0.05)"
     return (
         offers.groupBy(key)
         .agg(
-            F.expr(f"percentile_approx({value}, array(0.25, 0.5, 0.75)) AS q"),
+            F.expr(f"percentile_approx({value}, array(0.25, 0.5, 0.75)) AS quartiles"),
             F.expr(f"count({value}) AS known"),
         )
-        .where("known >= 10")
-        .selectExpr(key, f"struct(q[1] AS centre, greatest((q[2] - q[0]) / 1.349, 0.05) AS spread) AS {name}")
+        .where(f"known >= {_FEWEST_PEERS}")
+        .selectExpr(key, f"struct(quartiles[1] AS centre, {spread} AS spread) AS {name}")
     )
 
 
-def score_anomalies(staged: DataFrame, history: DataFrame) -> DataFrame:
-    """Each staged row's `anomaly_score`, its `place` from the top, and the `reasons`, worst first."""
+def _in_context(staged: DataFrame, history: DataFrame) -> DataFrame:
+    """Each staged row with its link's `stored` row and `versions`, and with what is usual."""
     links = checkpoint(
         aggregate_per_key(
             keyed(history),
@@ -62,30 +64,36 @@ def score_anomalies(staged: DataFrame, history: DataFrame) -> DataFrame:
         )
     )
     market = _measured(links.select("stored.*"))
-    rows = join_per_key(_measured(keyed(staged)), links, ["link_key"], "left")
-    rows = join_per_key(rows, _usual(market, "district", "log_price", "usual_price"), ["district"], "left")
-    rows = join_per_key(
-        rows, _usual(market, "num_rooms", "log_surface", "usual_surface"), ["num_rooms"], "left"
-    )
+    context = {
+        "link_key": links,
+        "district": _usual(market, "district", "log_price", "usual_price"),
+        "num_rooms": _usual(market, "num_rooms", "log_surface", "usual_surface"),
+    }
+    rows = _measured(keyed(staged))
+    for key, per_key in context.items():
+        rows = join_per_key(rows, per_key, [key], "left")
+    return rows
+
+
+def score_anomalies(staged: DataFrame, history: DataFrame) -> DataFrame:
+    """Each staged row's `anomaly_score`, its `place` from the top, and `reasons`, worst first."""
     signals = ", ".join(
         f"struct(least(nvl(double({points}), 0), {_MOST_POINTS}) AS points, '{name}' AS name)"
         for name, points in SIGNALS.items()
     )
+    found = f"sort_array(filter(array({signals}), signal -> signal.points > 0), false)"
     scored = checkpoint(
-        rows.selectExpr(
-            "id", "link_adress", f"sort_array(filter(array({signals}), s -> s.points > 0), false) AS found"
-        ).selectExpr(
+        _in_context(staged, history)
+        .withColumn("found", F.expr(found))
+        .selectExpr(
             "id",
             "link_adress",
-            "round(aggregate(found.points, 0D, (total, points) -> total + points), 3) AS anomaly_score",
+            "round(aggregate(found.points, 0D, (total, more) -> total + more), 3) AS anomaly_score",
             "array_join(found.name, ',') AS reasons",
         )
     )
-    places = (
-        scored.groupBy("anomaly_score")
-        .count()
-        .selectExpr("anomaly_score", "sum(count) OVER (ORDER BY anomaly_score DESC) - count + 1 AS place")
-    )
+    higher = "sum(count) OVER (ORDER BY anomaly_score DESC) - count"
+    places = scored.groupBy("anomaly_score").count().selectExpr("*", f"{higher} + 1 AS place")
     # Scores are capped and have three decimals, so there are fewer than 100,000 different ones.
     return scored.join(F.broadcast(places), "anomaly_score").select(
         "place", "id", "link_adress", "anomaly_score", "reasons"

@@ -46,7 +46,8 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> dict
     columns = (*features, target)
     covariances = ", ".join(f"covar_pop({a}, {b})" for a in features for b in columns)
     means = ", ".join(f"avg({column})" for column in columns)
-    count, centre, moments = rows.selectExpr("count(*)", f"array({means})", f"array({covariances})").first()
+    summary = rows.selectExpr("count(*)", f"array({means})", f"array({covariances})")
+    count, centre, moments = summary.first()
     terms = ("intercept", *features)
     if count <= len(features):
         return dict.fromkeys(terms)

@@ -46,7 +46,9 @@ def traits(sources: Mapping[str, str], title_words: bool = False) -> Column:
     """The `traits` column: `name=value` for each SQL expression, and perhaps the title's words."""
     named = ", ".join(f"'{name}=' || ({value})" for name, value in sources.items())
     words = r"regexp_extract_all(lower(nvl(offer_title, '')), r'\p{L}{3,}', 0)"
-    return F.expr(f"array_compact(array('offer', {named})) || {words if title_words else 'array()'}")
+    # The constant trait keeps the vocabulary from being empty when all else is null.
+    known = f"array_compact(array('offer', {named}))"
+    return F.expr(f"{known} || {words}" if title_words else known)
 
 
 def unstaged_offers(history: DataFrame, staged: DataFrame, *columns: str) -> DataFrame:
@@ -61,7 +63,9 @@ def fit_on_traits(examples: DataFrame, learner: Estimator, model_dir: str) -> Pi
     The examples are read several times. A freshly fitted model holds on to them and to its
     session, which can't always be sent to executors; a reloaded one doesn't.
     """
-    vectors = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=VOCABULARY, binary=True)
+    vectors = CountVectorizer(
+        inputCol="traits", outputCol="features", vocabSize=VOCABULARY, binary=True
+    )
     Pipeline(stages=[vectors, learner]).fit(examples).save(model_dir)
     return PipelineModel.load(model_dir)
 

@@ -27,10 +27,11 @@ def first_sightings(history: DataFrame) -> DataFrame:
     """Each link's first priced row, with `was_cut`: null while its 30 days haven't passed."""
     rows = keyed(history.where(DATED_AND_PRICED))
     fields = ", ".join(("market", "district", *FLAT_COLUMNS))
+    earliest = f"min(struct(upload_date AS first_upload, price, id, {fields})) AS earliest"
     first = checkpoint(
-        aggregate_per_key(
-            rows, ["link_key"], f"min(struct(upload_date AS first_upload, price, id, {fields})) AS row"
-        ).selectExpr("link_key", "row.*", f"row.first_upload + INTERVAL {CUT_DAYS} DAYS AS deadline")
+        aggregate_per_key(rows, ["link_key"], earliest)
+        .select("link_key", "earliest.*")
+        .selectExpr("*", f"first_upload + INTERVAL {CUT_DAYS} DAYS AS deadline")
     )
     asked = first.selectExpr("link_key", "first_upload", "deadline", "price AS first_price")
     cuts = (
@@ -57,7 +58,8 @@ def predict_cuts(history: DataFrame, score_from: datetime = SCORE_FROM) -> DataF
     seen = F.col("first_upload")
     is_example = seen < local_time(score_from - timedelta(days=CUT_DAYS))
     levels = links.where(is_example).groupBy("district").agg(F.expr("avg(x) AS level"))
-    described = join_per_key(links, levels, ["district"], "left").withColumn("traits", traits(_TRAITS))
+    compared = join_per_key(links, levels, ["district"], "left")
+    described = compared.withColumn("traits", traits(_TRAITS))
     return with_probability(
         described.where(is_example).withColumnRenamed("was_cut", "label"),
         described.where(seen >= local_time(score_from)),

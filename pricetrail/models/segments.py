@@ -25,7 +25,8 @@ def assign_segments(history: DataFrame, count: int = 8, seed: int = 7) -> DataFr
     current = current_offers(history, ("price", "surface", "num_rooms", "year_built"))
     measured = (f"{value} AS {name}" for name, value in FEATURES.items())
     offers = checkpoint(priced_per_m2(current).selectExpr("link_key", "id", *measured).dropna())
-    moments = offers.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES)).first()
+    scales = (f"array(avg({name}), stddev_pop({name}))" for name in FEATURES)
+    moments = offers.selectExpr(*scales).first()
     if not any(deviation for _, deviation in moments):
         return offers.withColumn("segment", F.lit(0))
     scaled = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.text import from_marker
 from pricetrail.operators.keyed import greatest_per_key, join_per_key
 from pricetrail.operators.pagination import follow_pagination
 from pricetrail.settings import ListingLayout
@@ -10,10 +11,17 @@ from pricetrail.sources.pages import listing_cards, listing_content
 from pricetrail.sources.workspace import checkpoint
 
 
+def skip_promoted(pages: DataFrame, layout: ListingLayout = ListingLayout()) -> DataFrame:
+    """The pages with their `html` cut down to the regular results. Without a marker, all stays."""
+    return pages.withColumn("html", from_marker("html", layout.results_marker))
+
+
 def read_listings(pages: DataFrame, layout: ListingLayout = ListingLayout()) -> DataFrame:
     """Each listing page with `fetched`, its unpromoted `links` and `next_url` for its `html`."""
-    return pages.withColumn("_content", listing_content("html", layout)).selectExpr(
-        "* EXCEPT (html, _content)", "_content IS NOT NULL AS fetched", "_content.*"
+    return (
+        skip_promoted(pages, layout)
+        .withColumn("_content", listing_content("html", layout))
+        .selectExpr("* EXCEPT (html, _content)", "_content IS NOT NULL AS fetched", "_content.*")
     )
 
 

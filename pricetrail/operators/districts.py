@@ -59,7 +59,10 @@ def month_end_prices(history: DataFrame, valid_days: int = 90) -> DataFrame:
         "*", "last_day(date(upload_date)) AS first_end"
     )
     last_of_month = greatest_per_key(
-        keyed(dated), ("link_key", "first_end"), ("upload_date", "id"), ("district", "price", "surface")
+        keyed(dated),
+        keys=("link_key", "first_end"),
+        order=("upload_date", "id"),
+        keep=("district", "price", "surface"),
     ).selectExpr("*", "lead(first_end) OVER (PARTITION BY link_key ORDER BY first_end) AS next_end")
     in_force = checkpoint(
         priced_per_m2(last_of_month.where("district IS NOT NULL"))
@@ -91,7 +94,8 @@ def trailing_prices(history: DataFrame, horizons: Sequence[int] = HORIZONS) -> D
             F.expr("CAST(sum(price_per_m2) AS decimal(38,16)) AS total"),
         )
     )
-    return trailing_sums(days, "district", "upload_day", ("total", "row_count"), horizons).selectExpr(
+    sums = trailing_sums(days, "district", "upload_day", ("total", "row_count"), horizons)
+    return sums.selectExpr(
         "district",
         "upload_day",
         "row_count",

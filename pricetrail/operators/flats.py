@@ -27,20 +27,21 @@ def flat_clusters(history: DataFrame) -> DataFrame:
     Links are tied if they differ only by a fragment or agree in `MATCHING_COLUMNS`, and a
     cluster is everything connected through ties.
     """
-    fingerprints = ", ".join(["'#' || split_part(link_key, '#', 1)", *map(_fingerprint, MATCHING_COLUMNS)])
+    ties = ", ".join(["'#' || split_part(link_key, '#', 1)", *map(_fingerprint, MATCHING_COLUMNS)])
     columns = [column for columns in MATCHING_COLUMNS for column in columns]
     links = checkpoint(
         current_offers(history, columns).selectExpr(
             "link_key",
             "id AS node",
-            f"transform(array_compact(array({fingerprints})), tie -> unhex(sha1(tie))) AS groups",
+            f"transform(array_compact(array({ties})), tie -> unhex(sha2(tie, 256))) AS groups",
         )
     )
     components = connected_components(links.selectExpr("node", "explode(groups) AS group"))
-    placed = links.drop("groups").join(components, "node", "left").selectExpr(
-        "link_key", "nvl(component, node) AS component"
+    placed = checkpoint(
+        links.join(components, "node", "left").selectExpr(
+            "link_key", "nvl(component, node) AS component"
+        )
     )
-    placed = checkpoint(placed)
     clusters = aggregate_per_key(
         placed, ["component"], "min(link_key) AS cluster_key", "count(*) AS cluster_size"
     )

@@ -120,7 +120,9 @@ def unrecorded_edits(
         join_per_key(new, old, both)
         .selectExpr("*", f"stack({len(fields)}, {changes}) AS (field, old_value, new_value)")
         .where("old_value IS DISTINCT FROM new_value")
-        .selectExpr("new.id AS staging_id", "field", "old.id AS history_id", "old_value", "new_value")
+        .selectExpr(
+            "new.id AS staging_id", "field", "old.id AS history_id", "old_value", "new_value"
+        )
     )
 
 
@@ -137,7 +139,10 @@ def price_cuts(history: DataFrame, limit: int = 20) -> DataFrame:
     cuts = (
         ends.where("latest.upload_date > earliest.upload_date")
         .selectExpr(
-            "link_key", "latest.district", "earliest.price AS first_price", "latest.price AS last_price"
+            "link_key",
+            "latest.district",
+            "earliest.price AS first_price",
+            "latest.price AS last_price",
         )
         .where("last_price < first_price AND district IS NOT NULL")
         .selectExpr("*", f"CAST({share} AS decimal(7,6)) AS cut_share")

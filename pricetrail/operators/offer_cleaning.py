@@ -15,7 +15,9 @@ from pricetrail.settings import ATTRIBUTE_LABELS
 _COUNTS = ("num_rooms", "year_built", "num_building_floors")
 
 
-def canonical_columns(extracts: DataFrame, labels: Mapping[str, str] = ATTRIBUTE_LABELS) -> DataFrame:
+def canonical_columns(
+    extracts: DataFrame, labels: Mapping[str, str] = ATTRIBUTE_LABELS
+) -> DataFrame:
     """Add a column for each known label, holding its last value, stripped. Others are ignored."""
     shown, values = F.col("_labels"), F.col("_values")
     columns = {

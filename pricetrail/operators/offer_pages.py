@@ -90,10 +90,11 @@ def label_drift(extracts: DataFrame, layout: OfferLayout = OfferLayout()) -> Dat
     return (
         extracts.selectExpr("run_ts", "array_compact(attrs.attr_label) AS labels")
         .selectExpr("*", "explode(array_distinct(labels)) AS attr_label")
+        .selectExpr("*", "size(labels) - size(array_remove(labels, attr_label)) AS times")
         .groupBy("attr_label")
         .agg(
             F.expr("count(*) AS extract_count"),
-            F.expr("count_if(size(labels) - size(array_remove(labels, attr_label)) > 1) AS repeats"),
+            F.expr("count_if(times > 1) AS repeat_count"),
             F.expr("min(run_ts) AS first_seen"),
             F.expr("max(run_ts) AS last_seen"),
         )
@@ -102,7 +103,7 @@ def label_drift(extracts: DataFrame, layout: OfferLayout = OfferLayout()) -> Dat
             "attr_label",
             "status",
             "extract_count",
-            "repeats AS repeat_count",
+            "repeat_count",
             "extract_count / extracts AS share",
             "first_seen",
             "last_seen",

@@ -1,5 +1,7 @@
 """Finding mistyped prices by repeated trimming."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from pricetrail.operators.districts import priced_per_m2
 from pricetrail.operators.keyed import join_per_key
 from pricetrail.sources.workspace import materialize
 
-_IS_OUTSIDE = "abs(x - {band}.centre) > {band}.reach"
+_NO_BANDS = "CAST(array() AS array<struct<centre:double,reach:double>>)"
+_IS_OUTSIDE = "band -> abs(x - band.centre) > band.reach"
 
 
 def trim_outliers(history: DataFrame, deviations: float = 3.5) -> DataFrame:
@@ -22,24 +25,20 @@ def trim_outliers(history: DataFrame, deviations: float = 3.5) -> DataFrame:
             "id", "district", "price_per_m2", "ln(price_per_m2) AS x"
         )
     )
-    outside = _IS_OUTSIDE.format(band="band")
-    kept = values.selectExpr("*", "CAST(array() AS array<struct<centre:double,reach:double>>) AS bands")
+    kept = values.selectExpr("*", f"{_NO_BANDS} AS bands")
     settled = []
     while True:
         districts = materialize(_next_bands(kept, deviations))
         settled.append(districts.where("NOT is_trimmed"))
-        if districts.where("is_trimmed").isEmpty():
+        trimmed = districts.where("is_trimmed")
+        if trimmed.isEmpty():
             break
-        kept = join_per_key(values, districts.where("is_trimmed"), ["district"]).where(
-            f"NOT exists(bands, band -> {outside})"
-        )
+        banded = join_per_key(values, trimmed, ["district"])
+        kept = banded.where(f"NOT exists(bands, {_IS_OUTSIDE})")
 
-    bands = settled[0]
-    for later in settled[1:]:
-        bands = bands.union(later)
     return (
-        join_per_key(values, bands, ["district"])
-        .selectExpr("*", f"int(array_position(transform(bands, band -> {outside}), true)) AS pass")
+        join_per_key(values, reduce(DataFrame.union, settled), ["district"])
+        .selectExpr("*", f"int(array_position(transform(bands, {_IS_OUTSIDE}), true)) AS pass")
         .where("pass > 0")
         .selectExpr(
             "id",
@@ -53,6 +52,7 @@ def trim_outliers(history: DataFrame, deviations: float = 3.5) -> DataFrame:
 
 def _next_bands(kept: DataFrame, deviations: float) -> DataFrame:
     """Each district's bands, with one more if that removes any of its kept rows."""
+    removes_any = "low < high AND greatest(centre - low, high - centre) > reach"
     return (
         kept.groupBy("district", "bands")
         .agg(
@@ -61,10 +61,9 @@ def _next_bands(kept: DataFrame, deviations: float) -> DataFrame:
             F.expr("min(x) AS low"),
             F.expr("max(x) AS high"),
         )
-        .selectExpr("*", "low < high AND greatest(centre - low, high - centre) > reach AS is_trimmed")
         .selectExpr(
             "district",
-            "is_trimmed",
+            f"{removes_any} AS is_trimmed",
             "if(is_trimmed, array_append(bands, struct(centre, reach)), bands) AS bands",
         )
     )

@@ -16,7 +16,9 @@ _PAGE_PARAMETER = r"[?&]page=([1-9]\d{0,8})(?!\d)"
 _LONGEST_STRETCH = 4096
 
 
-def follow_pagination(seeds: DataFrame, edges: DataFrame, max_pages: int | None = None) -> DataFrame:
+def follow_pagination(
+    seeds: DataFrame, edges: DataFrame, max_pages: int | None = None
+) -> DataFrame:
     """(search_url, page_no, url) for every page reached from each distinct `url` in `seeds`.
 
     `edges` has one row (url, next_url) for each usable page. A walk ends where there is no
@@ -60,7 +62,8 @@ def _fold_into_stretches(edges: DataFrame) -> DataFrame:
             "*", f"row_number() {backwards} AS place", f"next_url = lag(url) {backwards} AS runs_on"
         )
         .selectExpr(
-            "*", f"last(if(runs_on, NULL, struct(url, place))) IGNORE NULLS {backwards} AS last_page"
+            "*",
+            f"last(if(runs_on, NULL, struct(url, place))) IGNORE NULLS {backwards} AS last_page",
         )
         .selectExpr(
             "url",

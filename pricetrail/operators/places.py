@@ -22,7 +22,9 @@ ABBREVIATIONS = {
 }
 
 _STREET_WORD = unicode_pattern(r"^ul(?:ic[ay])?[.\s]+")
-_HOUSE_NUMBER = unicode_pattern(r"(?<=[\w.])[,\s]+(?:nr\.?\s*)?\d+[a-z]?(?:\s*(?:[-/]|m\.?)\s*\d+[a-z]?)*\z")
+_HOUSE_NUMBER = unicode_pattern(
+    r"(?<=[\w.])[,\s]+(?:nr\.?\s*)?\d+[a-z]?(?:\s*(?:[-/]|m\.?)\s*\d+[a-z]?)*\z"
+)
 _LONGEST_INITIAL = 5
 
 
@@ -87,7 +89,8 @@ def unify_streets(history: DataFrame) -> DataFrame:
     )
     short_forms = (
         spellings.where(r"key RLIKE r'^[^ .]+ '")
-        .selectExpr("*", "instr(key, ' ') AS gap", f"explode(sequence(1, {_LONGEST_INITIAL})) AS cut")
+        .selectExpr("*", "instr(key, ' ') AS gap")
+        .selectExpr("*", f"explode(sequence(1, {_LONGEST_INITIAL})) AS cut")
         .where("cut < gap - 1")
         .groupBy("district", F.expr("left(key, cut) || '.' || substr(key, gap) AS short_key"))
         .agg(F.expr("if(min(key) = max(key), min(key), NULL) AS only_fit"))
@@ -97,10 +100,11 @@ def unify_streets(history: DataFrame) -> DataFrame:
     resolved = join_per_key(spellings, short_forms, street, "left").withColumn(
         "key", F.coalesce("only_fit", "key")
     )
+    drawbacks = "contains(name, '.'), name IN (upper(name), lower(name)), -uses"
     names = aggregate_per_key(
         resolved.groupBy(*street, "name").agg(F.expr("sum(row_count) AS uses")),
         street,
-        "min(struct(contains(name, '.'), name IN (upper(name), lower(name)), -uses, name)).name AS best",
+        f"min(struct({drawbacks}, name)).name AS best",
         "sum(uses) AS street_rows",
     )
     cased = F.expr("if(best IN (upper(best), lower(best)), initcap(best), best)")

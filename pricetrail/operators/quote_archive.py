@@ -26,7 +26,8 @@ def current_quotes(quotes: DataFrame) -> DataFrame:
         "*", "close_price IS NOT NULL AS has_close", "source = 'page' AS from_page"
     )
     order = ("has_close", "loaded_at", "from_page", *TIE_BREAKERS)
-    return greatest_per_key(ranked, DAY, order, ["source"]).selectExpr(*QUOTES, "loaded_at", "source")
+    best = greatest_per_key(ranked, DAY, order, keep=["source"])
+    return best.selectExpr(*QUOTES, "loaded_at", "source")
 
 
 def restatements(quotes: DataFrame) -> DataFrame:
@@ -171,7 +172,8 @@ def adjust_for_splits(quotes: DataFrame, tolerance: float = 0.08) -> DataFrame:
     later = "OVER (PARTITION BY ticker ORDER BY trade_date DESC)"
     is_split = f"""
         whole <> 1 AND days_apart <= 7
-        AND abs(fall / whole - 1) <= {tolerance} AND abs(wider_fall / whole - 1) <= {3 * tolerance}"""
+        AND abs(fall / whole - 1) <= {tolerance}
+        AND abs(wider_fall / whole - 1) <= {3 * tolerance}"""
     return (
         daily_closes(quotes)
         .where("close_price > 0")

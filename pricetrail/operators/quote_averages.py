@@ -49,7 +49,7 @@ def daily_averages(quotes: DataFrame, horizons: Sequence[int] = HORIZONS) -> Dat
 
 def trailing_averages(quotes: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Every quote with its day's averages."""
-    return join_per_key(quotes, daily_averages(quotes, horizons), DAY)
+    return join_per_key(quotes, daily_averages(quotes, horizons), DAY, "left")
 
 
 def period_averages(

@@ -35,7 +35,9 @@ def page_lookup(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     return wanted.join(pages.where("html IS NOT NULL").select("url", "html"), "url")
 
 
-def page_coverage(requests: DataFrame, pages: DataFrame, site: QuoteSite = QuoteSite()) -> DataFrame:
+def page_coverage(
+    requests: DataFrame, pages: DataFrame, site: QuoteSite = QuoteSite()
+) -> DataFrame:
     """Every planned page with its `state`: missing, failed, no_table or ok."""
     state = (
         F.when(F.isnull("html"), "failed")

@@ -101,10 +101,10 @@ def match_searches(searches: DataFrame, offers: DataFrame, boroughs: DataFrame)
 
 def _wanted_slots(criteria: DataFrame, boroughs: DataFrame) -> DataFrame:
     """The districts and room counts that each distinct set of terms asks for; `*` is any."""
-    districts = boroughs.select(urls.without_leading_zeros("district_code").alias("code"), "district")
+    code = urls.without_leading_zeros("district_code").alias("code")
     return (
         criteria.selectExpr("*", "explode_outer(district_codes) AS code")
-        .join(districts.distinct(), "code", "left")
+        .join(boroughs.select(code, "district").distinct(), "code", "left")
         .where("code IS NULL OR district IS NOT NULL")
         .selectExpr("*", "explode_outer(rooms) AS room_count")
         .selectExpr(

@@ -25,9 +25,9 @@ def trailing_sums(
     ]
     sums = []
     for months in horizons:
-        through_start = (
-            f"OVER ({series} RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {months} MONTH PRECEDING)"
-        )
+        # A frame can end on the start day but not just before it, so that day is added back.
+        start = f"INTERVAL {months} MONTH PRECEDING"
+        through_start = f"OVER ({series} RANGE BETWEEN UNBOUNDED PRECEDING AND {start})"
         edge = f"_edge_{months}"
         running.append(f"last(struct({day}, {', '.join(columns)})) {through_start} AS {edge}")
         for column in columns:

@@ -8,7 +8,9 @@ from pricetrail.sources.tables import write_table
 from pricetrail.sources.workspace import new_folder
 
 
-def offer_price_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def offer_price_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """A fair asking price for every offer of the newest run, from a saved and reloaded model."""
     staged = read_input(spark, data_dir, "offer_staging")
     model_dir = model_dir or new_folder(spark, "price-model")

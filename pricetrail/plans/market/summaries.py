@@ -30,7 +30,9 @@ def approx_busiest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.busiest_links(read_input(spark, data_dir, "offer_history"))
 
 
-def known_link_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def known_link_screen(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Which staged links are surely new, told from a saved, compact summary of history."""
     summary = sketches.link_filter(read_input(spark, data_dir, "offer_history"))
     saved = write_table(summary, output_dir or new_folder(spark, "link-filter"))

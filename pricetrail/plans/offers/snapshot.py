@@ -76,9 +76,10 @@ def _page_offers(
 ) -> DataFrame:
     """One row for each stored page. Its offer columns count only if its `reason` is 'ok'."""
     pages = read_for_parsing(spark, data_dir, "offer_pages").select("url", "html")
-    extracts = offer_cleaning.stamp_batch(offer_pages.extract_offers(pages, settings.offer), run_time)
+    extracts = offer_pages.extract_offers(pages, settings.offer)
+    judged = extracts.withColumn("reason", offer_pages.verdict(extracts))
     offers = offer_cleaning.assemble_offers(
-        extracts.withColumn("reason", offer_pages.verdict(extracts)),
+        offer_cleaning.stamp_batch(judged, run_time),
         read_input(spark, data_dir, "known_boroughs"),
         settings.offer.labels,
         settings.compat,

@@ -42,9 +42,8 @@ def run_stock_report(
         raise ValueError(f"start dates must be year-month-day, unlike {shown}")
 
     starts = quote_averages.report_starts(requests)
-    pages = quote_pages.page_lookup(
-        quote_pages.quote_page_plan(starts, site), read_for_parsing(spark, data_dir, "quote_pages")
-    )
+    wanted = quote_pages.quote_page_plan(starts, site)
+    pages = quote_pages.page_lookup(wanted, read_for_parsing(spark, data_dir, "quote_pages"))
     rows = materialize(quote_pages.typed_rows(pages, site))
     quotes, rejected = quote_pages.complete_quote_rows(rows)
     report = quote_averages.report(quotes.selectExpr(*QUOTES), starts, full_warmup=full_warmup)

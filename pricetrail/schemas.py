@@ -101,3 +101,8 @@ INPUTS = {
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def casts(columns: Mapping[str, str]) -> list[str]:
+    """SQL expressions that select the columns in these types."""
+    return [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()]

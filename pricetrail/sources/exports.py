@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.operators.keyed import join_per_key
 from pricetrail.sources.inputs import file_count
 from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import checkpoint
+from pricetrail.sources.workspace import checkpoint, materialize
 
 
 def ticker_datasets(
@@ -56,7 +56,7 @@ def read_in_file_order(export: Table) -> DataFrame:
         .fillna("", "ticker")
     )
     earlier = "sum(size) OVER (PARTITION BY ticker ORDER BY length(_file), _file, _offset) - size"
-    shifts = (
+    shifts = materialize(
         rows.groupBy("ticker", *piece)
         .agg(F.expr("count(*) AS size"), F.expr("min(_serial) AS start"))
         .selectExpr("ticker", *piece, f"{earlier} - start AS _shift")

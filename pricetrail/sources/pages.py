@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pricetrail.functions.text import ColumnOrName, from_marker
+from pricetrail.functions.text import ColumnOrName
 from pricetrail.settings import ListingLayout, OfferLayout
 from pricetrail.sources.markup import Page
 
@@ -44,7 +44,7 @@ def _card_links(page: Page, layout: ListingLayout) -> list[tuple[int, str]]:
 
 
 def listing_content(html: ColumnOrName, layout: ListingLayout) -> Column:
-    """A listing's offer `links` and its `next_url`, both from below the promoted offers.
+    """A listing's offer `links` and its `next_url`.
 
     Disabled pagers carry a class on their anchor. Of the others, the last one counts.
     """
@@ -55,7 +55,7 @@ def listing_content(html: ColumnOrName, layout: ListingLayout) -> Column:
         return {"links": [href for _, href in _card_links(page, layout)], "next_url": next_url}
 
     result = pa.struct({"links": _TEXTS, "next_url": pa.string()})
-    return _extract(from_marker(html, layout.results_marker), read, result)
+    return _extract(html, read, result)
 
 
 def listing_cards(html: ColumnOrName, layout: ListingLayout) -> Column:

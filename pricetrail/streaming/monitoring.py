@@ -80,7 +80,9 @@ def keep_fetch_health(
         .groupBy("feed", F.window("fetched_at", "30 minutes", "10 minutes"))
         .agg(
             F.expr("count(*) AS page_count"),
-            *(F.expr(f"count_if(state = '{s}') AS {s}_count") for s in ("failed", "error", "unmarked")),
+            F.expr("count_if(state = 'failed') AS failed_count"),
+            F.expr("count_if(state = 'error') AS error_count"),
+            F.expr("count_if(state = 'unmarked') AS unmarked_count"),
             F.expr("5 * count(state) > count(*) AS alert"),
         )
         .selectExpr("feed", "window.start AS period_start", "* EXCEPT (feed, window)")
@@ -134,10 +136,13 @@ def stream_district_activity(
 ) -> DataFrame:
     """Weekly counts and price levels of new history rows by district, as loads arrive."""
     history = stream_input(spark, data_dir, "offer_history")
-    return keep_district_activity(history, output_dir or new_folder(spark, "activity-stream")).read()
+    output_dir = output_dir or new_folder(spark, "activity-stream")
+    return keep_district_activity(history, output_dir).read()
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Outages and layout changes in the three page feeds, over sliding half hours."""
     feeds = {feed: stream_input(spark, data_dir, f"{feed}_pages") for feed in FEED_MARKERS}
     return keep_fetch_health(feeds, output_dir or new_folder(spark, "health-stream")).read()

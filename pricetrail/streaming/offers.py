@@ -36,7 +36,8 @@ def keep_offers(
         with cached(offer_pages.extract_offers(stamped, layout)) as extracts:
             accepted, rejected = offer_pages.split_rejects(extracts)
             rejects.append_once(rejected.select("url", "reason"), label)
-            offers.append_once(offer_cleaning.assemble_offers(accepted, boroughs, layout.labels), label)
+            cleaned = offer_cleaning.assemble_offers(accepted, boroughs, layout.labels)
+            offers.append_once(cleaned, label)
 
     run_stream(pages, write_batch, output_dir, every)
     return offers, rejects
@@ -81,13 +82,16 @@ def keep_price_alerts(
             f"lag(upload_date) {in_time} AS previous_upload",
         ).where(f"price <= {share}BD * previous_price")
         alerts.append_once(drops, label)
-        last_prices.replace_once(greatest_per_key(prices, ["link_key"], ("upload_date", "price")), label)
+        newest = greatest_per_key(prices, ["link_key"], ["upload_date"], keep=["price"])
+        last_prices.replace_once(newest, label)
 
     run_stream(runs, write_batch, output_dir, every)
     return alerts
 
 
-def stream_offer_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_offer_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Offer pages turned into typed offers as they are fetched."""
     offers, _ = keep_offers(
         stream_for_parsing(spark, data_dir, "offer_pages"),

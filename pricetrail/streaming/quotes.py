@@ -90,7 +90,8 @@ def _add_quotes(days: DataFrame, quotes: DataFrame) -> DataFrame:
 def _latest_averages(days: DataFrame) -> DataFrame:
     means = []
     for months in HORIZONS:
-        within = f"FILTER (WHERE trade_date BETWEEN add_months(last_day, -{months}) AND last_day - 1)"
+        start = f"add_months(last_day, -{months})"
+        within = f"FILTER (WHERE trade_date >= {start} AND trade_date < last_day)"
         mean = rounded_mean(f"sum(close_sum) {within}", f"sum(close_count) {within}")
         means.append(mean.alias(f"avg_{months}m"))
     close = F.expr("max_by(last_loaded.close_price, trade_date) AS close_price")
@@ -98,7 +99,9 @@ def _latest_averages(days: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("last_day", "trade_date")
 
 
-def stream_quote_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_quote_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quote pages ingested as they are fetched, each quote stored once although pages overlap."""
     pages = stream_for_parsing(spark, data_dir, "quote_pages")
     return keep_distinct_quotes(pages, output_dir or new_folder(spark, "quote-stream")).read()

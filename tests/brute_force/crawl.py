@@ -61,7 +61,8 @@ def listing_next_links(data_dir):
 
 def listing_offer_links(data_dir):
     for url, page in _listings(data_dir).items():
-        yield from ({"url": url, "pos": pos, "link": link} for pos, link in enumerate(page["links"]))
+        for pos, link in enumerate(page["links"]):
+            yield {"url": url, "pos": pos, "link": link}
 
 
 def pagination_walk(data_dir):
@@ -135,7 +136,8 @@ def stream_link_fetch_match(data_dir):
 
 
 def _criteria(url):
-    pairs = [[unquote(part) for part in pair.partition("=")] for pair in url.partition("?")[2].split("&")]
+    _, _, query = url.partition("?")
+    pairs = [[unquote(part) for part in pair.partition("=")] for pair in query.split("&")]
 
     def bound(name):
         given = [v for n, _, v in pairs if n == name and re.fullmatch(r"[0-9]+(\.[0-9]{1,2})?", v)]
@@ -161,7 +163,8 @@ def search_criteria(data_dir):
 
 
 def saved_search_matches(data_dir):
-    districts = {(row["district_code"], row["district"]) for row in stored(data_dir, "known_boroughs")}
+    boroughs = stored(data_dir, "known_boroughs")
+    districts = {(row["district_code"], row["district"]) for row in boroughs}
     offers = stored(data_dir, "offer_staging")
     tests = {
         "max_price": lambda o, bound: positive(o, "price") and o["price"] <= bound,
@@ -175,7 +178,7 @@ def saved_search_matches(data_dir):
     for search in search_criteria(data_dir):
         given = [(test, search[name]) for name, test in tests.items() if search[name] is not None]
         matches = [offer for offer in offers if all(test(offer, value) for test, value in given)]
-        priced = [(offer["price"], link_key(offer)) for offer in matches if positive(offer, "price")]
+        priced = [(row["price"], link_key(row)) for row in matches if positive(row, "price")]
         price, link = min(priced, default=(None, None))
         yield {
             "search_url": search["search_url"],

@@ -66,5 +66,9 @@ def repeat_price_index(data_dir):
         design = [[(month == b) - (month == a) for month in months[1:]] for a, b in pairs]
         levels = [0, *np.linalg.lstsq(design, growth)[0]]
         for month, level in zip(months, levels):
-            fit = {"price_index": 100 * math.exp(level), "pair_count": sum(month in p for p in pairs)}
-            yield {"district": district, "month": month, **fit}
+            yield {
+                "district": district,
+                "month": month,
+                "price_index": 100 * math.exp(level),
+                "pair_count": sum(month in pair for pair in pairs),
+            }

@@ -30,7 +30,9 @@ def _page_extracts(data_dir):
         tree = parse(page["html"] or "")
         items = _texts(find(tree, "section", "section-overview"), "li")
         page["attrs"] = items and [
-            dict(zip(("attr_label", "attr_value"), item.split(":"))) for item in items if ":" in item
+            dict(zip(("attr_label", "attr_value"), item.split(":")))
+            for item in items
+            if ":" in item
         ]
         page["price_labels"] = _texts(find(tree, "header", "css-jcl595"), "div", "css-1vr19r7")
         page["paragraphs"] = _texts(find(tree, "section", "section-description"), "p")
@@ -82,8 +84,8 @@ def _numbers(extract):
         name: next(map(convert, re.findall(pattern, shown.get(label, ""))), None)
         for name, (label, pattern, convert) in rules.items()
     }
-    values["floor_num"] = {"parter": 0, "suterena": -1}.get(shown.get("Piętro"), values["floor_num"])
-    return values
+    named_floors = {"parter": 0, "suterena": -1}
+    return values | {"floor_num": named_floors.get(shown.get("Piętro"), values["floor_num"])}
 
 
 def _mention(pattern, prose):
@@ -154,7 +156,7 @@ def _offer(extract, upload_date, data_dir):
         "link_adress": extract["url"],
         "upload_date": upload_date,
     }
-    return {name: value for name, value in values.items() if not name.endswith(("_compat", "_source"))}
+    return {name: values[name] for name in values if not name.endswith(("_compat", "_source"))}
 
 
 def _is_offer(extract):
@@ -251,6 +253,6 @@ def legacy_rule_misreads(data_dir):
         values = _prices(extract) | _numbers(extract) | _location(extract, data_dir)
         texts = {name: None if value is None else str(value) for name, value in values.items()}
         for field in ("price", "surface", "rent", "street"):
-            both = {"value": texts[field], "legacy_value": texts[f"{field}_compat"]}
-            if len(set(both.values())) == 2:
-                yield {"fetch_id": extract["fetch_id"], "url": extract["url"], "field": field} | both
+            both = {"field": field, "value": texts[field], "legacy_value": texts[f"{field}_compat"]}
+            if both["value"] != both["legacy_value"]:
+                yield {"fetch_id": extract["fetch_id"], "url": extract["url"], **both}

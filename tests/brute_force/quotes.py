@@ -61,7 +61,8 @@ def quote_table_rows(data_dir):
 
 
 def quote_page_ingest(data_dir):
-    return [{"page_no": number, "pos": pos, **quote} for _, number, pos, quote in _all_quotes(data_dir)]
+    for _, number, pos, quote in _all_quotes(data_dir):
+        yield {"page_no": number, "pos": pos, **quote}
 
 
 def stream_quote_pages(data_dir):

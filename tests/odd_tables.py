@@ -53,7 +53,10 @@ PRICE_LABELS = [
     "9" * 20 + " zł",
     "Zapytaj o cenę",
 ]
-TRAIL_ENDS = ["Stare Łąki", "Zatorze", " Zatorze", "ul. Kulmowa", "Sulejów", "Prosta", "UL Długa", ""]
+TRAIL_ENDS = [
+    *("Stare Łąki", "Zatorze", " Zatorze"),
+    *("ul. Kulmowa", "Sulejów", "Prosta", "UL Długa", ""),
+]
 TITLES = [
     "Ładne M3",
     "M3, ul. Żółtej Łąki",
@@ -146,10 +149,11 @@ def _quote_pages(random: Random) -> list[tuple]:
         stray = random.choice(["", "", "</div>", "<script>'<tr>'</script>"])
         return f"<tr>{stray}{''.join(opening + cell + closing for cell in cells)}</tr>"
 
+    markers = ['<table class="qTableFull">'] * 9 + ["<table class=qTableFull>"]
     pages = []
     for ticker in [*dict.fromkeys(TICKERS), "X/Y"]:
         for suffix in ("", ",2", ",14", ",15", ",1", ",02", "?print=1"):
-            marker = random.choice(['<table class="qTableFull">'] * 9 + ["<table class=qTableFull>"])
+            marker = random.choice(markers)
             ending = random.choice(["", f"</table>{marker}{row()}</table>"])
             rows = [row() for _ in range(8)]
             html = f"<table>{row()}</table>{marker}<tr><th>Data</th></tr>{''.join(rows + rows[:1])}"
@@ -206,8 +210,8 @@ def _listing_pages(random: Random) -> list[tuple]:
             '<!-- <div class="offer-item-details"><a href="{0}">old</a></div> -->',
             '<div class="offer-item-details-x"><a href="{0}">C</a></div>',
         ]
-        links = [f"{OFFER_URL}{random.choice([0, random.randint(0, 130)])}?a&amp;b" for _ in range(5)]
-        return "".join(random.choice(shapes).format(link) for link in links)
+        numbers = [random.choice([0, random.randint(0, 130)]) for _ in range(5)]
+        return "".join(random.choice(shapes).format(f"{OFFER_URL}{n}?a&amp;b") for n in numbers)
 
     lengths = {number: random.randint(1, 5) for number in range(22)} | {0: 20}
     urls = [(number, page) for number, length in lengths.items() for page in range(1, length + 1)]
@@ -216,11 +220,13 @@ def _listing_pages(random: Random) -> list[tuple]:
         following = (number, page + 1)
         if page == lengths[number]:
             following = random.choice([None, None, following, (number, 1), random.choice(urls)])
-        html = f'<li class="pager-next"><a href="/early"></a></li>{cards()}<div class="listing-title">'
-        html = random.choice([html] * 5 + [""]) + f"</div>{cards()}"
+        promoted = f'<li class="pager-next"><a href="/early"></a></li>{cards()}'
+        html = random.choice([f'{promoted}<div class="listing-title">'] * 5 + [""])
+        html += f"</div>{cards()}"
         if following:
             href = escape(_search_url(*following))
-            html += f'<li class="x pager-next"><a class="on" href="#"></a><a class="" href="{href}"></li>'
+            html += '<li class="x pager-next"><a class="on" href="#"></a>'
+            html += f'<a class="" href="{href}"></li>'
         html += '<li class="pager-next"><a class="disabled" href="#"></a></li>'
         pages.append(_stored_page(random, _search_url(number, page), html))
     return pages
@@ -256,7 +262,8 @@ def _offer_pages(random: Random) -> list[tuple]:
     shapes = {
         "crumbs": (
             '<ul class="breadcrumb css-1ry41wf"><li><a>none</a></li>{}</ul>',
-            ['<li><a href="/">{}</a></li>'] * 8 + ["<li><span>{}</li>", "<li><a href><span>{}</li>"],
+            ['<li><a href="/">{}</a></li>'] * 8
+            + ["<li><span>{}</li>", "<li><a href><span>{}</li>"],
         ),
         "price_labels": (
             '<header class="top css-jcl595"><img alt="a > b">{}</header>',
@@ -276,13 +283,16 @@ def _offer_pages(random: Random) -> list[tuple]:
             if entries is not None:
                 section, items = shapes[name]
                 texts = [":".join(entry) for entry in entries] if name == "attrs" else entries
-                html += section.format("".join(random.choice(items).format(escape(t)) for t in texts))
+                shown = (random.choice(items).format(escape(text)) for text in texts)
+                html += section.format("".join(shown))
         pages.append(_stored_page(random, f"{OFFER_URL}{number}?a&b", html))
     return pages
 
 
 def _offer(random: Random, number: int, links: int = 150) -> dict:
-    link = f"{OFFER_URL}żółty-{random.choice([0, random.randint(1, links), random.randint(1, links)])}"
+    flat = random.choice([0, random.randint(1, links), random.randint(1, links)])
+    link = f"{OFFER_URL}żółty-{flat}"
+    times = [None, *RUN_TIMES, datetime(2021, 6, 2), datetime(2021, 1, 31)]
     prices = [None, 0, 40_000, 4_000_000, "399999.99"] + [388_000, 400_000, 400_000, 500_000] * 6
     price = random.choice(prices if random.random() < 0.5 else prices[5:])
     surface = random.choice([None, "0", "40", "49.5", "50", "50", "50", "50.5", "50.5", "70"])
@@ -303,7 +313,7 @@ def _offer(random: Random, number: int, links: int = 150) -> dict:
         "borough": random.choice([None, "", "Stare Łąki", "Nowe Łąki", "Zatorze"]),
         "street": random.choice([None, "", "Żółwia", "ŻÓŁWIA", "Prosta", "Prosta "]),
         "offer_title": random.choice([None, "", "Ładne M3", "ładne m3", "Dom & 'ogród'"]),
-        "upload_date": random.choice([None, *RUN_TIMES, datetime(2021, 6, 2), datetime(2021, 1, 31)]),
+        "upload_date": random.choice(times),
     }
 
 
@@ -328,8 +338,9 @@ def _batches(random: Random) -> list[dict]:
     rows = []
     for number in range(900):
         offer = _offer(random, number, links=180)
-        amounts = {name: float(value) for name, value in offer.items() if isinstance(value, Decimal)}
+        amounts = {name: float(offer[name]) for name in offer if isinstance(offer[name], Decimal)}
         run = {"available_from": None, "upload_date": random.choice(RUN_TIMES[:1] + RUN_TIMES[5:])}
         rows.append({**offer, **amounts, **run, **random.choice(faults + [{}] * 60)})
-    unlinked = {**rows[0], "link_adress": None, "upload_date": RUN_TIMES[6] + timedelta(seconds=0.5)}
+    moment_later = RUN_TIMES[6] + timedelta(seconds=0.5)
+    unlinked = {**rows[0], "link_adress": None, "upload_date": moment_later}
     return [*rows, *rows[:60], unlinked]

@@ -82,7 +82,7 @@ def test_local_time_ignores_the_session_zone(spark):
 
 
 def test_text(check):
-    check(text.strip_text, [("\xa0\n a b ", "a b"), (" ", ""), (None, None)])
+    check(text.strip_text, [("\xa0\n a b\u2009", "a b"), (" ", ""), (None, None)])
     check(text.link_key, [(" HTTP://Ż#A  ", " http://ż#a"), ("a\t", "a\t")])
     check(partial(text.from_marker, marker="|"), [("ż|b|c", "|b|c"), ("abc", "abc"), ("", "")])
 

@@ -24,7 +24,11 @@ def quote_dir(spark, tmp_path):
         rows = "".join(f"<tr><td>{day}</td>{'<td>1 000</td>' * 6}</tr>" for day in days)
         return url, f'<table class="qTableFull">{rows}<tr><td>banner</td></tr>', 200, NOON
 
-    pages = [page("q/A", "2.3.2021", "31.2.2021"), page("q/A,3", "1.3.2021"), page("q/A,4", "1.2.2021")]
+    pages = [
+        page("q/A", "2.3.2021", "31.2.2021"),
+        page("q/A,3", "1.3.2021"),
+        page("q/A,4", "1.2.2021"),
+    ]
     deliver(tmp_path, "quote_pages", pages)
     deliver(tmp_path, "report_requests", [("A", "2021-1-1"), ("B", "soon")])
     return str(tmp_path)

@@ -43,6 +43,7 @@ def test_two_classes_must_be_the_whole_class():
 
 def test_hostile_pages_take_linear_time():
     started = time.perf_counter()
-    for html in ("<b>" * 50_000 + "</i>" * 50_000, "<a x='" * 50_000, "<!--" * 50_000, "<" * 200_000):
-        Page(html)
+    Page("<b>" * 50_000 + "</i>" * 50_000)
+    for unfinished in ("<a x='", "<!--", "<script>", "<"):
+        Page(unfinished * 200_000)
     assert time.perf_counter() - started < 10

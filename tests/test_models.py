@@ -22,23 +22,27 @@ from tests.brute_force.values import current_rows, grouped, link_key, positive
 from tests.support import frame, rows_of, stored, tuples_of
 
 
-def chance_of_outscoring(higher, lower) -> float:
+def chance_of_outscoring(rows: list[dict], score: str, label: str, high, low) -> float:
+    """How often a row labelled `high` scores above one labelled `low`, ties counting half."""
+    higher, lower = ([row[score] for row in rows if row[label] == kind] for kind in (high, low))
     return (np.sign(np.subtract.outer(higher, lower)).mean() + 1) / 2
 
 
 def test_price_model_beats_the_district_median(spark, sample_dir):
     staged = {row["id"]: row for row in stored(sample_dir, "offer_staging")}
-    staged_links = set(map(link_key, staged.values()))
-    current = current_rows(stored(sample_dir, "offer_history")).items()
-    training = [row for key, row in current if key not in staged_links and positive(row, "price", "surface")]
+    current = current_rows(stored(sample_dir, "offer_history"))
+    unstaged = (current[key] for key in set(current) - set(map(link_key, staged.values())))
+    training = [row for row in unstaged if positive(row, "price", "surface")]
     districts = {**grouped(training, lambda row: row["district"]), None: training}
-    level = {name: median(row["price"] / row["surface"] for row in rows) for name, rows in districts.items()}
 
-    valued = rows_of(predictions.offer_price_model(spark, sample_dir))
-    valued = [{**staged[row["id"]], **row} for row in valued if positive(row, "price")]
-    error = median(abs(row["predicted_price"] / float(row["price"]) - 1) for row in valued)
-    baseline = median(abs(level[row["district"]] * row["surface"] / row["price"] - 1) for row in valued)
-    assert error <= 0.8 * float(baseline)
+    errors, baseline_errors = [], []
+    for row in rows_of(predictions.offer_price_model(spark, sample_dir)):
+        if positive(row, "price"):
+            offer = staged[row["id"]]
+            level = median(peer["price"] / peer["surface"] for peer in districts[offer["district"]])
+            errors.append(abs(row["predicted_price"] / float(row["price"]) - 1))
+            baseline_errors.append(abs(float(level * offer["surface"] / row["price"]) - 1))
+    assert median(errors) <= 0.8 * median(baseline_errors)
 
 
 def test_price_model_values_every_offer_with_a_surface(spark, odd_dir):
@@ -50,8 +54,7 @@ def test_price_model_values_every_offer_with_a_surface(spark, odd_dir):
 
 def test_market_model_tells_new_builds_apart(spark, sample_dir):
     rows = rows_of(predictions.market_type_model(spark, sample_dir))
-    scores = {m: [r["new_probability"] for r in rs] for m, rs in grouped(rows, lambda r: r["market"]).items()}
-    assert chance_of_outscoring(scores["pierwotny"], scores["wtórny"]) >= 0.95
+    assert chance_of_outscoring(rows, "new_probability", "market", "pierwotny", "wtórny") >= 0.95
     for row in rows:
         guess = "pierwotny" if row["new_probability"] >= 0.5 else "wtórny"
         assert row["filled_market"] == (row["market"] or guess)
@@ -60,7 +63,8 @@ def test_market_model_tells_new_builds_apart(spark, sample_dir):
 def test_market_model_needs_no_examples_and_no_particular_session(spark, odd_dir):
     # A session that has been used for an observation can no longer be serialized.
     spark.range(1).observe(Observation(), F.count("*")).collect()
-    staged, history = (read_input(spark, odd_dir, name) for name in ("offer_staging", "offer_history"))
+    staged = read_input(spark, odd_dir, "offer_staging")
+    history = read_input(spark, odd_dir, "offer_history")
     scored = infer_market(staged, history).where("new_probability BETWEEN 0 AND 1")
     assert scored.count() == staged.count()
     assert set(tuples_of(infer_market(staged, history.limit(0)), "new_probability")) == {(0.5,)}
@@ -69,8 +73,9 @@ def test_market_model_needs_no_examples_and_no_particular_session(spark, odd_dir
 def test_cut_labels(spark, odd_dir):
     history = stored(odd_dir, "offer_history")
     end = max(row["upload_date"] for row in history if row["upload_date"])
+    usable = [row for row in history if row["upload_date"] and positive(row, "price")]
     expected = []
-    for key, rows in grouped((r for r in history if r["upload_date"] and positive(r, "price")), link_key).items():
+    for key, rows in grouped(usable, link_key).items():
         prices = [(row["upload_date"], row["price"]) for row in rows]
         first, asked = min(prices)
         deadline = first + timedelta(days=30)
@@ -84,8 +89,7 @@ def test_cut_labels(spark, odd_dir):
 def test_cut_model_beats_chance_without_seeing_the_future(spark, sample_dir):
     history = read_input(spark, sample_dir, "offer_history")
     rows = rows_of(predict_cuts(history))
-    scores = {cut: [r["cut_probability"] for r in rs] for cut, rs in grouped(rows, lambda r: r["was_cut"]).items()}
-    assert chance_of_outscoring(scores[True], scores[False]) >= 0.58
+    assert chance_of_outscoring(rows, "cut_probability", "was_cut", True, False) >= 0.58
 
     with_future = {row["link_key"]: row["cut_probability"] for row in rows}
     without = rows_of(predict_cuts(history.where("upload_date < '2021-05-10'")))
@@ -98,12 +102,11 @@ def test_segments_are_tight(spark, sample_dir, tmp_path):
     offers = {row["id"]: row for row in stored(sample_dir, "offer_history")}
     assigned = rows_of(predictions.offer_segments(spark, sample_dir, str(tmp_path)))
     segments = np.array([row["segment"] for row in assigned])
-    points = np.array(
-        [
-            (math.log(o["surface"]), math.log(o["price"] / o["surface"]), o["num_rooms"], o["year_built"])
-            for o in (offers[row["id"]] for row in assigned)
-        ]
+    price, surface, rooms, year = (
+        np.array([offers[row["id"]][name] for row in assigned], dtype=float)
+        for name in ("price", "surface", "num_rooms", "year_built")
     )
+    points = np.column_stack([np.log(surface), np.log(price / surface), rooms, year])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(8)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -114,7 +117,9 @@ def test_segments_are_tight(spark, sample_dir, tmp_path):
 
 
 def test_least_squares_gives_nothing_for_collinear_features(spark):
-    rows = spark.range(50).selectExpr("sin(id) AS a", "cos(id) AS b", "3 * a AS c", "1 + 2 * a - b AS y")
+    rows = spark.range(50).selectExpr(
+        "sin(id) AS a", "cos(id) AS b", "3 * a AS c", "1 + 2 * a - b AS y"
+    )
     assert least_squares(rows, ["a", "b"], "y") == pytest.approx({"intercept": 1, "a": 2, "b": -1})
     assert set(least_squares(rows, ["a", "c"], "y").values()) == {None}
 

@@ -60,7 +60,8 @@ def test_splits_are_undone_and_a_mistyped_close_is_left_alone(spark):
         for ticker, (closes, _) in series.items()
         for day, close in enumerate(closes, start=1)
     ]
-    adjusted = tuples_of(adjust_for_splits(frame(spark, CLOSES, rows * 2)))
+    quotes = frame(spark, CLOSES, rows * 2).selectExpr("*", "trade_date AS loaded_at")
+    adjusted = tuples_of(adjust_for_splits(quotes))
     for ticker, (_, expected) in series.items():
         assert [row[-1] for row in adjusted if row[0] == ticker] == pytest.approx(expected)
 
@@ -89,7 +90,8 @@ def test_ids_are_consecutive_and_rise_with_the_load(spark):
 
 def test_walks_on_a_random_graph_with_a_long_unnumbered_chain(spark):
     random = Random(0)
-    edges = {f"random-{n}": random.choice([None, *(f"random-{m}" for m in range(70))]) for n in range(60)}
+    targets = [None, *(f"random-{n}" for n in range(70))]
+    edges = {f"random-{n}": random.choice(targets) for n in range(60)}
     edges |= {f"chain-{n * 37 % 101}": f"chain-{(n + 1) * 37 % 101}" for n in range(101)}
     edges |= {f"long?page={n}": f"long?page={n + 1}" for n in range(1, 9000)}
     edges["long?page=9000"] = "long?page=4000"
@@ -182,7 +184,8 @@ def test_every_search_criterion_is_optional(spark):
 
 def test_searches_with_more_bounds_than_a_grid_holds_are_exact(spark):
     bounds = range(1, 1200)
-    searches = frame(spark, {"url": "string"}, [(f"?search[filter_float_price:to]={n}",) for n in bounds])
+    urls = [f"?search[filter_float_price:to]={bound}" for bound in bounds]
+    searches = frame(spark, {"url": "string"}, zip(urls))
     offers = frame(spark, OFFER_VALUES, [offer(f"link-{n}", n, 1) for n in range(10, 1200, 10)])
     matches = match_searches(searches, offers, frame(spark, INPUTS["known_boroughs"], []))
     assert tuples_of(matches, "match_count") == [(bound // 10,) for bound in bounds]

@@ -14,7 +14,7 @@ def test_spellings_of_a_street_get_one_name(spark):
         "Aleja Lipowa": ["Aleja Lipowa", "al. Lipowa", "al.Lipowa 1"],
         "3 Maja": ["3 Maja", "3 Maja 5"],
     }
-    expected = [("Wola", spelling, name) for name, spellings in streets.items() for spelling in spellings]
+    expected = [("Wola", spelling, name) for name in streets for spelling in streets[name]]
     expected.append(("Ochota", "Zł. Rybki", "Zł. Rybki"))
     rows = [row[:2] for row in expected] + [("Wola", ""), ("Wola", None), (None, "Prosta")]
     unified = unify_streets(frame(spark, {"district": "string", "street": "string"}, rows))

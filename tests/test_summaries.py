@@ -33,7 +33,8 @@ def test_price_quantiles(spark, data_dir):
         return row["district"], date(when.year, when.month - (when.month - 1) % 3, 1)
 
     rows = [row for row in stored(data_dir, "offer_history") if positive(row, "price", "surface")]
-    truth = grouped((row for row in rows if row["upload_date"] and row["district"] is not None), cell)
+    rows = [row for row in rows if row["upload_date"] and row["district"] is not None]
+    truth = grouped(rows, cell)
     quantiles = tuples_of(summaries.approx_price_quantiles(spark, data_dir))
     assert len(quantiles) == 5 * len(truth)
     for district, quarter, percent, size, found in quantiles:

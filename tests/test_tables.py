@@ -78,7 +78,7 @@ def test_compaction_has_one_file_for_a_small_month_and_doubles_nothing(spark, od
     run_history_compaction(spark, odd_dir, str(tmp_path))
     compact = run_history_compaction(spark, odd_dir, str(tmp_path)).read()
     assert len(compact.inputFiles()) == compact.select("upload_month").distinct().count()
-    assert tuples_of(compact.selectExpr("sum(copies)")) == [(len(stored(odd_dir, "offer_history")),)]
+    assert compact.selectExpr("sum(copies)").first()[0] == len(stored(odd_dir, "offer_history"))
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
