@@ -1,5 +1,7 @@
 """Staged offers set against the current offers of the same district and number of rooms."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 
 from pricetrail.operators.history import current_offers, keyed
@@ -19,7 +21,7 @@ def _with_rounded_price_per_m2(offers: DataFrame) -> DataFrame:
 
 
 def underpriced(
-    staged: DataFrame, history: DataFrame, share: str = "0.8", min_peers: int = 10
+    staged: DataFrame, history: DataFrame, share: Decimal = Decimal("0.8"), min_peers: int = 10
 ) -> DataFrame:
     """The staged rows whose price per m² is at most `share` of the median among their peers."""
     current = current_offers(history, (*PEERS, "price", "surface"))

@@ -32,18 +32,24 @@ def merge_quote_pages(table: Table, pages: DataFrame, site: QuoteSite = QuoteSit
     table.replace(quote_archive.current_quotes(table.read().unionByName(fetched)))
 
 
-def quote_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_archive_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The archive with freshly fetched pages merged in: one current row per ticker and day."""
-    table = current_quote_table(spark, new_folder(spark, "current-quotes"))
-    build_current_quotes(table, read_input(spark, data_dir, "daily_quotes"))
+    table = current_quote_table(spark, output_dir or new_folder(spark, "current-quotes"))
+    if not table.exists():
+        build_current_quotes(table, read_input(spark, data_dir, "daily_quotes"))
     merge_quote_pages(table, read_for_parsing(spark, data_dir, "quote_pages"))
     return table.read()
 
 
-def quote_export_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_export_by_ticker(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The archive exported as one date-ordered CSV dataset per ticker, and read back."""
     quotes = read_input(spark, data_dir, "daily_quotes").drop("loaded_at")
-    return read_in_file_order(export_by_ticker(quotes, new_folder(spark, "quote-export"), "csv"))
+    export = export_by_ticker(quotes, output_dir or new_folder(spark, "quote-export"), "csv")
+    return read_in_file_order(export)
 
 
 def quote_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

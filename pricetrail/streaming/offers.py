@@ -1,5 +1,7 @@
 """Offers, their price history and price alerts, kept current as pages and runs arrive."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def keep_history(runs: DataFrame, store_dir: str, every: str | None = None) -> O
 
 
 def keep_price_alerts(
-    runs: DataFrame, output_dir: str, share: str = "0.97", every: str | None = None
+    runs: DataFrame, output_dir: str, share: Decimal = Decimal("0.97"), every: str | None = None
 ) -> Table:
     """Append to `alerts` whenever a link's lowest price in a run is at most `share` of its last.
 

@@ -17,19 +17,20 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "Europe/Warsaw",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets a second attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch):
+    monkeypatch.delenv("PRICETRAIL_DB_URL", raising=False)
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
