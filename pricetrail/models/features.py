@@ -73,12 +73,14 @@ def fit_on_traits(examples: DataFrame, learner: Estimator, model_dir: str) -> Pi
 def with_probability(examples: DataFrame, rows: DataFrame, name: str, penalty: float) -> DataFrame:
     """The rows with the probability that their `label` is true, learnt from the examples.
 
-    Unless the examples show both outcomes, all rows get the smoothed share of true ones.
+    Equal examples are merged into one of greater weight before the many passes of the fit.
+    Unless they show both outcomes, all rows get the smoothed share of true ones.
     """
-    examples = checkpoint(examples.selectExpr("traits", "double(label) AS label"))
-    total, positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    merged = checkpoint(examples.groupBy("traits", F.expr("double(label) AS label")).count())
+    counts = merged.selectExpr("nvl(sum(count), 0)", "nvl(sum(count * label), 0)")
+    total, positive = counts.first()
     if not 0 < positive < total:
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
-    learner = LogisticRegression(regParam=penalty, maxIter=15, tol=1e-4)
-    model = fit_on_traits(examples, learner, new_folder(rows.sparkSession, "model"))
+    learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=15, tol=1e-4)
+    model = fit_on_traits(merged, learner, new_folder(rows.sparkSession, "model"))
     return model.transform(rows).withColumn(name, vector_to_array("probability")[1])

@@ -10,7 +10,7 @@ from pricetrail.functions.numbers import price_per_m2
 from pricetrail.models.features import FLAT_COLUMNS, FLAT_TRAITS, traits, with_probability
 from pricetrail.operators.history import DATED_AND_PRICED, keyed
 from pricetrail.operators.keyed import aggregate_per_key, join_per_key
-from pricetrail.sources.workspace import checkpoint
+from pricetrail.sources.workspace import checkpoint, materialize
 
 CUT_DAYS = 30
 SCORE_FROM = datetime(2021, 5, 1)
@@ -58,7 +58,7 @@ def predict_cuts(history: DataFrame, score_from: datetime = SCORE_FROM) -> DataF
     seen = F.col("first_upload")
     is_example = seen < local_time(score_from - timedelta(days=CUT_DAYS))
     levels = links.where(is_example).groupBy("district").agg(F.expr("avg(x) AS level"))
-    compared = join_per_key(links, levels, ["district"], "left")
+    compared = join_per_key(links, materialize(levels), ["district"], "left")
     described = compared.withColumn("traits", traits(_TRAITS))
     return with_probability(
         described.where(is_example).withColumnRenamed("was_cut", "label"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.models.features import FLAT_TRAITS, fit_on_traits, traits, unstaged_offers
 from pricetrail.operators.districts import NONE, priced_per_m2
 from pricetrail.operators.keyed import join_per_key
-from pricetrail.sources.workspace import checkpoint
+from pricetrail.sources.workspace import checkpoint, materialize
 
 # `age` takes up the drift of the market, so that an offer can be valued at today's level.
 _TRAITS = {
@@ -36,12 +36,12 @@ def train(history: DataFrame, staged: DataFrame, model_dir: str) -> PipelineMode
     )
     if examples.isEmpty():
         return None
-    levels = examples.groupBy("district").agg(F.expr("avg(x) AS level"))
+    levels = materialize(examples.groupBy("district").agg(F.expr("avg(x) AS level")))
     labelled = join_per_key(examples, levels, ["district"]).selectExpr(
         "traits", f"least(greatest(x, level - {_LABEL_REACH}), level + {_LABEL_REACH}) AS label"
     )
     learner = GeneralizedLinearRegression(regParam=0.005)
-    return fit_on_traits(checkpoint(labelled), learner, model_dir)
+    return fit_on_traits(labelled, learner, model_dir)
 
 
 def predict(model: PipelineModel | None, offers: DataFrame) -> DataFrame:

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They neither read inputs nor write outputs."""
+"""Transformations from DataFrames to DataFrames.
+
+They neither read inputs nor write outputs. Those that need several passes run at once, and keep
+what lies between the passes in the shared working folder.
+"""

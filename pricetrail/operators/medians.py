@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.keyed import join_per_key
+from pricetrail.sources.workspace import materialize
 
 # Neighbouring bins differ by 0.05%, so a bin holds a sliver of its group's distinct values.
 _BINS_PER_LOG = 2000
@@ -25,7 +26,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         f"floor(signum({value}) * log1p(abs({value})) * {_BINS_PER_LOG}) AS bin",
     )
     holds_middle = "before < row_count DIV 2 + 1 AND before + count >= (row_count + 1) DIV 2"
-    middle_bins = (
+    middle_bins = materialize(
         binned.groupBy(*keys, "bin")
         .count()
         .selectExpr(

@@ -5,10 +5,10 @@ WITH days AS (
 ),
 averages AS (
     SELECT ticker, trade_date,
-        round_even(CAST(sum(close_sum) OVER m1 AS DOUBLE) / (sum(close_count) OVER m1) * 1000, 0) / 1000
-            AS avg_1m,
-        round_even(CAST(sum(close_sum) OVER m12 AS DOUBLE) / (sum(close_count) OVER m12) * 1000, 0) / 1000
-            AS avg_12m
+        round_even(CAST(sum(close_sum) OVER m1 AS DOUBLE)
+            / (sum(close_count) OVER m1) * 1000, 0) / 1000 AS avg_1m,
+        round_even(CAST(sum(close_sum) OVER m12 AS DOUBLE)
+            / (sum(close_count) OVER m12) * 1000, 0) / 1000 AS avg_12m
     FROM days
     WINDOW
         m1 AS (PARTITION BY ticker ORDER BY trade_date

@@ -15,16 +15,16 @@ days AS (
 ),
 averages AS (
     SELECT ticker, trade_date,
-        round_even(CAST(sum(close_sum) OVER m1 AS DOUBLE) / (sum(close_count) OVER m1) * 1000, 0) / 1000
-            AS avg_1m,
-        round_even(CAST(sum(close_sum) OVER m3 AS DOUBLE) / (sum(close_count) OVER m3) * 1000, 0) / 1000
-            AS avg_3m,
-        round_even(CAST(sum(close_sum) OVER m6 AS DOUBLE) / (sum(close_count) OVER m6) * 1000, 0) / 1000
-            AS avg_6m,
-        round_even(CAST(sum(close_sum) OVER m12 AS DOUBLE) / (sum(close_count) OVER m12) * 1000, 0) / 1000
-            AS avg_12m,
-        round_even(CAST(sum(full_sum) OVER m12 AS DOUBLE) / (sum(full_count) OVER m12) * 1000, 0) / 1000
-            AS avg_12m_full
+        round_even(CAST(sum(close_sum) OVER m1 AS DOUBLE)
+            / (sum(close_count) OVER m1) * 1000, 0) / 1000 AS avg_1m,
+        round_even(CAST(sum(close_sum) OVER m3 AS DOUBLE)
+            / (sum(close_count) OVER m3) * 1000, 0) / 1000 AS avg_3m,
+        round_even(CAST(sum(close_sum) OVER m6 AS DOUBLE)
+            / (sum(close_count) OVER m6) * 1000, 0) / 1000 AS avg_6m,
+        round_even(CAST(sum(close_sum) OVER m12 AS DOUBLE)
+            / (sum(close_count) OVER m12) * 1000, 0) / 1000 AS avg_12m,
+        round_even(CAST(sum(full_sum) OVER m12 AS DOUBLE)
+            / (sum(full_count) OVER m12) * 1000, 0) / 1000 AS avg_12m_full
     FROM days
     WINDOW
         m1 AS (PARTITION BY ticker ORDER BY trade_date

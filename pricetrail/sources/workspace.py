@@ -45,8 +45,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 
-    Unlike a checkpoint, the table can be read by column and has a true size. Loops need that:
-    size estimates multiply with every join, and soon mean nothing.
+    Unlike a checkpoint, the table can be read by column and has a true size. So a small one is
+    broadcast before the other side of a join gets shuffled, and a loop isn't planned on size
+    estimates that multiply with every pass.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
