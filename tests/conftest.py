@@ -23,9 +23,9 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(autouse=True)
-def no_real_database(monkeypatch):
-    monkeypatch.delenv("PRICETRAIL_DB_URL", raising=False)
+@pytest.fixture(scope="session", autouse=True)
+def no_real_database():
+    os.environ.pop("PRICETRAIL_DB_URL", None)
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,6 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

@@ -1,5 +1,7 @@
 """Every query with a fixed result, against its SQL or a brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricetrail.catalog import all_queries, sql_file
@@ -21,17 +23,51 @@ GIVING_NEW_IDS = {
     "offer_staging_reload",
     "stream_offer_history",
 }
+# Other modules test these by their round trips, error bounds or quality.
+TESTED_ELSEWHERE = {
+    "approx_busiest_links",
+    "approx_distinct_links",
+    "approx_price_quantiles",
+    "known_link_screen",
+    "market_type_model",
+    "offer_anomaly_scores",
+    "offer_price_model",
+    "offer_segments",
+    "offer_tables_setup",
+    "price_cut_model",
+    "quote_export_by_ticker",
+    "split_adjusted_closes",
+    "street_name_unification",
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time because each leaves most cores idle."""
+
+    def run(name):
+        return rows_of(QUERIES[name](spark, data_dir))
+
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(results, data_dir, name):
     expected = duckdb_rows(sql_file(QUERIES[name]).read_text("utf-8"), data_dir)
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_matches_brute_force(spark, data_dir, name):
-    rows = rows_of(QUERIES[name](spark, data_dir))
+def test_query_matches_brute_force(results, data_dir, name):
+    rows = results[name].result()
     if name in GIVING_NEW_IDS:
         assert len({row.pop("id") for row in rows}) == len(rows)
     assert_same_rows(rows, list(BRUTE_FORCE[name](data_dir)))
+
+
+def test_no_query_goes_untested():
+    assert {*WITH_SQL, *BRUTE_FORCE, *TESTED_ELSEWHERE} == set(QUERIES)
