@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.schemas import INPUTS, ddl
 
+_SPLIT_BYTES = 128 * 2**20
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
@@ -19,13 +21,12 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_input` for text that is costly to parse, so that every core gets a share."""
     stored = read_input(spark, data_dir, name)
-    return _spread(stored, file_count(stored))
+    return _spread(stored, stored)
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`stream_input` for text that is costly to parse, so that every core gets a share."""
-    files = file_count(read_input(spark, data_dir, name))
-    return _spread(stream_input(spark, data_dir, name), files)
+    return _spread(stream_input(spark, data_dir, name), read_input(spark, data_dir, name))
 
 
 def file_count(rows: DataFrame) -> int:
@@ -33,7 +34,9 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def _spread(rows: DataFrame, files: int) -> DataFrame:
-    """A table with a file for each core stays where it lies: a large store is never shuffled."""
+def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Shuffle only a table with less than a file and less than a full split for each core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if files < cores else rows
+    size = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    is_small = size < cores * _SPLIT_BYTES and file_count(stored) < cores
+    return rows.repartition(cores) if is_small else rows

@@ -17,12 +17,19 @@ from pricetrail.sources.markup import Page
 
 _TEXTS = pa.list_(pa.string())
 
+# Python objects take many times the space of Arrow's, so a batch is converted bit by bit.
+_PAGES_AT_ONCE = 64
+
 
 def _extract(html: ColumnOrName, read: Callable[[Page], object], result: pa.DataType) -> Column:
-    def read_pages(batch: pa.Array) -> pa.Array:
-        pages = batch.to_pylist()
+    def read_slice(pages: list[str | None]) -> pa.Array:
         return pa.array([None if page is None else read(Page(page)) for page in pages], result)
 
+    def read_pages(batch: pa.Array) -> pa.Array:
+        starts = range(0, len(batch) or 1, _PAGES_AT_ONCE)
+        slices = (batch.slice(start, _PAGES_AT_ONCE).to_pylist() for start in starts)
+        return pa.concat_arrays([read_slice(pages) for pages in slices])
+
     # Spark copies a deterministic function into each filter on its result, and would then
     # parse every page once per copy.
     return F.arrow_udf(read_pages, from_arrow_type(result)).asNondeterministic()(html)
