@@ -12,6 +12,7 @@ from pricetrail.operators.keyed import (
     join_per_key,
     top_per_key,
 )
+from pricetrail.operators.timelines import in_timeline
 from pricetrail.schemas import OFFER_VALUES, OFFERS
 
 # Fields that a seller may edit without history noticing.
@@ -77,24 +78,24 @@ def link_summary(history: DataFrame) -> DataFrame:
 def price_intervals(history: DataFrame) -> DataFrame:
     """Each link's periods of one price. Its price in a run is the lowest stored there.
 
-    Rows are reduced to one for each link and run first, which bounds a link's window.
+    Rows are reduced to one for each link and run first, so no timeline outnumbers the runs.
     """
-    in_time = "OVER (PARTITION BY link_key ORDER BY upload_date)"
-    return (
+    runs = history.selectExpr("approx_count_distinct(upload_date)").first()[0]
+    timeline = ("link_key", "upload_date", "price")
+    prices = (
         keyed(history.where(DATED_AND_PRICED))
         .groupBy("link_key", "upload_date")
         .agg(F.expr("min(price) AS price"))
-        .selectExpr("*", f"lag(price) {in_time} AS previous_price")
-        .where("price IS DISTINCT FROM previous_price")
-        .selectExpr(
-            "link_key",
-            f"row_number() {in_time} AS version",
-            "price",
-            "upload_date AS valid_from",
-            f"lead(upload_date) {in_time} AS valid_to",
-            "previous_price",
-            "double(price - previous_price) / double(previous_price) AS change_ratio",
-        )
+    )
+    changes = in_timeline(prices, *timeline, runs).where("price IS DISTINCT FROM previous_value")
+    return in_timeline(changes.select(*timeline), *timeline, runs).selectExpr(
+        "link_key",
+        "int(position) AS version",
+        "price",
+        "upload_date AS valid_from",
+        "next_time AS valid_to",
+        "previous_value AS previous_price",
+        "double(price - previous_value) / double(previous_value) AS change_ratio",
     )
 
 

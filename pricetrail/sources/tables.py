@@ -57,7 +57,7 @@ class Table:
         return [write.folder for write in self._current()]
 
     def expired_folders(self) -> list[str]:
-        """Replaced and abandoned subfolders, which the table's owner may delete."""
+        """Replaced and abandoned subfolders. Deleting them loses nothing but their labels."""
         current = self._current()
         newest = current[-1].number if current else 0
         return [w.folder for w in self._started() if w.number < newest and w not in current]

@@ -25,11 +25,13 @@ def frame(spark: SparkSession, columns: Mapping[str, str], rows: Iterable) -> Da
 
 
 def deliver(data_dir: Path, table: str, rows: Iterable) -> None:
-    """Let one more file of an input table arrive."""
+    """Let one more file of an input table arrive, all at once as a running stream needs it."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(INPUTS[table], rows), folder / f"part-{number:03d}.parquet")
+    hidden = folder / "_arriving"
+    pq.write_table(arrow_table(INPUTS[table], rows), hidden)
+    hidden.rename(folder / f"part-{number:03d}.parquet")
 
 
 def stored(data_dir: str, table: str) -> list[dict]:

@@ -1,15 +1,17 @@
 """The general operators, against plain Python on inputs that are hard for them."""
 
 import statistics
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 from random import Random
 
 import pytest
 
+from pricetrail.operators import timelines
 from pricetrail.operators.changes import backlog_delta, changed_offers, new_offers, offer_delta
 from pricetrail.operators.components import connected_components
+from pricetrail.operators.history import price_intervals
 from pricetrail.operators.keyed import join_per_key
 from pricetrail.operators.medians import exact_median
 from pricetrail.operators.numbering import assign_ids
@@ -66,6 +68,21 @@ def test_splits_are_undone_and_a_mistyped_close_is_left_alone(spark):
         assert [row[-1] for row in adjusted if row[0] == ticker] == pytest.approx(expected)
 
 
+def test_timelines_cut_into_hours_give_the_same_price_intervals(spark, monkeypatch):
+    random = Random(0)
+    start = datetime(2021, 3, 27, 20)
+    rows = [
+        offer(random.choice("aaab"), random.choice([1, 1, 1, 2, None]), None)
+        | {"upload_date": start + timedelta(minutes=random.randrange(900))}
+        for _ in range(300)
+    ]
+    history = frame(spark, OFFER_VALUES, rows)
+    in_one_window = tuples_of(price_intervals(history))
+    monkeypatch.setattr(timelines, "LONGEST_WINDOW", 0)
+    assert len(in_one_window) > 50
+    assert tuples_of(price_intervals(history)) == in_one_window
+
+
 def test_exact_median(spark):
     random = Random(0)
     groups = {

@@ -1,5 +1,8 @@
 """Streams give the batch result however their input arrives, and whenever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -7,7 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricetrail.catalog import sql_file
+from pricetrail.sources.inputs import stream_input
 from pricetrail.sources.tables import Table
+from pricetrail.streaming.offers import keep_price_alerts
 from tests.support import assert_same_rows, deliver, duckdb_rows, rows_of, stored
 from tests.test_queries import BRUTE_FORCE, QUERIES
 
@@ -61,3 +66,31 @@ def test_stream_survives_a_stop_within_a_batch(spark, odd_dir, tmp_path: Path, m
         stopping.setattr(Table, "_write", write_then_stop)
         drain()
     assert_same_rows(rows_of(drain().drop("id")), expected_rows(name, odd_dir))
+
+
+def test_a_stream_can_run_until_it_is_stopped(spark, tmp_path):
+    alerts = Table(spark, f"{tmp_path}/out/alerts")
+
+    def arrive(day, price):
+        offer = {"link_adress": "flat", "price": price, "upload_date": datetime(2021, 9, day)}
+        deliver(tmp_path, "offer_batches", [offer])
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 300
+        while len(alerts.labels()) < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    arrive(1, 100.0)
+    runs = stream_input(spark, str(tmp_path), "offer_batches")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(keep_price_alerts, runs, f"{tmp_path}/out", every="1 second")
+        try:
+            wait_for_batches(1)
+            arrive(2, 97.0)
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples_of(running.result().read(), "price", "previous_price") == [(97, 100)]
