@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole job generates more than the default 100 classes, and each batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM's own case tables give the same Polish letters and load seconds sooner.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the call site of every column triples the time it takes to build a plan.

@@ -13,7 +13,7 @@ from pricetrail.catalog import sql_file
 from pricetrail.sources.inputs import stream_input
 from pricetrail.sources.tables import Table
 from pricetrail.streaming.offers import keep_price_alerts
-from tests.support import assert_same_rows, deliver, duckdb_rows, rows_of, stored
+from tests.support import assert_same_rows, deliver, duckdb_rows, rows_of, stored, tuples_of
 from tests.test_queries import BRUTE_FORCE, QUERIES
 
 STREAMED_TABLES = {
