@@ -16,8 +16,7 @@ _NORMAL_CDF = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _NORMA
 _WIDTH_SAMPLE = 32
 _WIDTH_IN_DISTANCES = 4
 _HASHES_PER_TABLE = (4, 16)
-# How much of the wanted success has been gathered each time the estimate is renewed.
-_STAGES = (1 / 8, 1)
+_FIRST_SHARE = 1 / 8
 _TINY = 1e-12
 
 
@@ -76,21 +75,27 @@ class ShardIndex:
         visited = np.zeros(len(projections) * len(self._perturbations), bool)
         rows, scores, cosine = np.empty(0, np.int64), np.empty(0), self._usual_cosine
 
-        for stage in _STAGES:
-            keys, chances = self._probes(projections, cosine)
-            lacking = stage * self._wanted_hits - chances[visited].sum()
+        # A few probes give a first idea of how near the neighbours are, and so of what it takes.
+        share = _FIRST_SHARE
+        while unseen.any():
+            keys, chances = self._probes(projections, assumed := cosine)
+            lacking = share * self._wanted_hits - chances[visited].sum()
             chances[visited] = 0
             order = np.argsort(-chances)
-            needed = np.searchsorted(np.cumulative_sum(chances[order], include_initial=True), lacking)
-            visited[order[:needed]] = True
-            fresh = unseen & self._in_buckets(keys[order[:needed]])
-            if needed > len(order) or (stage == 1 and len(rows) < self._k):
+            gathered = np.cumulative_sum(chances[order], include_initial=True)
+            probed = order[: np.searchsorted(gathered, lacking)]
+            visited[probed] = True
+            fresh = unseen & self._in_buckets(keys[probed])
+            if gathered[-1] < lacking or (share == 1 and len(rows) + fresh.sum() < self._k):
                 fresh = unseen
             unseen = unseen & ~fresh
             rows = np.append(rows, np.flatnonzero(fresh))
             scores = np.append(scores, self._vectors.take(rows[len(scores) :], axis=0) @ query)
             if len(rows) >= self._k:
                 cosine = np.partition(scores, -self._k)[-self._k] / (length * self._scale)
+            if share == 1 and cosine >= assumed:
+                break
+            share = 1
 
         # Summing in the order of the components gives equal vectors exactly equal scores.
         close = rows[(scores / (length * self._scale) >= cosine - _TINY) | (len(rows) < self._k)]
