@@ -38,7 +38,7 @@ LEETSPEAK = {
     "*": "aeiou",
 }
 # What is put between letters besides spaces; the last two are invisible.
-FILLERS = "._*-­​"
+FILLERS = "._*-\u00ad\u200b"
 
 # What the channel charges, in nats.
 _SUBSTITUTED = 1.0
@@ -87,7 +87,7 @@ class Restorer:
         """The texts with each run of three or more lone characters decoded."""
         is_suspect = pc.match_substring_regex(texts, _MAY_BE_SPACED)
         suspects = texts.filter(is_suspect).to_pylist()
-        closed = [_SPACED.sub(lambda run: self.decode(run[0]), text) for text in suspects]
+        closed = [_SPACED.sub(lambda run: self._close_run(run[0]), text) for text in suspects]
         return pc.replace_with_mask(texts, is_suspect, pa.array(closed, texts.type))
 
     def restore_chunk(self, chunk: str) -> str:
@@ -96,6 +96,9 @@ class Restorer:
             return chunk
         return _TOKEN.sub(lambda token: self._restore_token(token[0]), chunk)
 
+    def _close_run(self, run: str) -> str:
+        return self.decode(run) if any(map(str.isalpha, run)) else run
+
     def _restore_token(self, token: str) -> str:
         word = token.rstrip("!" + FILLERS)
         is_suspect = _SIGN_OF_DISGUISE.search(word.lower())
