@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 2**20
+
 
 def _digest(keys: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(keys)})")
@@ -57,3 +59,21 @@ def join_per_key(
     digest = _digest(keys)
     sides = rows.withColumn("_digest", digest), per_key.withColumn("_digest", digest)
     return sides[0].join(sides[1], ["_digest", *keys], how).drop("_digest")
+
+
+def screen_by_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `may_be_wanted`, which is false only if no row of `wanted` has the row's keys.
+
+    This rules out heavy rows ahead of a join without shuffling them. The Bloom filter behind it
+    is broadcast and never has more than `_FILTER_WORDS` rows; when crowded, it rules out less.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {_FILTER_WORDS}) AS _word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (32, 38, 44))
+    bloom = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return (
+        rows.select("*", word)
+        .join(F.broadcast(bloom), "_word", "left")
+        .withColumn("may_be_wanted", F.expr(f"((_bits & ({bits})) = ({bits})) IS TRUE"))
+        .drop("_word", "_bits")
+    )
