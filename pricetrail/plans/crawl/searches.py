@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.functions.numbers import price_per_m2
 from pricetrail.operators import searches
 from pricetrail.operators.history import current_offers
+from pricetrail.operators.search_counts import match_searches
 from pricetrail.sources.inputs import read_input
 
 STANDARD_SEARCH = searches.OfferSearch(
@@ -38,7 +39,7 @@ def search_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved search against the newest run: how many offers match, and the cheapest."""
-    return searches.match_searches(
+    return match_searches(
         read_input(spark, data_dir, "saved_searches"),
         read_input(spark, data_dir, "offer_staging"),
         read_input(spark, data_dir, "known_boroughs"),
