@@ -11,6 +11,7 @@ from pricetrail.functions.numbers import price_per_m2
 from pricetrail.models.market_type import NEW_BUILD, SECOND_HAND
 from pricetrail.operators.history import keyed
 from pricetrail.operators.keyed import aggregate_per_key, join_per_key
+from pricetrail.operators.numbering import running_totals
 from pricetrail.sources.workspace import checkpoint
 
 # "3-pok." counts rooms; "M4" counts the kitchen as well.
@@ -31,7 +32,8 @@ SIGNALS = {
     "restless_link": "ln(versions / 20)",
 }
 
-_MOST_POINTS = 10
+# Beyond this many points a signal grows only with its logarithm, so that it can't drown the rest.
+_GLARING = 10
 _FEWEST_PEERS = 10
 
 
@@ -75,10 +77,14 @@ def _in_context(staged: DataFrame, history: DataFrame) -> DataFrame:
     return rows
 
 
+def _damped(points: str) -> str:
+    return f"least({points}, {_GLARING}) + log1p(greatest({points} - {_GLARING}, 0))"
+
+
 def score_anomalies(staged: DataFrame, history: DataFrame) -> DataFrame:
     """Each staged row's `anomaly_score`, its `place` from the top, and `reasons`, worst first."""
     signals = ", ".join(
-        f"struct(least(nvl(double({points}), 0), {_MOST_POINTS}) AS points, '{name}' AS name)"
+        f"struct({_damped(f'nvl(double({points}), 0)')} AS points, '{name}' AS name)"
         for name, points in SIGNALS.items()
     )
     found = f"sort_array(filter(array({signals}), signal -> signal.points > 0), false)"
@@ -92,9 +98,8 @@ def score_anomalies(staged: DataFrame, history: DataFrame) -> DataFrame:
             "array_join(found.name, ',') AS reasons",
         )
     )
-    higher = "sum(count) OVER (ORDER BY anomaly_score DESC) - count"
-    places = scored.groupBy("anomaly_score").count().selectExpr("*", f"{higher} + 1 AS place")
-    # Scores are capped and have three decimals, so there are fewer than 100,000 different ones.
-    return scored.join(F.broadcast(places), "anomaly_score").select(
-        "place", "id", "link_adress", "anomaly_score", "reasons"
+    ties = scored.groupBy("anomaly_score").count().selectExpr("*", "-anomaly_score AS from_top")
+    places = running_totals(ties, [], ["from_top"], ["count"])
+    return join_per_key(scored, places, ["anomaly_score"]).selectExpr(
+        "count_so_far - count + 1 AS place", "id", "link_adress", "anomaly_score", "reasons"
     )

@@ -1,14 +1,16 @@
 """Offers as bags of traits such as `district=Biwodice`, and linear models over those.
 
-Numbers are binned, so a model needn't be linear in them. A null gives no trait and an unseen
-value is ignored, so every offer can be scored.
+Numbers are binned, so a model needn't be linear in them. A null gives no trait, and traits are
+hashed rather than listed, so none is dropped and every offer can be scored.
 """
 
+import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +40,14 @@ FLAT_COLUMNS = (
     "ownership",
 )
 
-# A model keeps this many of the most common traits, which bounds its size.
-VOCABULARY = 2000
+_TRAIT_SLOTS = 2**16
 
 
 def traits(sources: Mapping[str, str], title_words: bool = False) -> Column:
     """The `traits` column: `name=value` for each SQL expression, and perhaps the title's words."""
     named = ", ".join(f"'{name}=' || ({value})" for name, value in sources.items())
     words = r"regexp_extract_all(lower(nvl(offer_title, '')), r'\p{L}{3,}', 0)"
-    # The constant trait keeps the vocabulary from being empty when all else is null.
-    known = f"array_compact(array('offer', {named}))"
+    known = f"array_compact(array({named}))"
     return F.expr(f"{known} || {words}" if title_words else known)
 
 
@@ -57,14 +57,19 @@ def unstaged_offers(history: DataFrame, staged: DataFrame, *columns: str) -> Dat
     return current.join(known_links(staged), "link_key", "left_anti")
 
 
+def new_fit_folder(model_dir: str) -> str:
+    """A subfolder for one more fit. Their names sort by time."""
+    return f"{model_dir}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def fit_on_traits(examples: DataFrame, learner: Estimator, model_dir: str) -> PipelineModel:
     """Fit the learner to examples with `traits` and a `label`, save it, and give it as reloaded.
 
     The examples are read several times. A freshly fitted model holds on to them and to its
     session, which can't always be sent to executors; a reloaded one doesn't.
     """
-    vectors = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=VOCABULARY, binary=True
+    vectors = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=_TRAIT_SLOTS, binary=True
     )
     Pipeline(stages=[vectors, learner]).fit(examples).save(model_dir)
     return PipelineModel.load(model_dir)

@@ -61,7 +61,7 @@ def predict_cuts(history: DataFrame, score_from: datetime = SCORE_FROM) -> DataF
     compared = join_per_key(links, materialize(levels), ["district"], "left")
     described = compared.withColumn("traits", traits(_TRAITS))
     return with_probability(
-        described.where(is_example).withColumnRenamed("was_cut", "label"),
+        described.where(is_example & F.isnotnull("was_cut")).withColumnRenamed("was_cut", "label"),
         described.where(seen >= local_time(score_from)),
         "cut_probability",
         penalty=0.05,

@@ -1,54 +1,128 @@
-"""A fair asking price: ridge regression of the log price per m² on a flat's traits."""
+"""A fair asking price: the log price per m² as the level of a place plus the worth of traits.
+
+Levels are tables that are joined, so every district and borough has its own, however many there
+are. The traits, which say nothing of the place, go through a ridge regression.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.models.features import FLAT_TRAITS, fit_on_traits, traits, unstaged_offers
-from pricetrail.operators.districts import NONE, priced_per_m2
+from pricetrail.models.features import (
+    FLAT_TRAITS,
+    fit_on_traits,
+    new_fit_folder,
+    traits,
+    unstaged_offers,
+)
+from pricetrail.operators.districts import priced_per_m2
 from pricetrail.operators.keyed import join_per_key
-from pricetrail.sources.workspace import checkpoint, materialize
+from pricetrail.sources.workspace import materialize
+
+# What a square metre is taken to cost when there is no priced offer to learn from.
+FALLBACK_PRICE_PER_M2 = 10_000
 
 # `age` takes up the drift of the market, so that an offer can be valued at today's level.
-_TRAITS = {
-    **FLAT_TRAITS,
-    "market": "market",
-    "district": "district",
-    "borough": "district || '/' || nullif(borough, '')",
-    "age": "days_ago DIV 91",
-}
-
-# Labels are held within a factor of two of their district's level, so that a price that is
+_TRAITS = {**FLAT_TRAITS, "market": "market", "age": "days_ago DIV 91"}
+_PLACES = {"district": ("district",), "borough": ("district", "borough")}
+
+# Labels are held within a factor of two of their district's median, so that a price that is
 # off by a factor of ten doesn't drag the fit.
-_LABEL_REACH = 0.7
+_LABEL_REACH = math.log(2)
+
 
+class PriceModel(NamedTuple):
+    """The regression on traits, the overall level, and how far each place lies above it."""
 
-def train(history: DataFrame, staged: DataFrame, model_dir: str) -> PipelineModel | None:
-    """Fit and save a model of the priced current offers whose links aren't staged, if any."""
+    traits: PipelineModel
+    overall: float
+    levels: dict[str, DataFrame]
+
+
+def train(history: DataFrame, staged: DataFrame, model_dir: str) -> str | None:
+    """Fit a model of the priced current offers whose links aren't staged, if there are any.
+
+    It is saved in a new subfolder of `model_dir`, whose path is given back.
+    """
     offers = unstaged_offers(history, staged, "price", "market", "district", "borough")
     today = history.selectExpr("date(max(upload_date))").scalar()
-    examples = checkpoint(
+    examples = materialize(
         priced_per_m2(offers)
         .withColumn("days_ago", F.datediff(today, F.to_date("upload_date")))
         .withColumn("traits", traits(_TRAITS))
-        .selectExpr(f"nvl(district, '{NONE}') AS district", "traits", "ln(price_per_m2) AS x")
+        .selectExpr("district", "nullif(borough, '') AS borough", "traits", "ln(price_per_m2) AS x")
     )
-    if examples.isEmpty():
+    overall = examples.selectExpr("percentile_approx(x, 0.5)").first()[0]
+    if overall is None:
         return None
-    levels = materialize(examples.groupBy("district").agg(F.expr("avg(x) AS level")))
-    labelled = join_per_key(examples, levels, ["district"]).selectExpr(
-        "traits", f"least(greatest(x, level - {_LABEL_REACH}), level + {_LABEL_REACH}) AS label"
+
+    folder = new_fit_folder(model_dir)
+    labelled = materialize(_against_district(examples, overall))
+    learner = LinearRegression(regParam=0.005, solver="l-bfgs", maxIter=15, tol=1e-4)
+    fitted = fit_on_traits(labelled, learner, f"{folder}/traits").transform(labelled)
+    unexplained = materialize(
+        fitted.selectExpr("district", "borough", f"usual + label - prediction - {overall}D AS rest")
     )
-    learner = GeneralizedLinearRegression(regParam=0.005)
-    return fit_on_traits(labelled, learner, model_dir)
+    for name, keys in _PLACES.items():
+        _smoothed_levels(unexplained, keys).write.parquet(f"{folder}/{name}")
+        levels = history.sparkSession.read.parquet(f"{folder}/{name}")
+        unexplained = join_per_key(unexplained, levels, keys, "left").selectExpr(
+            "district", "borough", "rest - nvl(level, 0) AS rest"
+        )
+    history.sparkSession.sql(f"SELECT {overall}D AS level").write.parquet(f"{folder}/overall")
+    return folder
 
 
-def predict(model: PipelineModel | None, offers: DataFrame) -> DataFrame:
-    """The `predicted_price` of the offers with a positive surface; null without a model."""
+def load(spark: SparkSession, folder: str) -> PriceModel:
+    """The model that `train` has saved in this folder."""
+    return PriceModel(
+        PipelineModel.load(f"{folder}/traits"),
+        spark.read.parquet(f"{folder}/overall").first().level,
+        {name: spark.read.parquet(f"{folder}/{name}") for name in _PLACES},
+    )
+
+
+def predict(model: PriceModel | None, offers: DataFrame) -> DataFrame:
+    """The `predicted_price` of the offers with a positive surface. An unseen place is average."""
     described = offers.where("surface > 0").selectExpr("*", "0 AS days_ago")
     if model is None:
-        return described.selectExpr("id", "price", "double(NULL) AS predicted_price")
-    return model.transform(described.withColumn("traits", traits(_TRAITS))).selectExpr(
-        "id", "price", "double(surface) * exp(prediction) AS predicted_price"
+        flat_rate = f"double(surface) * {FALLBACK_PRICE_PER_M2} AS predicted_price"
+        return described.selectExpr("id", "price", flat_rate)
+    valued = model.traits.transform(described.withColumn("traits", traits(_TRAITS)))
+    for name, keys in _PLACES.items():
+        levels = model.levels[name].withColumnRenamed("level", f"{name}_level")
+        valued = join_per_key(valued, levels, keys, "left")
+    level = f"{model.overall}D + nvl(district_level, 0) + nvl(borough_level, 0)"
+    return valued.selectExpr(
+        "id", "price", f"double(surface) * exp({level} + prediction) AS predicted_price"
+    )
+
+
+def _against_district(examples: DataFrame, overall: float) -> DataFrame:
+    """Each example's `label`: how far it lies from what is `usual` in its district, or overall."""
+    medians = examples.groupBy("district").agg(
+        F.expr("if(count(*) > 2, percentile_approx(x, 0.5), NULL) AS median")
+    )
+    return (
+        join_per_key(examples, medians, ["district"], "left")
+        .selectExpr("*", f"nvl(median, {overall}D) AS usual")
+        .selectExpr("*", f"least(greatest(x - usual, -{_LABEL_REACH}), {_LABEL_REACH}) AS label")
+    )
+
+
+def _smoothed_levels(unexplained: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each place's mean `rest`, drawn towards 0 by the share of it that may be noise."""
+    places = materialize(
+        unexplained.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(*map(F.expr, ("avg(rest) AS mean", "var_samp(rest) AS noise", "count(*) AS offers")))
     )
+    noise, signal = places.selectExpr(
+        "nvl(avg(noise), 0)", "greatest(avg(mean * mean) - nvl(avg(noise) * avg(1 / offers), 0), 1e-9)"
+    ).first()
+    return places.selectExpr(*keys, f"mean * offers / (offers + {noise / signal}D) AS level")

@@ -25,7 +25,6 @@ _STREET_WORD = unicode_pattern(r"^ul(?:ic[ay])?[.\s]+")
 _HOUSE_NUMBER = unicode_pattern(
     r"(?<=[\w.])[,\s]+(?:nr\.?\s*)?\d+[a-z]?(?:\s*(?:[-/]|m\.?)\s*\d+[a-z]?)*\z"
 )
-_LONGEST_INITIAL = 5
 
 
 def fill_boroughs(history: DataFrame, boroughs: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def unify_streets(history: DataFrame) -> DataFrame:
     short_forms = (
         spellings.where(r"key RLIKE r'^[^ .]+ '")
         .selectExpr("*", "instr(key, ' ') AS gap")
-        .selectExpr("*", f"explode(sequence(1, {_LONGEST_INITIAL})) AS cut")
+        .selectExpr("*", "explode(sequence(1, gap - 1)) AS cut")
         .where("cut < gap - 1")
         .groupBy("district", F.expr("left(key, cut) || '.' || substr(key, gap) AS short_key"))
         .agg(F.expr("if(min(key) = max(key), min(key), NULL) AS only_fit"))

@@ -3,41 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.keyed import join_per_key
 
-# One task sorts this many rows in about a second.
-LONGEST_WINDOW = 1_000_000
-
-
-def in_timeline(rows: DataFrame, key: str, time: str, value: str, longest: int) -> DataFrame:
+def in_timeline(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add each row's `position` from 1, the `previous_value` and the `next_time` of its key.
 
-    A key has each time once, and at most `longest` rows. If that is too many for one window,
-    each hour gets a window of its own, and only a summary of it goes through the key's.
+    A key has each time once. Each hour gets a window of its own, and only a summary of it goes
+    through the key's, so that no window outgrows the calendar.
     """
-
-    def numbered(parts: DataFrame, partition: str) -> DataFrame:
-        in_time = f"OVER (PARTITION BY {partition} ORDER BY {time})"
-        return parts.selectExpr(
-            "*",
-            f"bigint(row_number() {in_time}) AS position",
-            f"lag({value}) {in_time} AS previous_value",
-            f"lead({time}) {in_time} AS next_time",
-        )
-
-    if longest <= LONGEST_WINDOW:
-        return numbered(rows, key)
-
     by_hour = rows.selectExpr("*", f"unix_date(date({time})) * 24 + hour({time}) AS _hour")
+    within = f"OVER (PARTITION BY {key}, _hour ORDER BY {time})"
     across = f"OVER (PARTITION BY {key} ORDER BY _hour)"
     hours = by_hour.groupBy(key, "_hour").agg(
         F.expr(f"sum(count(*)) {across} - count(*) AS rows_before"),
         F.expr(f"lag(max_by({value}, {time})) {across} AS value_before"),
         F.expr(f"lead(min({time})) {across} AS time_after"),
     )
-    return join_per_key(numbered(by_hour, f"{key}, _hour"), hours, (key, "_hour")).selectExpr(
+    return by_hour.join(hours, [key, "_hour"]).selectExpr(
         *rows.columns,
-        "rows_before + position AS position",
-        "if(position = 1, value_before, previous_value) AS previous_value",
-        "nvl(next_time, time_after) AS next_time",
+        f"rows_before + row_number() {within} AS position",
+        f"if(row_number() {within} = 1, value_before, lag({value}) {within}) AS previous_value",
+        f"nvl(lead({time}) {within}, time_after) AS next_time",
     )

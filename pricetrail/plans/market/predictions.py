@@ -14,8 +14,8 @@ def offer_price_model(
     """A fair asking price for every offer of the newest run, from a saved and reloaded model."""
     staged = read_input(spark, data_dir, "offer_staging")
     model_dir = model_dir or new_folder(spark, "price-model")
-    model = prices.train(read_input(spark, data_dir, "offer_history"), staged, model_dir)
-    return prices.predict(model, staged)
+    saved = prices.train(read_input(spark, data_dir, "offer_history"), staged, model_dir)
+    return prices.predict(prices.load(spark, saved) if saved else None, staged)
 
 
 def price_cut_model(spark: SparkSession, data_dir: str) -> DataFrame:

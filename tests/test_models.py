@@ -3,6 +3,7 @@
 import math
 from datetime import datetime, timedelta
 from decimal import Decimal
+from random import Random
 from statistics import median
 
 import numpy as np
@@ -14,12 +15,13 @@ from pricetrail.models.anomalies import score_anomalies
 from pricetrail.models.closes import least_squares
 from pricetrail.models.market_type import infer_market
 from pricetrail.models.price_cuts import predict_cuts
+from pricetrail.models.prices import FALLBACK_PRICE_PER_M2
 from pricetrail.plans.market import predictions
 from pricetrail.schemas import OFFERS
 from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
 from tests.brute_force.values import current_rows, grouped, link_key, positive
-from tests.support import frame, rows_of, stored, tuples_of
+from tests.support import deliver, frame, rows_of, stored, tuples_of
 
 
 def chance_of_outscoring(rows: list[dict], score: str, label: str, high, low) -> float:
@@ -52,6 +54,36 @@ def test_price_model_values_every_offer_with_a_surface(spark, odd_dir):
     assert all(0 < price < math.inf for _, price in valued)
 
 
+def test_price_model_keeps_its_lead_with_twenty_thousand_districts(spark, tmp_path):
+    random = Random(0)
+    levels = [random.lognormvariate(9, 0.3) for _ in range(20_000)]
+
+    def flat(number):
+        district, state = number % len(levels), random.randrange(3)
+        price = 50 * levels[district] * 1.15**state * random.lognormvariate(0, 0.05)
+        place = {"district": str(district), "finishing_state": str(state), "surface": Decimal(50)}
+        return {"id": number, "link_adress": str(number), "price": Decimal(round(price)), **place}
+
+    history, staged = list(map(flat, range(80_000))), list(map(flat, range(95_000, 96_000)))
+    deliver(tmp_path, "offer_history", history)
+    deliver(tmp_path, "offer_staging", staged)
+    valued = rows_of(predictions.offer_price_model(spark, str(tmp_path)))
+    errors = [abs(row["predicted_price"] / float(row["price"]) - 1) for row in valued]
+    peers = grouped(history, lambda row: row["district"])
+    usual = [median(peer["price"] for peer in peers[row["district"]]) for row in staged]
+    baseline = [abs(float(level / row["price"]) - 1) for level, row in zip(usual, staged)]
+    assert median(errors) <= 0.9 * median(baseline)
+
+
+def test_price_model_needs_no_examples_and_can_reuse_its_folder(spark, tmp_path):
+    flat = {"id": 1, "link_adress": "a", "surface": Decimal(2), "price": Decimal(6)}
+    deliver(tmp_path, "offer_staging", [flat])
+    for history, price in (([], 2 * FALLBACK_PRICE_PER_M2), ([flat | {"link_adress": "b"}], 6), ([], 6)):
+        deliver(tmp_path, "offer_history", history)
+        valued = predictions.offer_price_model(spark, str(tmp_path), f"{tmp_path}/model")
+        assert valued.first().predicted_price == pytest.approx(price)
+
+
 def test_market_model_tells_new_builds_apart(spark, sample_dir):
     rows = rows_of(predictions.market_type_model(spark, sample_dir))
     assert chance_of_outscoring(rows, "new_probability", "market", "pierwotny", "wtórny") >= 0.95
@@ -98,6 +130,11 @@ def test_cut_model_beats_chance_without_seeing_the_future(spark, sample_dir):
         assert row["cut_probability"] == pytest.approx(with_future[row["link_key"]], abs=1e-9)
 
 
+def test_history_that_ends_in_april_has_no_links_to_score(spark, sample_dir):
+    history = read_input(spark, sample_dir, "offer_history")
+    assert predict_cuts(history.where("upload_date < '2021-04-15'")).isEmpty()
+
+
 def test_segments_are_tight(spark, sample_dir, tmp_path):
     offers = {row["id"]: row for row in stored(sample_dir, "offer_history")}
     assigned = rows_of(predictions.offer_segments(spark, sample_dir, str(tmp_path)))
@@ -150,3 +187,12 @@ def test_planted_faults_rank_above_ordinary_offers(spark):
     assert len(ranked) == len(staged)
     top = {row["reasons"]: row["id"] for row in ranked if row["place"] <= len(faults)}
     assert top == {reason: row["id"] for reason, row in faults.items()}
+
+
+def test_extreme_anomalies_rank_in_order(spark):
+    flats = [
+        {"id": rooms, "link_adress": str(rooms), "num_rooms": rooms, "offer_title": "1-pok."}
+        for rooms in (1, 1, 20, 60, 120)
+    ]
+    ranked = score_anomalies(frame(spark, OFFERS, flats), frame(spark, OFFERS, []))
+    assert tuples_of(ranked, "place", "id") == [(1, 120), (2, 60), (3, 20), (4, 1), (4, 1)]

@@ -3,28 +3,31 @@
 import statistics
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import product
+from itertools import accumulate, product
 from random import Random
 
 import pytest
 
-from pricetrail.operators import timelines
+from pricetrail.catalog import sql_file
 from pricetrail.operators.changes import backlog_delta, changed_offers, new_offers, offer_delta
 from pricetrail.operators.components import connected_components
-from pricetrail.operators.history import price_intervals
-from pricetrail.operators.keyed import join_per_key
+from pricetrail.operators.keyed import join_per_key, screen_by_key
 from pricetrail.operators.medians import exact_median
-from pricetrail.operators.numbering import assign_ids
+from pricetrail.operators.numbering import assign_ids, running_totals
 from pricetrail.operators.pagination import follow_pagination
 from pricetrail.operators.quote_archive import adjust_for_splits
 from pricetrail.operators.quote_averages import report, trailing_averages
-from pricetrail.operators.searches import OfferSearch, match_searches, search_offers
+from pricetrail.operators.search_counts import match_searches
+from pricetrail.operators.searches import OfferSearch, search_offers
 from pricetrail.operators.validation import conform_offers
+from pricetrail.plans.history.versions import offer_price_intervals
+from pricetrail.plans.quotes.archive import split_adjusted_closes
 from pricetrail.schemas import INPUTS, OFFER_RUNS, OFFER_VALUES
+from pricetrail.session import overridden
 from tests.brute_force.loads import replayed
 from tests.brute_force.market import merged_sets
 from tests.brute_force.values import grouped
-from tests.support import assert_same_rows, frame, rows_of, tuples_of
+from tests.support import assert_same_rows, deliver, duckdb_rows, frame, rows_of, stored, tuples_of
 
 CLOSES = {"ticker": "string", "trade_date": "date", "close_price": "decimal(18,4)"}
 
@@ -68,7 +71,7 @@ def test_splits_are_undone_and_a_mistyped_close_is_left_alone(spark):
         assert [row[-1] for row in adjusted if row[0] == ticker] == pytest.approx(expected)
 
 
-def test_timelines_cut_into_hours_give_the_same_price_intervals(spark, monkeypatch):
+def test_price_intervals_run_on_across_hours(spark, tmp_path):
     random = Random(0)
     start = datetime(2021, 3, 27, 20)
     rows = [
@@ -76,11 +79,34 @@ def test_timelines_cut_into_hours_give_the_same_price_intervals(spark, monkeypat
         | {"upload_date": start + timedelta(minutes=random.randrange(900))}
         for _ in range(300)
     ]
-    history = frame(spark, OFFER_VALUES, rows)
-    in_one_window = tuples_of(price_intervals(history))
-    monkeypatch.setattr(timelines, "LONGEST_WINDOW", 0)
+    deliver(tmp_path, "offer_history", rows)
+    in_one_window = duckdb_rows(sql_file(offer_price_intervals).read_text("utf-8"), str(tmp_path))
     assert len(in_one_window) > 50
-    assert tuples_of(price_intervals(history)) == in_one_window
+    assert_same_rows(rows_of(offer_price_intervals(spark, str(tmp_path))), in_one_window)
+
+
+def test_every_day_with_a_positive_close_gets_an_adjusted_one(spark, sample_dir):
+    quotes = [row for row in stored(sample_dir, "daily_quotes") if row["close_price"] is not None]
+    quotes.sort(key=lambda row: (row["loaded_at"], row["close_price"]))
+    closes = {(row["ticker"], row["trade_date"]): row["close_price"] for row in quotes}
+    adjusted = {row[:2]: row[-1] for row in tuples_of(split_adjusted_closes(spark, sample_dir))}
+    assert set(adjusted) == {day for day, close in closes.items() if close > 0}
+    for last_day in dict(sorted(adjusted)).items():
+        assert adjusted[last_day] == pytest.approx(float(closes[last_day]))
+
+
+def test_running_totals_carry_on_from_range_to_range(spark):
+    rows = spark.range(0, 3000, 1, 5).selectExpr("id % 1000 > 0 AS key", "id")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = tuples_of(running_totals(rows, ["key"], ["id"], ["id"]))
+    for own in grouped(totals, lambda row: row[0]).values():
+        assert [row[2] for row in own] == list(accumulate(row[1] for row in own))
+
+
+def test_screening_passes_every_wanted_row_and_few_others(spark):
+    screened = screen_by_key(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
+    passed = screened.where("may_be_wanted").selectExpr("count_if(id % 10 = 0)", "count(*)").first()
+    assert passed[0] == 10_000 and passed[1] < 10_010
 
 
 def test_exact_median(spark):
@@ -160,9 +186,9 @@ def test_which_offers_enter_history(spark):
         "new": ([], [50, 50, 60], [50, 60]),
         "new null": ([], [None], [None]),
     }
-    stored = [offer(link.upper() + " ", *row) for link, case in cases.items() for row in case[0]]
+    known = [offer(link.upper() + " ", *row) for link, case in cases.items() for row in case[0]]
     staged = [offer(link, p, 3, street="new") for link, case in cases.items() for p in case[1]]
-    sides = frame(spark, OFFER_VALUES, staged), frame(spark, OFFER_VALUES, stored)
+    sides = frame(spark, OFFER_VALUES, staged), frame(spark, OFFER_VALUES, known)
     expected = sorted((link, price) for link, case in cases.items() for price in case[2])
     assert tuples_of(offer_delta(*sides), "link_adress", "price") == expected
     assert (new_offers(*sides).count(), changed_offers(*sides).count()) == (4, 5)
@@ -199,7 +225,7 @@ def test_every_search_criterion_is_optional(spark):
         assert tuples_of(search_offers(offers, search), "link_adress") == list(zip(links))
 
 
-def test_searches_with_more_bounds_than_a_grid_holds_are_exact(spark):
+def test_a_price_bound_includes_its_own_price(spark):
     bounds = range(1, 1200)
     urls = [f"?search[filter_float_price:to]={bound}" for bound in bounds]
     searches = frame(spark, {"url": "string"}, zip(urls))

@@ -12,6 +12,7 @@ def test_spellings_of_a_street_get_one_name(spark):
         "Zimnej Rybki": ["Zimnej Rybki"],
         "Z. Rybki": ["Z. Rybki"],
         "Aleja Lipowa": ["Aleja Lipowa", "al. Lipowa", "al.Lipowa 1"],
+        "Marszałkowska Dolna": ["Marszałkowska Dolna", "Marszałk. Dolna", "Marsza. Dolna"],
         "3 Maja": ["3 Maja", "3 Maja 5"],
     }
     expected = [("Wola", spelling, name) for name in streets for spelling in streets[name]]
