@@ -8,6 +8,7 @@ never closed ends with the page. Comments, scripts and styles are neither markup
 import re
 from collections import defaultdict
 from html import unescape
+from html.entities import html5
 
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "wbr"}
 _SELF_CLOSING = {"/", " /", '"/', "'/"}
@@ -27,6 +28,13 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_REFERENCE = re.compile(r"&(#?[a-zA-Z0-9]+[;=]?)")
+
+
+def _decoded_in_attribute(reference: re.Match) -> str:
+    """As in a browser, `&region=7` and `&copy=1` are parameters and not character references."""
+    name = reference[1]
+    return unescape(reference[0]) if name[0] == "#" or name in html5 else reference[0]
 
 
 class Page:
@@ -82,7 +90,7 @@ class Page:
     def attribute(self, element: int, name: str) -> str | None:
         for key, double, single, bare in reversed(_ATTRIBUTE.findall(self._attributes[element])):
             if key.lower() == name:
-                return unescape(double or single or bare)
+                return _REFERENCE.sub(_decoded_in_attribute, double or single or bare)
         return None
 
     def classes(self, element: int) -> list[str]:

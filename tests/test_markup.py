@@ -47,3 +47,9 @@ def test_hostile_pages_take_linear_time():
     for unfinished in ("<a x='", "<!--", "<script>", "<"):
         Page(unfinished * 200_000)
     assert time.perf_counter() - started < 10
+
+
+def test_a_raw_ampersand_in_a_link_starts_a_parameter():
+    page = Page('<p><a href="?page=2&region_id=7&copy=1&amp;a=&#x17c;&lt">&region</a></p>')
+    assert page.first_link(0)[1] == "?page=2&region_id=7&copy=1&a=ż<"
+    assert page.text(0) == "®ion"
