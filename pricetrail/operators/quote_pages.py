@@ -1,11 +1,14 @@
 """From stored quote pages to typed daily quotes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import parse_quote_date
 from pricetrail.functions.numbers import parse_grouped_number
 from pricetrail.functions.text import from_marker
+from pricetrail.operators.keyed import screen_by_key
 from pricetrail.schemas import QUOTE_VALUES
 from pricetrail.settings import QuoteSite
 from pricetrail.sources.pages import table_cells
@@ -27,12 +30,17 @@ def quote_page_plan(requests: DataFrame, site: QuoteSite = QuoteSite()) -> DataF
     )
 
 
-def page_lookup(wanted: DataFrame, pages: DataFrame) -> DataFrame:
-    """Attach the stored `html` to each wanted `url`. Missing and failed pages give no row.
+def page_lookup(
+    wanted: DataFrame, pages: DataFrame, read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Attach to each wanted `url` the rows that `read` makes of its stored (url, html).
 
-    The HTTP status plays no part: an error page is a page.
+    Pages are screened and read where they are scanned, and only what was read is joined, so no
+    HTML is shuffled. Missing and failed pages give no row. An error page is a page.
     """
-    return wanted.join(pages.where("html IS NOT NULL").select("url", "html"), "url")
+    stored = pages.where("html IS NOT NULL").select("url", "html")
+    likely = screen_by_key(stored, wanted, ["url"]).where("may_be_wanted").drop("may_be_wanted")
+    return wanted.join(read(likely), "url")
 
 
 def page_coverage(

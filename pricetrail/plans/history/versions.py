@@ -2,20 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators import history, runs
+from pricetrail.operators import history, profiles, runs
 from pricetrail.operators.validation import union_offer_records
 from pricetrail.sources.inputs import read_input
-from pricetrail.sources.tables import Table, write_table
+from pricetrail.sources.publications import Publication
 from pricetrail.sources.workspace import new_folder
 
 
-def run_history_compaction(spark: SparkSession, data_dir: str, output_dir: str) -> Table:
-    """Write history without doubled rows, one folder for each month, replacing an earlier copy."""
+def run_history_compaction(spark: SparkSession, data_dir: str, output_dir: str) -> Publication:
+    """Publish history without doubled rows in `output_dir/current`, one folder for each month."""
     compact = history.without_copies(read_input(spark, data_dir, "offer_history")).selectExpr(
         "*", "nvl(date_format(date(upload_date), 'yyyy-MM'), 'undated') AS upload_month"
     )
+    copy = Publication(spark, output_dir, dict(compact.dtypes), ["upload_month"])
     # Rebalancing gives a small month one file, and splits a large one into files of even size.
-    return write_table(compact.hint("rebalance", "upload_month"), output_dir, ["upload_month"])
+    copy.publish(compact.hint("rebalance", "upload_month"))
+    return copy
 
 
 def offer_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,11 @@ def offer_run_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.churn(read_input(spark, data_dir, "offer_batches"))
 
 
+def offer_run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of each unloaded run and its shift since the last, which shows misread pages."""
+    return profiles.profile_runs(read_input(spark, data_dir, "offer_batches"))
+
+
 def offer_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time on the market: the stretches of runs in which each offer was listed."""
     return runs.listing_spells(read_input(spark, data_dir, "offer_batches"))

@@ -12,7 +12,7 @@ from pricetrail.schemas import OFFER_VALUES
 from pricetrail.settings import ListingLayout, OfferLayout
 from pricetrail.sources.inputs import read_for_parsing, read_input
 from pricetrail.sources.tables import Table, write_table
-from pricetrail.sources.workspace import materialize, new_folder, side_by_side
+from pricetrail.sources.workspace import cached, materialize, new_folder, side_by_side
 
 DEFAULT_RUN_TIME = datetime(2021, 9, 22, 8)
 
@@ -51,16 +51,16 @@ def run_offer_snapshot(
         lambda: _listed_links(spark, data_dir, settings),
         lambda: _page_offers(spark, data_dir, run_time, settings),
     )
-    occurrences = join_per_key(listed, offers, ["link_adress"], "left")
-    found = occurrences.where("reason = 'ok'").selectExpr(*_OCCURRENCE, *OFFER_VALUES)
-    skipped = occurrences.where("reason IS DISTINCT FROM 'ok'").selectExpr(
-        *_OCCURRENCE, "link_adress", "nvl(reason, 'missing') AS reason"
-    )
-    tables = side_by_side(
-        spark,
-        lambda: write_table(found, f"{output_dir}/snapshot"),
-        lambda: write_table(skipped, f"{output_dir}/skipped_links"),
-    )
+    with cached(join_per_key(listed, offers, ["link_adress"], "left")) as occurrences:
+        found = occurrences.where("reason = 'ok'").selectExpr(*_OCCURRENCE, *OFFER_VALUES)
+        skipped = occurrences.where("reason IS DISTINCT FROM 'ok'").selectExpr(
+            *_OCCURRENCE, "link_adress", "nvl(reason, 'missing') AS reason"
+        )
+        tables = side_by_side(
+            spark,
+            lambda: write_table(found, f"{output_dir}/snapshot"),
+            lambda: write_table(skipped, f"{output_dir}/skipped_links"),
+        )
     return Snapshot(*tables)
 
 

@@ -7,29 +7,35 @@ from pricetrail.schemas import QUOTES
 from pricetrail.settings import QuoteSite
 from pricetrail.sources.exports import export_by_ticker, read_in_file_order
 from pricetrail.sources.inputs import read_for_parsing, read_input
-from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import new_folder
+from pricetrail.sources.slices import TRADE_MONTH, SlicedTable
+from pricetrail.sources.workspace import materialize, new_folder
 
 
-def current_quote_table(spark: SparkSession, path: str) -> Table:
-    """The table with one row for each ticker and day."""
-    return Table(spark, path, {**QUOTES, "loaded_at": "timestamp_ntz", "source": "string"})
+def current_quote_table(spark: SparkSession, path: str) -> SlicedTable:
+    """The table with one row for each ticker and day, sliced by month."""
+    columns = {**QUOTES, "loaded_at": "timestamp_ntz", "source": "string"}
+    return SlicedTable(spark, path, columns, TRADE_MONTH)
 
 
-def build_current_quotes(table: Table, archive: DataFrame) -> None:
-    """Fill the current-quote table from the archive."""
-    table.replace(quote_archive.current_quotes(archive.selectExpr("*", "'archive' AS source")))
+def build_current_quotes(table: SlicedTable, archive: DataFrame) -> None:
+    """Fill a new current-quote table from the archive."""
+    rows = quote_archive.current_quotes(archive.selectExpr("*", "'archive' AS source"))
+    table.write_once(rows, "archive")
 
 
-def merge_quote_pages(table: Table, pages: DataFrame, site: QuoteSite = QuoteSite()) -> None:
+def merge_quote_pages(table: SlicedTable, pages: DataFrame, site: QuoteSite = QuoteSite()) -> None:
     """Insert the pages' new days and replace the days they supersede.
 
-    Merging the same pages again changes nothing.
+    Only the months that the pages show are read and written. Merging the same pages again
+    changes nothing.
     """
-    fetched = quote_pages.page_quotes(pages, site).selectExpr(
-        *QUOTES, "fetched_at AS loaded_at", "'page' AS source"
+    fetched = materialize(
+        quote_pages.page_quotes(pages, site).selectExpr(
+            *QUOTES, "fetched_at AS loaded_at", "'page' AS source"
+        )
     )
-    table.replace(quote_archive.current_quotes(table.read().unionByName(fetched)))
+    months = table.read(table.slices_of(fetched)).unionByName(fetched)
+    table.write_once(quote_archive.current_quotes(months), f"pages-{len(table.labels())}")
 
 
 def quote_archive_upsert(
@@ -37,7 +43,7 @@ def quote_archive_upsert(
 ) -> DataFrame:
     """The archive with freshly fetched pages merged in: one current row per ticker and day."""
     table = current_quote_table(spark, output_dir or new_folder(spark, "current-quotes"))
-    if not table.exists():
+    if not table.labels():
         build_current_quotes(table, read_input(spark, data_dir, "daily_quotes"))
     merge_quote_pages(table, read_for_parsing(spark, data_dir, "quote_pages"))
     return table.read()

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import local_time
-from pricetrail.operators import quote_averages, quote_signals
+from pricetrail.operators import backtests, quote_averages, quote_signals
 from pricetrail.settings import HORIZONS
 from pricetrail.sources.inputs import read_input
-from pricetrail.sources.tables import Table
+from pricetrail.sources.slices import SlicedTable, ticker_bucket
 from pricetrail.sources.workspace import new_folder
 
 FIRST_BUILD_UNTIL = datetime(2021, 7, 1)
 
 
-def average_table(spark: SparkSession, path: str) -> Table:
-    """The stored averages of each ticker and day, with the totals that a refresh needs."""
+def average_table(spark: SparkSession, path: str, buckets: int = 8) -> SlicedTable:
+    """The stored averages of each ticker and day, with the totals that a refresh needs.
+
+    A slice is one year of one bucket of tickers, numbered so that its next year follows it.
+    """
     columns = {
         "ticker": "string",
         "trade_date": "date",
@@ -24,13 +27,29 @@ def average_table(spark: SparkSession, path: str) -> Table:
         "close_count": "bigint",
         **{f"avg_{months}m": "double" for months in HORIZONS},
         "change": "string",
+        "delivery": "string",
     }
-    return Table(spark, path, columns)
+    return SlicedTable(spark, path, columns, f"{ticker_bucket(buckets)} * 100000 + year(trade_date)")
+
+
+def refresh_average_table(table: SlicedTable, arrivals: DataFrame, delivery: str) -> None:
+    """Take a delivery of quotes into the stored averages. Its name keeps it from counting twice.
 
+    A quote moves averages up to a year later, and those look back a year. So the slice of an
+    arrival and the next one are written, and the one before is only read.
+    """
+    arrived = table.slices_of(arrivals)
+    written = {number + years for number in arrived for years in (0, 1)}
+    stored = table.read(written | {number - 1 for number in arrived}).drop("delivery")
+    refreshed = quote_averages.refresh_averages(stored, arrivals).where(table.slice.isin(written))
+    table.write_once(refreshed.withColumn("delivery", F.lit(delivery)), delivery)
 
-def refresh_average_table(table: Table, arrivals: DataFrame, delivery: str) -> None:
-    """Take a delivery of quotes into the stored averages. Its name keeps it from counting twice."""
-    table.replace_once(quote_averages.refresh_averages(table.read(), arrivals), delivery)
+
+def read_averages(table: SlicedTable) -> DataFrame:
+    """The stored averages, with the `change` that the last delivery made to each day."""
+    is_fresh = F.col("delivery").isin(table.labels()[-1:])
+    rows = table.read().withColumn("change", F.when(is_fresh, F.col("change")).otherwise("kept"))
+    return rows.drop("delivery", *quote_averages.TOTALS)
 
 
 def trailing_average_refresh(
@@ -42,7 +61,7 @@ def trailing_average_refresh(
     table = average_table(spark, new_folder(spark, "trailing-averages"))
     refresh_average_table(table, quotes.where(is_early), f"before-{first_build_until:%Y%m%d}")
     refresh_average_table(table, quotes.where(~is_early), f"since-{first_build_until:%Y%m%d}")
-    return table.read().drop(*quote_averages.TOTALS)
+    return read_averages(table)
 
 
 def quote_trailing_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +90,11 @@ def average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_signals.crossovers(read_input(spark, data_dir, "daily_quotes"))
 
 
+def average_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding each ticker only while it closes above its average, against holding it throughout."""
+    return backtests.backtest_average_rule(read_input(spark, data_dir, "daily_quotes"))
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day and horizon, the share of tickers closing above their own average."""
     return quote_signals.breadth(read_input(spark, data_dir, "daily_quotes"))

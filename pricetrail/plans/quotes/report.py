@@ -7,20 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.operators import quote_averages, quote_pages
 from pricetrail.schemas import QUOTE_VALUES, QUOTES
 from pricetrail.settings import QuoteSite
-from pricetrail.sources.exports import export_by_ticker
+from pricetrail.sources.exports import export_by_ticker, read_export
 from pricetrail.sources.inputs import read_for_parsing, read_input
+from pricetrail.sources.publications import Publication
 from pricetrail.sources.tables import Table, write_table
-from pricetrail.sources.workspace import materialize, new_folder, side_by_side
+from pricetrail.sources.workspace import cached, materialize, new_folder, side_by_side
 
 
 class QuoteOutputs(NamedTuple):
     """The tables that a job over quote pages has written."""
 
-    quotes: Table
+    quotes: Table | Publication
     rejected_rows: Table
     invalid_requests: Table | None = None
 
 
+def requested_rows(spark: SparkSession, data_dir: str, starts: DataFrame, site: QuoteSite) -> DataFrame:
+    """The typed table rows of the pages that the report's tickers need."""
+    pages = read_for_parsing(spark, data_dir, "quote_pages")
+    wanted = quote_pages.quote_page_plan(starts, site)
+    return quote_pages.page_lookup(wanted, pages, lambda found: quote_pages.typed_rows(found, site))
+
+
+def report_from_pages(
+    spark: SparkSession, data_dir: str, site: QuoteSite = QuoteSite(), full_warmup: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the stock report, and the rows of the quote tables that were rejected."""
+    starts = quote_averages.report_starts(read_input(spark, data_dir, "report_requests"))
+    rows = materialize(requested_rows(spark, data_dir, starts, site))
+    quotes, rejected = quote_pages.complete_quote_rows(rows)
+    report = quote_averages.report(quotes.selectExpr(*QUOTES), starts, full_warmup=full_warmup)
+    return report, rejected
+
+
 def run_stock_report(
     spark: SparkSession,
     data_dir: str,
@@ -30,23 +49,17 @@ def run_stock_report(
     full_warmup: bool = False,
     file_format: str = "parquet",
 ) -> QuoteOutputs:
-    """Write each requested ticker's quotes and trailing averages, replacing an earlier report.
+    """Publish each requested ticker's quotes and trailing averages in `report/current`.
 
-    Beside `report`, the output folder gets the `rejected_rows` of the quote tables and the
+    Beside that, the output folder gets the `rejected_rows` of the quote tables and the
     `invalid_requests`. With `strict`, an invalid request stops the run before any write.
     """
-    requests = read_input(spark, data_dir, "report_requests")
-    invalid = quote_averages.invalid_requests(requests)
+    invalid = quote_averages.invalid_requests(read_input(spark, data_dir, "report_requests"))
     if strict and (examples := invalid.head(5)):
         shown = ", ".join(f"{row.ticker}: {row.start_date!r}" for row in examples)
         raise ValueError(f"start dates must be year-month-day, unlike {shown}")
 
-    starts = quote_averages.report_starts(requests)
-    wanted = quote_pages.quote_page_plan(starts, site)
-    pages = quote_pages.page_lookup(wanted, read_for_parsing(spark, data_dir, "quote_pages"))
-    rows = materialize(quote_pages.typed_rows(pages, site))
-    quotes, rejected = quote_pages.complete_quote_rows(rows)
-    report = quote_averages.report(quotes.selectExpr(*QUOTES), starts, full_warmup=full_warmup)
+    report, rejected = report_from_pages(spark, data_dir, site, full_warmup)
     tables = side_by_side(
         spark,
         lambda: export_by_ticker(report, f"{output_dir}/report", file_format),
@@ -61,20 +74,20 @@ def run_quote_ingest(
 ) -> QuoteOutputs:
     """Write the typed `quotes` of every stored ticker page, and its `rejected_rows`."""
     pages = read_for_parsing(spark, data_dir, "quote_pages").select("url", "html")
-    rows = materialize(quote_pages.typed_rows(quote_pages.ticker_pages(pages, site), site))
-    quotes, rejected = quote_pages.complete_quote_rows(rows)
     columns = ("ticker", "page_no", "pos", "trade_date", *QUOTE_VALUES)
-    tables = side_by_side(
-        spark,
-        lambda: write_table(quotes.selectExpr(*columns), f"{output_dir}/quotes"),
-        lambda: write_table(rejected, f"{output_dir}/rejected_rows"),
-    )
+    with cached(quote_pages.typed_rows(quote_pages.ticker_pages(pages, site), site)) as rows:
+        quotes, rejected = quote_pages.complete_quote_rows(rows)
+        tables = side_by_side(
+            spark,
+            lambda: write_table(quotes.selectExpr(*columns), f"{output_dir}/quotes"),
+            lambda: write_table(rejected, f"{output_dir}/rejected_rows"),
+        )
     return QuoteOutputs(*tables)
 
 
 def stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored quote pages to a report of quotes and mean closes for each requested ticker."""
-    return run_stock_report(spark, data_dir, new_folder(spark, "stock-report")).quotes.read()
+    return read_export(run_stock_report(spark, data_dir, new_folder(spark, "stock-report")).quotes)
 
 
 def quote_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,54 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators.keyed import join_per_key
-from pricetrail.sources.inputs import file_count
-from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import checkpoint, materialize
+from pricetrail.sources.publications import Publication
+from pricetrail.sources.workspace import cached, checkpoint, materialize
 
 
 def ticker_datasets(
     spark: SparkSession, path: str, columns: Mapping[str, str], file_format: str = "parquet"
-) -> Table:
-    """The export at `path`: a table with one `ticker=NAME` folder for each ticker."""
+) -> Publication:
+    """The export at `path`: one folder `current/ticker=NAME` for each ticker."""
     options = {"header": "true"} if file_format == "csv" else {}
-    return Table(
-        spark, path, columns, partition_by=["ticker"], file_format=file_format, options=options
-    )
+    return Publication(spark, path, columns, ["ticker"], file_format, options)
 
 
 def sort_quotes(rows: DataFrame) -> DataFrame:
     """The rows by ticker and date, in partitions of even size.
 
     Ranges let a busy ticker span several partitions, and ordering a day's rows by where they
-    came from does the same for a busy day. There is a range for each input file and at least
-    one for each core: Spark would merge small ones, blind to the many files that each writes.
+    came from does the same for a busy day. There is a range for each shuffle partition of the
+    session: Spark would merge small ones, blind to the many files that each writes.
     """
-    ranges = max(file_count(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = rows.withColumn("_origin", F.spark_partition_id())
     ranged = placed.repartitionByRange(ranges, "ticker", "trade_date", "_origin").drop("_origin")
     return ranged.sortWithinPartitions("ticker", "trade_date")
 
 
-def export_by_ticker(rows: DataFrame, path: str, file_format: str = "parquet") -> Table:
+def export_by_ticker(rows: DataFrame, path: str, file_format: str = "parquet") -> Publication:
     """Replace the export. A ticker's files, taken in the order of their names, run by date."""
     export = ticker_datasets(rows.sparkSession, path, dict(rows.dtypes), file_format)
-    export.replace(sort_quotes(rows))
+    # Drawing the ranges reads the rows once before they are written.
+    with cached(rows):
+        export.publish(sort_quotes(rows))
     return export
 
 
-def read_in_file_order(export: Table) -> DataFrame:
+def read_export(export: Publication, *extras: str) -> DataFrame:
+    """The exported rows, and any further SQL expressions over the files."""
+    # A folder name can't tell an empty ticker from a null one, and tickers are never null.
+    return export.read().selectExpr("*", *extras).fillna("", "ticker")
+
+
+def read_in_file_order(export: Publication) -> DataFrame:
     """The exported rows behind a `row_no`: the row's place in its ticker's files, from 0."""
     piece = ("_file", "_offset")
     rows = checkpoint(
-        export.read()
-        .selectExpr(
-            "*",
+        read_export(
+            export,
             "_metadata.file_name AS _file",
             "_metadata.file_block_start AS _offset",
             "monotonically_increasing_id() AS _serial",
         )
-        # A folder name can't tell an empty ticker from a null one, and tickers are never null.
-        .fillna("", "ticker")
     )
     earlier = "sum(size) OVER (PARTITION BY ticker ORDER BY length(_file), _file, _offset) - size"
     shifts = materialize(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.schemas import INPUTS, ddl
 
-_SPLIT_BYTES = 128 * 2**20
+PARSING_TASKS = "spark.pricetrail.parsingTasks"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,24 +19,19 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_input` for text that is costly to parse, so that every core gets a share."""
-    stored = read_input(spark, data_dir, name)
-    return _spread(stored, stored)
+    """`read_input` for text that is costly to parse."""
+    return _spread(read_input(spark, data_dir, name))
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`stream_input` for text that is costly to parse, so that every core gets a share."""
-    return _spread(stream_input(spark, data_dir, name), read_input(spark, data_dir, name))
+    """`stream_input` for text that is costly to parse."""
+    return _spread(stream_input(spark, data_dir, name))
 
 
-def file_count(rows: DataFrame) -> int:
-    """How many files the rows come from. `inputFiles` would fetch their names one by one."""
-    return len(rows._jdf.inputFiles())
+def _spread(rows: DataFrame) -> DataFrame:
+    """Text is parsed where it is scanned, unless the session sets `PARSING_TASKS`.
 
-
-def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Shuffle only a table with less than a file and less than a full split for each core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    is_small = size < cores * _SPLIT_BYTES and file_count(stored) < cores
-    return rows.repartition(cores) if is_small else rows
+    That setting shuffles it to so many tasks first, which pays for a store of a few small files.
+    """
+    tasks = rows.sparkSession.conf.get(PARSING_TASKS, None)
+    return rows.repartition(int(tasks)) if tasks else rows

@@ -1,6 +1,7 @@
 """Output tables that a stopped job can't damage."""
 
-from collections.abc import Collection, Mapping, Sequence
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.schemas import ddl
+from pricetrail.sources import files
+
+_PACKED_LABELS = "_LABELS"
 
 
 class Write(NamedTuple):
@@ -31,8 +35,8 @@ class Table:
     """A folder in which every write gets a numbered subfolder of its own.
 
     A write counts once Spark has marked it with `_SUCCESS`. The table's rows are those of the
-    last finished `replace` and of the appends after it. So a write that stops midway changes
-    nothing, a job may read the table that it writes, and no file is renamed or deleted.
+    last finished `replace` or `pack` and of the appends after it. So a write that stops midway
+    changes nothing, a job may read the table that it writes, and no file is renamed or deleted.
     There must be one writer at a time.
     """
 
@@ -44,27 +48,37 @@ class Table:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     read_only: bool = False
+    after_write: Callable[[], None] | None = None
 
     def exists(self) -> bool:
         return bool(self._finished())
 
     def labels(self) -> list[str]:
         """The labels of the writes that make up the table, oldest first."""
-        return [write.label for write in self._current()]
+        return [label for write in self._current() for label in self._labels_in(write)]
 
     def folders(self) -> list[str]:
         """The subfolders that hold the table's rows, for readers outside this library."""
         return [write.folder for write in self._current()]
 
+    def pattern(self) -> str:
+        """One path pattern that matches exactly the table's `folders`."""
+        current = self._current()
+        numbers = ",".join(f"{write.number:06d}" for write in current)
+        return f"{current[0].folder.rpartition('/')[0]}/{{{numbers}}}-*"
+
     def expired_folders(self) -> list[str]:
-        """Replaced and abandoned subfolders. Deleting them loses nothing but their labels."""
+        """Replaced, packed and abandoned subfolders. The table no longer reads them."""
         current = self._current()
         newest = current[-1].number if current else 0
         return [w.folder for w in self._started() if w.number < newest and w not in current]
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those written under the given labels."""
-        folders = [w.folder for w in self._current() if labels is None or w.label in labels]
+        current = self._current()
+        if labels is not None and current and current[0].mode == "pack":
+            return self._labelled(current).where(F.col("_label").isin(*labels)).drop("_label")
+        folders = [w.folder for w in current if labels is None or w.label in labels]
         if not folders and not self.columns:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         if not folders:
@@ -79,7 +93,7 @@ class Table:
 
     def replace_once(self, rows: DataFrame, label: str) -> None:
         """`replace`, unless a write with this label has ever finished."""
-        if all(write.label != label for write in self._finished()):
+        if all(label not in self._labels_in(write) for write in self._finished()):
             self._write(rows, "replace", label)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
@@ -87,16 +101,41 @@ class Table:
         if label not in self.labels():
             self._write(rows, "append", label)
 
+    def pack(self) -> None:
+        """Gather an unpartitioned table's writes into few files, keeping all rows and labels."""
+        self._write(self._labelled(self._current()).hint("rebalance"), "pack", "rows")
+
+    def _labelled(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows with their `_label`: packed rows store it, and others have it in their path."""
+        self.columns = self.columns or dict(self.read().dtypes)
+        schema = ddl({**self.columns, "_label": "string"})
+        folders = [write.folder for write in writes]
+        in_path = r"regexp_extract(_metadata.file_path, r'/\d+-\w+-([^/]*)/[^/]*$', 1)"
+        rows = self.spark.read.load(folders, self.file_format, schema, **self.options)
+        return rows.withColumn("_label", F.expr(f"nvl(_label, url_decode(url_decode({in_path})))"))
+
+    def _labels_in(self, write: Write) -> list[str]:
+        if write.mode != "pack":
+            return [write.label]
+        return json.loads(files.read_file(self.spark, f"{write.folder}/{_PACKED_LABELS}"))
+
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if self.read_only:
             raise PermissionError(f"{self.path} is open for reading only")
         self.columns = self.columns or dict(rows.dtypes)
         number = max((write.number for write in self._started()), default=0) + 1
-        writer = self._checked(rows).write.format(self.file_format).options(**self.options)
+        folder = f"{self.path}/{number:06d}-{mode}-{quote(label, safe='')}"
+        if mode == "pack":
+            labels = json.dumps(self.labels()).encode()
+            files.write_new_file(self.spark, f"{folder}/{_PACKED_LABELS}", labels)
+            writer = rows.write.mode("append")
+        else:
+            writer = self._checked(rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            f"{self.path}/{number:06d}-{mode}-{quote(label, safe='')}",
-            partitionBy=list(self.partition_by) or None,
+            folder, self.file_format, partitionBy=list(self.partition_by) or None, **self.options
         )
+        if self.after_write:
+            self.after_write()
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         if dict(rows.dtypes) != dict(self.columns):
@@ -110,7 +149,7 @@ class Table:
 
     def _current(self) -> list[Write]:
         finished = self._finished()
-        since = max((write.number for write in finished if write.mode == "replace"), default=0)
+        since = max((write.number for write in finished if write.mode != "append"), default=0)
         return [write for write in finished if write.number >= since]
 
     def _started(self) -> list[Write]:
@@ -121,20 +160,14 @@ class Table:
 
     def _list(self, marker: str) -> list[Write]:
         writes = []
-        for found in _glob(self.spark, f"{self.path}/[0-9]*-{{append,replace}}-*{marker}"):
+        pattern = f"{self.path}/[0-9]*-{{append,replace,pack}}-*{marker}"
+        for found in files.glob(self.spark, pattern):
             folder = found.removesuffix(marker)
             number, mode, label = folder.rpartition("/")[2].split("-", 2)
             writes.append(Write(int(number), mode, unquote(label), folder))
         return sorted(writes)
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match, on whichever file system the pattern names."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
-    return [found[index].getPath().toString() for index in range(len(found))]
-
-
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
     """Let the rows replace the Parquet table at `path`, and give that table."""
     table = Table(rows.sparkSession, path, partition_by=partition_by)

@@ -13,6 +13,7 @@ from pricetrail.operators.districts import NONE
 from pricetrail.operators.keyed import join_per_key
 from pricetrail.settings import ListingLayout, OfferLayout, QuoteSite
 from pricetrail.sources.inputs import stream_for_parsing, stream_input
+from pricetrail.sources.slices import SlicedTable
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import cached, checkpoint, new_folder
 from pricetrail.streaming.runner import run_stream
@@ -97,16 +98,18 @@ def keep_link_matches(
     layout: ListingLayout = ListingLayout(),
     within_hours: int = 2,
     every: str | None = None,
-) -> tuple[Table, Table]:
-    """Keep the listed links that were fetched in time in `matched`, the others in `unmatched`.
+) -> SlicedTable:
+    """Keep every listed link in `links`, with its fetch if there was one in time.
 
     A stream-to-stream outer join would need a watermark, drop late pages and hold back its last
-    rows. Here an unmatched link is shown at once, and moves over whenever its fetch turns up.
+    rows. Here an unmatched link is shown at once, and completed whenever its fetch turns up.
+    Links and fetches are sliced by the hour, and a batch touches only the hours within its reach.
     """
     spark = listing_pages.sparkSession
-    fetches = Table(spark, f"{output_dir}/fetches", _FETCHES)
-    matched = Table(spark, f"{output_dir}/matched", _MATCHES)
-    unmatched = Table(spark, f"{output_dir}/unmatched", _LISTED)
+    fetches = SlicedTable(
+        spark, f"{output_dir}/fetches", _FETCHES, _hour("fetched_at"), appending=True
+    )
+    links = SlicedTable(spark, f"{output_dir}/links", _MATCHES, _hour("listed_at"))
 
     listed = read_listings(listing_pages, layout).selectExpr(
         "url AS listing_url", "explode(array_distinct(links)) AS link", "fetched_at AS listed_at"
@@ -114,21 +117,30 @@ def keep_link_matches(
     fetched = offer_pages.where("html IS NOT NULL").selectExpr("url AS link", "fetched_at")
     in_time = f"fetched_at BETWEEN listed_at AND listed_at + INTERVAL {within_hours} HOURS"
     delay = "bigint(CAST(fetched_at - listed_at AS INTERVAL SECOND)) AS delay_seconds"
+    reach = range(within_hours + 1)
 
     def write_batch(batch: DataFrame, label: str) -> None:
         batch = checkpoint(batch)
-        fetches.append_once(batch.where("listing_url IS NULL").select(*_FETCHES), label)
-        # A fetch from before all that has just arrived can't make a new match.
-        earliest = batch.selectExpr("min(nvl(listed_at, fetched_at))").first()[0] or datetime.max
-        recent = fetches.read().where(F.col("fetched_at") >= local_time(earliest))
-        waiting = batch.where("listing_url IS NOT NULL").select(*_LISTED).union(unmatched.read())
-        with cached(join_per_key(waiting, recent, ["link"], "left")) as links:
-            matched.append_once(links.where(in_time).selectExpr("*", delay), label)
-            unmatched.replace_once(links.where(f"({in_time}) IS NOT TRUE").select(*_LISTED), label)
+        new_fetches = batch.where("listing_url IS NULL").select(*_FETCHES)
+        new_links = batch.where("listing_url IS NOT NULL").select(*_LISTED)
+        fetches.write_once(new_fetches, label)
+
+        hours = {hour - back for hour in fetches.slices_of(new_fetches) for back in reach}
+        hours |= links.slices_of(new_links)
+        nearby = fetches.read({hour + ahead for hour in hours for ahead in reach})
+        touched = new_links.union(links.read(hours).select(*_LISTED))
+        matched = join_per_key(touched, nearby, ["link"], "left").selectExpr(
+            *_LISTED, f"if({in_time}, fetched_at, NULL) AS fetched_at"
+        )
+        links.write_once(matched.selectExpr("*", delay), label)
 
     arrivals = listed.unionByName(fetched, allowMissingColumns=True)
     run_stream(arrivals, write_batch, output_dir, every)
-    return matched, unmatched
+    return links
+
+
+def _hour(time: str) -> str:
+    return f"unix_date(date({time})) * 24 + hour({time})"
 
 
 def stream_district_activity(
@@ -152,9 +164,8 @@ def stream_link_fetch_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Links of arriving listings with their offer fetches, to see which weren't fetched in time."""
-    matched, unmatched = keep_link_matches(
+    return keep_link_matches(
         stream_for_parsing(spark, data_dir, "listing_pages"),
         stream_input(spark, data_dir, "offer_pages"),
         output_dir or new_folder(spark, "match-stream"),
-    )
-    return matched.read().unionByName(unmatched.read(), allowMissingColumns=True)
+    ).read()

@@ -9,7 +9,7 @@ from pricetrail.operators.quote_pages import page_quotes
 from pricetrail.schemas import QUOTES
 from pricetrail.settings import HORIZONS, QuoteSite
 from pricetrail.sources.inputs import stream_for_parsing, stream_input
-from pricetrail.sources.tables import Table
+from pricetrail.sources.slices import TRADE_MONTH, SlicedTable, ticker_bucket
 from pricetrail.sources.workspace import checkpoint, new_folder
 from pricetrail.streaming.runner import run_stream
 
@@ -29,37 +29,43 @@ _LATEST_AVERAGES = {
 
 def keep_distinct_quotes(
     pages: DataFrame, output_dir: str, site: QuoteSite = QuoteSite(), every: str | None = None
-) -> Table:
+) -> SlicedTable:
     """Append each distinct quote of a stream of pages to `quotes`, once.
 
     Copies may arrive any time apart. The table itself says which quotes are known, so no state
-    store has to hold them all a second time; files older than a batch's quotes are skipped.
+    store has to hold them all a second time. A batch reads only the months that it shows.
     """
-    table = Table(pages.sparkSession, f"{output_dir}/quotes", QUOTES)
+    table = SlicedTable(
+        pages.sparkSession, f"{output_dir}/quotes", QUOTES, TRADE_MONTH, appending=True
+    )
     same_quote = F.expr(" AND ".join(f"arrived.{name} <=> known.{name}" for name in QUOTES))
 
     def write_batch(batch: DataFrame, label: str) -> None:
         arrived = checkpoint(page_quotes(batch, site).selectExpr(*QUOTES).distinct())
-        earliest = arrived.selectExpr("min(trade_date)").first()[0]
-        known = table.read().where(F.col("trade_date") >= earliest).alias("known")
-        table.append_once(arrived.alias("arrived").join(known, same_quote, "left_anti"), label)
+        known = table.read(table.slices_of(arrived)).alias("known")
+        table.write_once(arrived.alias("arrived").join(known, same_quote, "left_anti"), label)
 
     run_stream(pages, write_batch, output_dir, every)
     return table
 
 
-def keep_latest_averages(quotes: DataFrame, output_dir: str, every: str | None = None) -> Table:
+def keep_latest_averages(
+    quotes: DataFrame, output_dir: str, every: str | None = None, buckets: int = 32
+) -> SlicedTable:
     """Keep `averages`: each ticker's last day, its close and the means before it.
 
     The state is a table of daily totals, back to the longest horizon. A ticker's last day only
-    moves forward, so older days can never matter again.
+    moves forward, so older days can never matter again. A batch reads and writes only the
+    `buckets` of its own tickers.
     """
-    recent = Table(quotes.sparkSession, f"{output_dir}/recent_days", _RECENT_DAYS)
-    averages = Table(quotes.sparkSession, f"{output_dir}/averages", _LATEST_AVERAGES)
+    spark, bucket = quotes.sparkSession, ticker_bucket(buckets)
+    recent = SlicedTable(spark, f"{output_dir}/recent_days", _RECENT_DAYS, bucket)
+    averages = SlicedTable(spark, f"{output_dir}/averages", _LATEST_AVERAGES, bucket)
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        recent.replace_once(_add_quotes(recent.read(), batch), label)
-        averages.replace_once(_latest_averages(recent.read()), label)
+        touched = recent.slices_of(batch)
+        recent.write_once(_add_quotes(recent.read(touched), batch), label)
+        averages.write_once(_latest_averages(recent.read(touched)), label)
 
     run_stream(quotes, write_batch, output_dir, every)
     return averages

@@ -5,9 +5,11 @@ from datetime import date, timedelta
 import numpy as np
 from dateutil.relativedelta import relativedelta
 
+from pricetrail.catalog import sql_file
+from pricetrail.plans.quotes import averages
 from tests.brute_force.markup import find, parse, text
 from tests.brute_force.values import bigint, decimal, dotted_date, grouped, iso_date, nulls_first
-from tests.support import stored
+from tests.support import duckdb_rows, stored
 
 BASE_URL = "https://kursy.example/historia/"
 MARKER = '<table class="qTableFull">'
@@ -99,6 +101,28 @@ def stock_report(data_dir):
         yield from (quote for quote in quotes if quote["trade_date"] >= start)
 
 
+def stock_report_publication(data_dir):
+    first = duckdb_rows(sql_file(averages.stock_report_from_archive).read_text("utf-8"), data_dir)
+    editions = [grouped(rows, lambda row: row["ticker"]) for rows in (first, stock_report(data_dir))]
+    shown = ("close_price", "avg_1m", "avg_3m", "avg_6m", "avg_12m")
+
+    def days(rows):
+        by_day = grouped(rows, lambda row: row["trade_date"]).items()
+        return {day: {tuple(row[name] for name in shown) for row in own} for day, own in by_day}
+
+    for ticker in {*editions[0], *editions[1]}:
+        old, new = (days(edition[ticker]) for edition in editions)
+        yield {
+            "ticker": ticker,
+            "old_rows": len(editions[0][ticker]),
+            "new_rows": len(editions[1][ticker]),
+            "added_days": len(new.keys() - old.keys()),
+            "dropped_days": len(old.keys() - new.keys()),
+            "revised_days": sum(old[day] != new[day] for day in old.keys() & new.keys()),
+            "last_date": max(new, default=None),
+        }
+
+
 def _daily_closes(data_dir):
     quotes = [row for row in stored(data_dir, "daily_quotes") if row["close_price"] is not None]
     quotes.sort(key=lambda row: (row["loaded_at"], row["close_price"]))

@@ -1,9 +1,15 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import re
+
 import pytest
 
 from pricetrail.operators.changes import offer_status
+from pricetrail.operators.quote_averages import report_starts
+from pricetrail.plans.quotes.report import requested_rows
 from pricetrail.session import overridden
+from pricetrail.settings import QuoteSite
+from pricetrail.sources.inputs import PARSING_TASKS, read_for_parsing, read_input
 from tests.test_queries import QUERIES
 
 PAGE_QUERIES = [
@@ -72,3 +78,19 @@ def test_a_hot_link_is_split_over_tasks(spark):
         classed = offer_status(offers, offers)
         assert classed.toArrow().num_rows == 90_000
         assert "SortMergeJoin(skew=true)" in plan_of(classed)
+
+
+def test_the_stock_report_shuffles_no_html(spark, sample_dir, capsys):
+    starts = report_starts(read_input(spark, sample_dir, "report_requests"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        requested_rows(spark, sample_dir, starts, QuoteSite()).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("close_price" in columns for columns in shuffled)
+    assert not any("html" in columns for columns in shuffled)
+
+
+def test_pages_are_spread_over_tasks_only_on_request(spark, sample_dir):
+    session = spark.newSession()
+    assert "Exchange" not in plan_of(read_for_parsing(session, sample_dir, "quote_pages"))
+    session.conf.set(PARSING_TASKS, "5")
+    assert read_for_parsing(session, sample_dir, "quote_pages").rdd.getNumPartitions() == 5

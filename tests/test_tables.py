@@ -13,6 +13,7 @@ from pricetrail.schemas import QUOTE_VALUES
 from pricetrail.session import overridden
 from pricetrail.sources.exports import export_by_ticker
 from pricetrail.sources.inputs import read_input
+from pricetrail.sources.publications import Publication
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import materialize, shared_folder
 from tests.brute_force.values import grouped
@@ -66,7 +67,10 @@ def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     export = export_by_ticker(quotes.where("ticker = 'HOT'"), str(tmp_path), "csv")
     assert tuples_of(export.read().select("ticker").distinct()) == [("HOT",)]
 
-    files = sorted(Path(export.folders()[0].removeprefix("file:")).glob("ticker=HOT/*.csv"))
+    everything = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)
+    assert everything.count() == quotes.where("ticker = 'HOT'").count()
+
+    files = sorted(Path(tmp_path, "current").rglob("*.csv"))
     contents = [file.read_text().splitlines() for file in files]
     assert len(files) > 1
     assert {lines[0] for lines in contents} == {",".join(["trade_date", *QUOTE_VALUES])}
@@ -76,11 +80,25 @@ def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
 
 def test_compaction_has_one_file_for_a_small_month_and_doubles_nothing(spark, odd_dir, tmp_path):
     run_history_compaction(spark, odd_dir, str(tmp_path))
-    compact = run_history_compaction(spark, odd_dir, str(tmp_path)).read()
+    run_history_compaction(spark, odd_dir, str(tmp_path))
+    compact = spark.read.parquet(str(tmp_path))
     assert len(compact.inputFiles()) == compact.select("upload_month").distinct().count()
     assert compact.selectExpr("sum(copies)").first()[0] == len(stored(odd_dir, "offer_history"))
 
 
+def test_a_failed_edition_leaves_the_earlier_one_and_foreign_files_are_safe(spark, tmp_path):
+    (tmp_path / "theirs" / "current").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        Publication(spark, f"{tmp_path}/theirs", {"id": "bigint"}).publish(spark.range(1))
+
+    report = Publication(spark, str(tmp_path), {"id": "bigint"})
+    report.publish(spark.range(2))
+    with pytest.raises((PySparkException, Py4JJavaError), match="DIVIDE_BY_ZERO"):
+        report.publish(spark.range(100).selectExpr("100 div (id - 50) AS id"))
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/current")) == [(0,), (1,)]
+    assert (tmp_path / "theirs" / "current").is_dir()
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     [file] = materialize(spark.range(1).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
