@@ -13,8 +13,8 @@ from pricetrail.schemas import HISTORY_TABLE, STAGING_TABLE
 from pricetrail.session import build_session
 from pricetrail.settings import QuoteSite
 from pricetrail.sources.database import Connection
-from pricetrail.sources.rescue import read_rescued
-from pricetrail.sources.tables import write_table
+from pricetrail.sources.offer_store import OfferStore
+from pricetrail.sources.publications import Publication
 
 _SHARED_OPTIONS = {
     "--data": {"help": "folder with the input tables"},
@@ -34,9 +34,11 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a named query and write its rows."""
+    """Run a named query and publish its rows."""
     rows = all_queries()[args.name](build_session(), args.data)
-    print(*write_table(rows, args.output).folders())
+    result = Publication(rows.sparkSession, args.output, dict(rows.dtypes))
+    result.publish(rows)
+    print(result.folder)
 
 
 def _stock_report(args: argparse.Namespace) -> None:
@@ -45,7 +47,7 @@ def _stock_report(args: argparse.Namespace) -> None:
     outputs = run_stock_report(
         build_session(), args.data, args.output, site, args.strict, args.full_warmup, args.format
     )
-    print(*outputs.quotes.folders())
+    print(outputs.quotes.folder)
 
 
 def _offer_snapshot(args: argparse.Namespace) -> None:
@@ -73,10 +75,29 @@ def _create_tables(args: argparse.Namespace) -> None:
 
 def _load_rescued(args: argparse.Namespace) -> None:
     """Load the saved runs of failed loads into price history."""
-    spark = build_session()
-    store = loading.create_offer_tables(spark, args.store)
-    for run_time in loading.load_backlog(store, read_rescued(spark, args.rescue)):
-        print(f"loaded {run_time}")
+    connection = Connection.from_environment() if args.to_database else None
+    if args.to_database and not connection:
+        raise SystemExit("set PRICETRAIL_DB_URL to load into a database")
+    store = OfferStore(build_session(), args.store)
+    for label in loading.load_rescued(store, args.rescue, connection):
+        print(f"loaded {label}")
+
+
+def _load_mended(args: argparse.Namespace) -> None:
+    """Null or cut the failing values of a load's quarantined offers, and load them."""
+    print(f"loaded {loading.load_mended(OfferStore(build_session(), args.store), args.label)}")
+
+
+def _register_tables(args: argparse.Namespace) -> None:
+    """Let SQL users query the store's tables as offers and offers_tmp."""
+    OfferStore(build_session(), args.store).register(args.database)
+
+
+def _pack_history(args: argparse.Namespace) -> None:
+    """Gather history's files into few, and show the folders that are no longer needed."""
+    history = OfferStore(build_session(), args.store).history
+    history.pack()
+    print(*history.expired_folders(), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,6 +132,16 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--replace", nargs="+", default=(), choices=(HISTORY_TABLE, STAGING_TABLE))
     rescued = command("load-rescued", _load_rescued, "--store")
     rescued.add_argument("--rescue", required=True, help="folder that holds the dated folders")
+    rescued.add_argument(
+        "--to-database",
+        action="store_true",
+        help="load into PRICETRAIL_DB_URL; the store then takes only the unfit offers",
+    )
+    mended = command("load-mended", _load_mended, "--store")
+    mended.add_argument("label", metavar="LOAD_LABEL", help="the load whose unfit offers to mend")
+    register = command("register-tables", _register_tables, "--store")
+    register.add_argument("--database", default="default", help="database in Spark's catalog")
+    command("pack-history", _pack_history, "--store")
     return parser
 
 

@@ -46,10 +46,10 @@ def keep_offers(
 
 
 def keep_history(runs: DataFrame, store_dir: str, every: str | None = None) -> OfferStore:
-    """Load a stream of runs into price history. They must arrive whole, oldest first.
+    """Load a stream of runs into price history. They should arrive oldest first.
 
-    History records each run that it holds, so neither a restart nor the way in which runs fall
-    into batches makes a difference.
+    History records each load that it holds, so neither a restart nor runs arriving together make
+    a difference. Files of a run that come in a later batch are loaded as a further delivery.
     """
     store = OfferStore(runs.sparkSession, store_dir)
     run_stream(runs, lambda batch, _: load_backlog(store, batch), store_dir, every)

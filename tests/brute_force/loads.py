@@ -1,5 +1,9 @@
 """Loads of price history. The order of new ids is open, so these rows come without them."""
 
+from collections import Counter
+from fractions import Fraction
+from itertools import accumulate
+
 from tests.brute_force import offers
 from tests.brute_force.values import decimal, grouped, iso_date, link_key
 from tests.support import stored
@@ -103,11 +107,100 @@ def offer_load_rescue(data_dir):
 def offer_database_load(data_dir):
     everything = stored(data_dir, "offer_history") + offer_history_merge(data_dir)
     for key, rows in grouped(everything, link_key).items():
-        prices = [row["price"] for row in rows if row["price"] is not None]
         yield {
             "link_key": key,
             "row_count": len(rows),
             "appended_count": sum("id" not in row for row in rows),
             "latest_upload": max(filter(None, (row["upload_date"] for row in rows)), default=None),
-            "price_sum": sum(prices) if prices else None,
+            "price_sum": _price_sum(rows),
+        }
+
+
+def _mended(row):
+    mended = dict(row)
+    for name in set(_failures(row)) - {"link_adress"}:
+        value = row[name] if isinstance(row[name], str) and name != "available_from" else None
+        while value and CONVERSIONS[name](value) is None:
+            value = value[:-1]
+        mended[name] = value
+    return mended
+
+
+def offer_run_redelivery(data_dir):
+    runs = grouped(stored(data_dir, "offer_batches"), lambda row: row["upload_date"])
+    run, history = runs[max(runs, default=None)], stored(data_dir, "offer_history")
+    unfinished = [row for row in run if row["market"] == "wtórny"]
+    mended = [_mended(row) for row in run if _failures(row)]
+    for number, delivery in enumerate((unfinished, run, mended), start=1):
+        added = appended(_fitting(delivery), history)
+        history += added
+        yield from ({"delivery": number, **row} for row in added)
+
+
+def _price_sum(rows):
+    prices = [row["price"] for row in rows if row["price"] is not None]
+    return sum(prices) if prices else None
+
+
+def offer_database_recovery(data_dir):
+    added = grouped(offer_backlog_replay(data_dir), lambda row: row["upload_date"])
+    runs = grouped(stored(data_dir, "offer_batches"), lambda row: row["upload_date"])
+    for time, run in runs.items():
+        yield {
+            "upload_date": time,
+            "folder_name": f"apartments_scrape_{time:%Y%m%d}",
+            "rescued_count": len(run),
+            "staged_count": len(_fitting(run)),
+            "quarantined_count": sum(bool(_failures(row)) for row in run),
+            "appended_count": len(added[time]),
+            "appended_links": len(set(map(link_key, added[time]))),
+            "price_sum": _price_sum(added[time]),
         }
+
+
+def offer_sql_access(data_dir):
+    history, staging = stored(data_dir, "offer_history"), stored(data_dir, "offer_staging")
+    merged = history + offer_history_merge(data_dir)
+    moments = {"before": (history, staging), "loaded": (merged, staging), "reopened": (merged, [])}
+    for moment, tables in moments.items():
+        for name, table in zip(("offers", "offers_tmp"), tables):
+            for district, rows in grouped(table, lambda row: row["district"]).items():
+                dates = filter(None, (row["upload_date"] for row in rows))
+                yield {
+                    "moment": moment,
+                    "table_name": name,
+                    "district": "(none)" if district is None else district,
+                    "row_count": len(rows),
+                    "link_count": len(set(map(link_key, rows))),
+                    "price_sum": _price_sum(rows),
+                    "latest_upload": max(dates, default=None),
+                }
+
+
+def _shift(now: Counter, before: Counter):
+    if not now or not before:
+        return None
+    now_total, before_total = now.total(), before.total()
+    values = sorted(now | before)
+    gaps = [Fraction(now[own], now_total) - Fraction(before[own], before_total) for own in values]
+    is_text = isinstance(values[0], str)
+    return float(sum(map(abs, gaps)) / 2 if is_text else max(map(abs, accumulate(gaps))))
+
+
+def offer_run_profile(data_dir):
+    runs = grouped(stored(data_dir, "offer_batches"), lambda row: row["upload_date"])
+    for name in set(CONVERSIONS) - {"link_adress", "upload_date"}:
+        before = Counter()
+        for time, rows in sorted(runs.items()):
+            values = (row[name] for row in rows if row[name] == row[name])
+            missing = (None, "", 0) if name == "price" else (None, "")
+            now = Counter(value for value in values if value not in missing)
+            yield {
+                "upload_date": time,
+                "column_name": name,
+                "row_count": len(rows),
+                "missing_count": len(rows) - now.total(),
+                "distinct_count": len(now),
+                "shift": _shift(now, before),
+            }
+            before = now

@@ -19,6 +19,7 @@ BRUTE_FORCE = {
 GIVING_NEW_IDS = {
     "offer_backlog_replay",
     "offer_history_merge",
+    "offer_run_redelivery",
     "offer_scrape_to_history",
     "offer_staging_reload",
     "stream_offer_history",
