@@ -31,6 +31,7 @@ from pricetrail.llm.batches import (
 from pricetrail.llm.chunks import ChunkMemo, count_chunks, join_groups
 from pricetrail.llm.lexicon import LONGEST_WORD_BYTES, Lexicon, compile_lexicon
 from pricetrail.llm.tokenizer import load_tokenizer, read_tokenizer
+from pricetrail.sources.files import write_new_file
 from pricetrail.sources.workspace import new_folder
 
 _UNSUPPORTED_MODEL_OPTIONS = (
@@ -67,7 +68,7 @@ def build_lexicon(docs: DataFrame, tokenizer: str | Path, size: int = 50_000) ->
     model = _Model(read_tokenizer(tokenizer))
     words = {word for row in commonest.collect() for word in model.words(row.chunk)}
     path = f"{new_folder(docs.sparkSession, 'lexicon')}.arrow"
-    _write_new_file(docs.sparkSession, path, compile_lexicon({w: model.merge(w) for w in words}))
+    write_new_file(docs.sparkSession, path, compile_lexicon({w: model.merge(w) for w in words}))
     return path
 
 
@@ -198,13 +199,3 @@ def _spellings(settings: dict) -> tuple[list[bytes | None], bytes]:
         raise ValueError(f"the decoder {settings['decoder']['type']} is not supported")
     spelled |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
     return [spelled.get(id_) for id_ in range(max(spelled) + 1)], separator
-
-
-def _write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one small file, on whichever file system the path names."""
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()

@@ -16,11 +16,9 @@ from pricetrail.llm.batches import sliced_udf, text_or_empty
 from pricetrail.llm.near_links import REGISTERS_PER_BAND, shared_buckets, spanning_links
 from pricetrail.llm.setsketch import shingle_sets, sketch_sets
 from pricetrail.operators.components import connected_components
-from pricetrail.operators.keyed import join_per_key
+from pricetrail.operators.keyed import join_per_key, screen_by_key
 from pricetrail.sources.workspace import materialize
 
-_FILTER_WORDS = 2**20
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .count()
         .where("count > 1 OR NOT kept")
     )
-    rows = _screened(docs.select(_key(), F.struct("*").alias("row")), copies)
+    rows = screen_by_key(docs.select(_key(), F.struct("*").alias("row")), copies, ["key"])
     survivors = (
         join_per_key(rows.where("may_be_wanted"), copies.select("key", "kept"), ["key"], "left")
         .where("kept IS NOT FALSE")
@@ -80,21 +78,6 @@ def _key() -> Column:
     ).alias("key")
 
 
-def _screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows with `may_be_wanted`, which is false only if their key isn't among `wanted`.
-
-    The Bloom filter behind it has at most `_FILTER_WORDS` rows. Crowded, it just rules out less.
-    """
-    word = F.expr(f"pmod(key.hash, {_FILTER_WORDS})")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key.hash, {at}) & 63))" for at in (32, 38, 44))
-    bloom = wanted.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bits}) AS bits"))
-    return (
-        rows.withColumn("word", word)
-        .join(F.broadcast(bloom), "word", "left")
-        .selectExpr(*rows.columns, f"((bits & ({bits})) = ({bits})) IS TRUE AS may_be_wanted")
-    )
-
-
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key, its n_shingles and the `first` key of its component."""
     texts = docs.select(_key(), text_or_empty().alias("text"))
@@ -146,7 +129,7 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, width: i
 
     reaches = members.groupBy("node").agg(F.expr("sum(bucket_size) AS reach"))
     wanted = materialize(nodes.drop("digest").join(reaches, "node"))
-    found = _screened(texts, wanted).where("may_be_wanted").dropDuplicates(["key"])
+    found = screen_by_key(texts, wanted, ["key"]).where("may_be_wanted").dropDuplicates(["key"])
     return wanted.join(found, "key").select(
         "node",
         "n_shingles",
