@@ -28,7 +28,7 @@ def nearest_neighbours(
     skip_own_id: bool = True,
     probing: Probing = Probing(),
     shard_rows: int = 32768,
-    block_rows: int = 1024,
+    block_rows: int = 32768,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score, examined) for two tables of (vec_id, embedding).
 
@@ -42,7 +42,9 @@ def nearest_neighbours(
     """
     vectors, queries = _usable(vectors), _usable(queries)
     shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    # Blocks don't change the result, so there are at least enough of them to use every core.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(queries.count() / block_rows, cores / shards))
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         distinct = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
