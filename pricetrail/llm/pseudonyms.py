@@ -56,13 +56,10 @@ def pseudonymize(text: ColumnOrName, key: str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
 
     def replaced(value: Column) -> Column:
-        cases = (
-            F.when(
-                value.rlike(f"^(?:{shape})$"),
-                F.struct(F.lit(kind).alias("kind"), value.alias("old"), new(value, key).alias("new")),
-            )
-            for kind, (shape, new) in _KINDS.items()
-        )
+        cases = []
+        for kind, (shape, new) in _KINDS.items():
+            fields = F.lit(kind).alias("kind"), value.alias("old"), new(value, key).alias("new")
+            cases.append(F.when(value.rlike(f"^(?:{shape})$"), F.struct(*fields)))
         return F.coalesce(*cases)
 
     def woven(values: Column) -> Column:
@@ -113,7 +110,8 @@ def _iban(value: Column, key: str) -> Column:
         symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
         return F.format_string("%02d", 98 - F.aggregate(symbols, F.lit(0), add))
 
-    new = let(_scrambled(account, key, country), lambda own: F.concat(country, check_digits(own), own))
+    scrambled = _scrambled(account, key, country)
+    new = let(scrambled, lambda own: F.concat(country, check_digits(own), own))
     return F.when(check_digits(account) == F.substring(value, 3, 2), new)
 
 
@@ -125,7 +123,8 @@ def _card(value: Column, key: str) -> Column:
             doubled = 2 * digit % 10 + (digit >= 5).cast("int")
             return F.when(place % 2 == 0, doubled).otherwise(digit)
 
-        total = F.aggregate(F.transform(F.reverse(_digits(body)), term), F.lit(0), lambda a, b: a + b)
+        terms = F.transform(F.reverse(_digits(body)), term)
+        total = F.aggregate(terms, F.lit(0), lambda a, b: a + b)
         return F.concat(body, F.pmod(-total, 10))
 
     body = F.left(value, F.length(value) - 1)
@@ -162,7 +161,8 @@ def _date(value: Column, key: str) -> Column:
     back = F.coalesce(*(F.when(value.rlike(shape), to[1]) for shape, to in _DATE_LAYOUTS.items()))
 
     def moved(day: Column) -> Column:
-        new = permute(F.array(F.floor(day / low), day % low), F.lit([high, low]), key, F.lit("date"))
+        digits = F.array(F.floor(day / low), day % low)
+        new = permute(digits, F.lit([high, low]), key, F.lit("date"))
         new_day = F.date_add(F.lit(_FIRST_DAY), let(new, lambda own: own[0] * low + own[1]))
         new_text = F.regexp_replace(new_day.cast("string"), F.lit(_ISO_DATE), back)
         return F.when(day.between(0, high * low - 1), new_text)

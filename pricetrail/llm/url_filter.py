@@ -98,14 +98,11 @@ def _parsed(rows: DataFrame, *kept: Column | str) -> DataFrame:
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     """A struct of the deciding `rule` and its `verdict`, or null."""
-    dotted_host = F.concat(F.lit("."), "host")
-    fitting = (
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    )
+    dotted_host, fitting = F.concat(F.lit("."), "host"), []
+    for verdict, host, path in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
+        fits = dotted_host.endswith(f".{host}") & F.col("path").startswith(path)
+        fields = F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict")
+        fitting.append(F.when(fits, F.struct(*fields)))
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
