@@ -122,7 +122,7 @@ def _smoothed_levels(unexplained: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(*map(F.expr, ("avg(rest) AS mean", "var_samp(rest) AS noise", "count(*) AS offers")))
     )
-    noise, signal = places.selectExpr(
-        "nvl(avg(noise), 0)", "greatest(avg(mean * mean) - nvl(avg(noise) * avg(1 / offers), 0), 1e-9)"
-    ).first()
+    pooled = "nvl(avg(noise), 0)"
+    between_places = f"greatest(avg(mean * mean) - {pooled} * avg(1 / offers), 1e-9)"
+    noise, signal = places.selectExpr(pooled, between_places).first()
     return places.selectExpr(*keys, f"mean * offers / (offers + {noise / signal}D) AS level")

@@ -66,7 +66,7 @@ def search_nodes(
         "*", "explode(array_compact(array('*', '=' || district))) AS district_slot"
     ).selectExpr("*", "explode(array_compact(array('*', string(num_rooms)))) AS rooms_slot")
     for measure, rank in zip(_RANKED, _RANKS):
-        own = ranks.where(F.col("measure") == measure).selectExpr(f"value {measure}", f"rank {rank}")
+        own = ranks.where(F.col("measure") == measure).drop("measure").toDF(measure, rank)
         wanted, offered = (join_per_key(rows, own, [measure]) for rows in (wanted, offered))
 
     offered = offered.groupBy(*_SLOT, *_RANKS, "surface", "varied_link").agg(

@@ -29,7 +29,8 @@ def average_table(spark: SparkSession, path: str, buckets: int = 8) -> SlicedTab
         "change": "string",
         "delivery": "string",
     }
-    return SlicedTable(spark, path, columns, f"{ticker_bucket(buckets)} * 100000 + year(trade_date)")
+    bucket_year = f"{ticker_bucket(buckets)} * 100000 + year(trade_date)"
+    return SlicedTable(spark, path, columns, bucket_year)
 
 
 def refresh_average_table(table: SlicedTable, arrivals: DataFrame, delivery: str) -> None:

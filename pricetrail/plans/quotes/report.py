@@ -22,7 +22,9 @@ class QuoteOutputs(NamedTuple):
     invalid_requests: Table | None = None
 
 
-def requested_rows(spark: SparkSession, data_dir: str, starts: DataFrame, site: QuoteSite) -> DataFrame:
+def requested_rows(
+    spark: SparkSession, data_dir: str, starts: DataFrame, site: QuoteSite
+) -> DataFrame:
     """The typed table rows of the pages that the report's tickers need."""
     pages = read_for_parsing(spark, data_dir, "quote_pages")
     wanted = quote_pages.quote_page_plan(starts, site)

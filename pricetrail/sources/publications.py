@@ -36,8 +36,8 @@ class Publication:
 
     def read(self) -> DataFrame:
         """All data files in `folder`, as any other reader would take them."""
-        rows = self.spark.read.load(self.folder, self.file_format, ddl(self.columns), **self.options)
-        return rows.selectExpr(*self.columns)
+        reader = self.spark.read.schema(ddl(self.columns)).options(**self.options)
+        return reader.load(self.folder, self.file_format).selectExpr(*self.columns)
 
     def publish(self, rows: DataFrame) -> None:
         """Let the rows take the place of the earlier edition."""

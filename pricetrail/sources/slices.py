@@ -1,5 +1,6 @@
 """Tables of which a delivery reads and writes only the slices that it touches."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +47,10 @@ class SlicedTable:
 
     def read(self, slices: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those of some slices. No file of another slice is opened."""
-        finished = {folder: order for order, folder in enumerate(self._table.folders())}
-        found = (path.rpartition("/slice=") for path in self._slice_folders())
-        written = sorted((finished[write], name, write) for write, _, name in found if write in finished)
-        if not self._appending:
-            written = {entry[1]: entry for entry in written}.values()
-        wanted = None if slices is None else set(map(str, slices))
-        folders = [
-            f"{write}/slice={name}" for _, name, write in written if wanted is None or name in wanted
-        ]
+        versions = self._versions()
+        wanted = versions if slices is None else sorted(versions.keys() & set(map(str, slices)))
+        current = slice(None) if self._appending else slice(-1, None)
+        folders = [folder for name in wanted for folder in versions[name][current]]
         if not folders:
             return no_rows(self._spark, self._columns)
         return self._spark.read.schema(ddl(self._columns)).parquet(*folders)
@@ -63,5 +59,14 @@ class SlicedTable:
         """Write the slices that the rows fall into, unless a write with this label has finished."""
         self._table.append_once(rows.select("*", self.slice).hint("rebalance", "slice"), label)
 
-    def _slice_folders(self) -> list[str]:
-        return files.glob(self._spark, f"{self._table.path}/[0-9]*/slice=*")
+    def _versions(self) -> dict[str, list[str]]:
+        """Each slice's folders in finished writes, oldest first."""
+        names_by_write = defaultdict(list)
+        for folder in files.glob(self._spark, f"{self._table.path}/[0-9]*/slice=*"):
+            write, _, name = folder.rpartition("/slice=")
+            names_by_write[write].append(name)
+        versions = defaultdict(list)
+        for write in self._table.folders():
+            for name in names_by_write[write]:
+                versions[name].append(f"{write}/slice={name}")
+        return versions

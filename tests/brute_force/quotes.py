@@ -103,7 +103,8 @@ def stock_report(data_dir):
 
 def stock_report_publication(data_dir):
     first = duckdb_rows(sql_file(averages.stock_report_from_archive).read_text("utf-8"), data_dir)
-    editions = [grouped(rows, lambda row: row["ticker"]) for rows in (first, stock_report(data_dir))]
+    second = stock_report(data_dir)
+    editions = [grouped(rows, lambda row: row["ticker"]) for rows in (first, second)]
     shown = ("close_price", "avg_1m", "avg_3m", "avg_6m", "avg_12m")
 
     def days(rows):

@@ -36,7 +36,8 @@ def test_a_page_rewrites_only_its_month_of_the_current_quotes(spark, tmp_path):
     table = archive.current_quote_table(spark, str(tmp_path))
     archive.build_current_quotes(table, frame(spark, INPUTS["daily_quotes"], ARCHIVE))
     before = table.read()
-    archive.merge_quote_pages(table, frame(spark, INPUTS["quote_pages"], [quote_page("A", DAYS[2])]))
+    page = quote_page("A", DAYS[2])
+    archive.merge_quote_pages(table, frame(spark, INPUTS["quote_pages"], [page]))
     assert replaced_files(before, table.read()) == 1 and table.read().count() == len(ARCHIVE)
     assert tuples_of(table.read().where("source = 'page'"), "trade_date") == [(DAYS[2],)]
 

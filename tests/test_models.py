@@ -78,7 +78,8 @@ def test_price_model_keeps_its_lead_with_twenty_thousand_districts(spark, tmp_pa
 def test_price_model_needs_no_examples_and_can_reuse_its_folder(spark, tmp_path):
     flat = {"id": 1, "link_adress": "a", "surface": Decimal(2), "price": Decimal(6)}
     deliver(tmp_path, "offer_staging", [flat])
-    for history, price in (([], 2 * FALLBACK_PRICE_PER_M2), ([flat | {"link_adress": "b"}], 6), ([], 6)):
+    peer = flat | {"link_adress": "b"}
+    for history, price in (([], 2 * FALLBACK_PRICE_PER_M2), ([peer], 6), ([], 6)):
         deliver(tmp_path, "offer_history", history)
         valued = predictions.offer_price_model(spark, str(tmp_path), f"{tmp_path}/model")
         assert valued.first().predicted_price == pytest.approx(price)
