@@ -68,8 +68,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, lot_pieces: int = 32768) -> Da
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """(sequence_id, ids, doc_ids, offsets): the packed pieces joined into training rows."""
-    gathered = packed.groupBy("sequence_id").agg(
+    """(sequence_id, ids, doc_ids, offsets): the placed pieces joined into training rows."""
+    placed = packed.where("sequence_id IS NOT NULL")
+    gathered = placed.groupBy("sequence_id").agg(
         F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
     )
     return gathered.selectExpr(
