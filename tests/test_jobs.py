@@ -73,9 +73,9 @@ def test_repeating_a_refresh_changes_no_average(spark, odd_dir, tmp_path):
     quotes = read_input(spark, odd_dir, "daily_quotes")
     averages.refresh_average_table(table, quotes, "all")
     averages.refresh_average_table(table, quotes.where("ticker = '007' AND volume = 0"), "more")
-    once = tuples_of(table.read())
+    once = tuples_of(averages.read_averages(table))
     averages.refresh_average_table(table, quotes, "all")
-    assert tuples_of(table.read()) == once
+    assert tuples_of(averages.read_averages(table)) == once
     assert {row[0] for row in once if row[-1] != "kept"} == {"007"}
 
 
