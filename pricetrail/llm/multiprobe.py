@@ -28,7 +28,7 @@ class Probing:
     rest of the shard is compared as well.
     """
 
-    success: float = 0.95
+    success: float = 0.9
     tables: int = 32
     probes: int = 256
     seed: int = 0
