@@ -30,6 +30,7 @@ from pricetrail.llm.batches import (
 )
 from pricetrail.llm.chunks import ChunkMemo, count_chunks, join_groups
 from pricetrail.llm.lexicon import LONGEST_WORD_BYTES, Lexicon, compile_lexicon
+from pricetrail.llm.sampling import commonest
 from pricetrail.llm.tokenizer import load_tokenizer, read_tokenizer
 from pricetrail.sources.files import write_new_file
 from pricetrail.sources.workspace import new_folder
@@ -56,17 +57,11 @@ def build_lexicon(docs: DataFrame, tokenizer: str | Path, size: int = 50_000) ->
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return chain.from_iterable(count_chunks(batch[0]) for batch in batches)
 
-    commonest = (
-        docs.select(text_or_empty().alias("text"))
-        .mapInArrow(counts, "chunk string, uses long")
-        .where(F.length("chunk") <= LONGEST_WORD_BYTES)
-        .groupBy("chunk")
-        .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "chunk")
-        .limit(size)
-    )
+    texts = docs.select(text_or_empty().alias("text"))
+    chunks = texts.mapInArrow(counts, "chunk string, uses long").toDF("value", "uses")
+    short = chunks.where(F.length("value") <= LONGEST_WORD_BYTES)
     model = _Model(read_tokenizer(tokenizer))
-    words = {word for row in commonest.collect() for word in model.words(row.chunk)}
+    words = {word for chunk in commonest(short, size) for word in model.words(chunk)}
     path = f"{new_folder(docs.sparkSession, 'lexicon')}.arrow"
     write_new_file(docs.sparkSession, path, compile_lexicon({w: model.merge(w) for w in words}))
     return path

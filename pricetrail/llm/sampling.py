@@ -1,9 +1,32 @@
-"""Training samples of a known greatest size."""
+"""Small tables of a known greatest size, drawn from large ones.
+
+A plain ordered limit gathers that many rows from every partition in one place. Both functions
+here first find a threshold, so that only about the wanted rows travel.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.sources.workspace import materialize
+
+_SAMPLING_MARGIN = 2
+
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most `size` rows, drawn by a hash of their content and so alike on any cluster."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most `size` distinct rows, drawn by a hash of their content and so alike everywhere."""
+    lot = F.xxhash64(*rows.columns) / float(2**64) + 0.5
+    share = _SAMPLING_MARGIN * size / max(rows.count(), 1)
+    return rows.where(lot <= share).distinct().orderBy(lot, *rows.columns).limit(size)
+
+
+def commonest(uses: DataFrame, size: int) -> list[str]:
+    """The `size` values of (value, uses) with the greatest total. Ties go by value."""
+    totals = materialize(uses.groupBy("value").agg(F.sum("uses").alias("uses")))
+    least = (
+        totals.groupBy("uses")
+        .agg(F.expr("sum(count(*)) OVER (ORDER BY uses DESC) - count(*) AS commoner"))
+        .where(F.col("commoner") < size)
+        .agg(F.min("uses"))
+    )
+    top = totals.where(F.col("uses") >= least.scalar()).orderBy(F.desc("uses"), "value").limit(size)
+    return [row.value for row in top.collect()]

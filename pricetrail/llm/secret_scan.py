@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.lexical import entropy, matches, matches_per_character
-from pricetrail.llm.sampling import bounded_sample
+from pricetrail.llm.sampling import bounded_sample, commonest
 from pricetrail.llm.trees import fit_forest
 from pricetrail.sources.workspace import materialize
 
@@ -19,7 +19,7 @@ from pricetrail.sources.workspace import materialize
 CANDIDATE = r"""(?<![\w+/-])(?:(?<=[=:] ?["']?)[^\s"'=:,;]{8,}+|[\w+/-]{20,}+)={0,2}"""
 CONTEXT_CHARS = 32
 
-_WORD_LETTERS = (3, 8)
+_SHORTEST_WORD, _LONGEST_WORD = 3, 8
 
 # Words next to a value, and in a file's path, that speak for or against a real credential.
 _SECRET_WORDS = "api|auth|bearer|credential|key|pass|pwd|secret|token"
@@ -38,10 +38,9 @@ class SecretModel:
 
 def common_words(docs: DataFrame, size: int = 4000) -> list[str]:
     """The `size` words of three to eight letters a to z that the most texts hold."""
-    word = "(?<![a-z])[a-z]{%d,%d}+(?![a-z])" % _WORD_LETTERS
+    word = f"(?<![a-z])[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?![a-z])"
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(word), 0))
-    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    return commonest(docs.select(F.explode(words).alias("value"), F.lit(1).alias("uses")), size)
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -138,7 +137,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "secret_words": matches(before, _SECRET_WORDS),
         "harmless_words": matches(F.concat_ws(" ", before, after), _HARMLESS_WORDS),
         "is_assigned": matches(before, r"""[=:] ?["']?$"""),
-        "is_named_secret": matches(before, rf"(?:{_SECRET_WORDS})\w*\W{{1,5}}$"),
+        "is_named_secret": matches(before, rf"(?:{_SECRET_WORDS})\w*\W+$"),
     }
 
 
@@ -149,7 +148,7 @@ def _coverage(column: str, dictionary: Sequence[str]) -> Column:
     """
     words = ", ".join(f"'{word.lower()}'" for word in dictionary if word.isalpha()) or "NULL"
     is_word = f"string(substring(bytes, at, size)) IN ({words})"
-    sizes = "sequence(%d, %d)" % _WORD_LETTERS
+    sizes = f"sequence({_SHORTEST_WORD}, {_LONGEST_WORD})"
     longest = f"array_max(filter({sizes}, size -> at + size <= length(bytes) + 1 AND {is_word}))"
     left = "greatest(sums.left - 1, size)"
     covered = (
