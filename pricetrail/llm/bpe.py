@@ -7,8 +7,7 @@ Normalising and splitting into words is left to the tokenizer file's own steps.
 import json
 import re
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +29,7 @@ from pricetrail.llm.batches import (
 )
 from pricetrail.llm.chunks import ChunkMemo, count_chunks, join_groups
 from pricetrail.llm.lexicon import LONGEST_WORD_BYTES, Lexicon, compile_lexicon
+from pricetrail.llm.merges import Merges
 from pricetrail.llm.sampling import commonest
 from pricetrail.llm.tokenizer import load_tokenizer, read_tokenizer
 from pricetrail.sources.files import write_new_file
@@ -61,9 +61,10 @@ def build_lexicon(docs: DataFrame, tokenizer: str | Path, size: int = 50_000) ->
     chunks = texts.mapInArrow(counts, "chunk string, uses long").toDF("value", "uses")
     short = chunks.where(F.length("value") <= LONGEST_WORD_BYTES)
     model = _Model(read_tokenizer(tokenizer))
-    words = {word for chunk in commonest(short, size) for word in model.words(chunk)}
+    words = list({word for chunk in commonest(short, size) for word in model.words(chunk)})
+    ids = (np.frombuffer(packed, PACKED_ID).tolist() for packed in model.merge(words).to_pylist())
     path = f"{new_folder(docs.sparkSession, 'lexicon')}.arrow"
-    write_new_file(docs.sparkSession, path, compile_lexicon({w: model.merge(w) for w in words}))
+    write_new_file(docs.sparkSession, path, compile_lexicon(dict(zip(words, ids))))
     return path
 
 
@@ -103,7 +104,7 @@ def decode_ids(spark: SparkSession, ids: ColumnOrName, tokenizer: str | Path) ->
 
 
 class _Model:
-    """The words of a chunk, and the ids of a word by the tokenizer's merges."""
+    """The words of a chunk, and the ids of words by the tokenizer's merges."""
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
@@ -116,13 +117,8 @@ class _Model:
         ):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
 
-        self._ids = ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (ids[left], ids[right]): (rank, ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._merges = Merges(model["vocab"], pairs, model.get("end_of_word_suffix") or "")
         self._added = {_ADDED + token["content"]: token["id"] for token in added}
         contents = sorted((token["content"] for token in added), key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, contents)) or '(?!)'})")
@@ -140,29 +136,10 @@ class _Model:
                 words += [word for word, _ in self._split(self._normalize(part))]
         return words
 
-    def merge(self, word: str) -> list[int]:
-        """Merge the leftmost pair of the lowest rank until none is left, in n log n steps."""
-        if word in self._added:
-            return [self._added[word]]
-        symbols = [*word[:-1], word[-1:] + self._word_end]
-        ids = [*(found for found in map(self._ids.get, symbols) if found is not None), None]
-        following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        rule_for = self._merges.get
-        queue = [(rule, at) for at, rule in enumerate(map(rule_for, pairwise(ids))) if rule]
-        heapify(queue)
-        while queue:
-            rule, left = heappop(queue)
-            right = following[left]
-            if rule_for((ids[left], ids[right])) is not rule:
-                continue
-            ids[left], ids[right] = rule[1], None
-            before, after = preceding[left], following[right]
-            following[left], preceding[after] = after, left
-            if found := rule_for((ids[before], ids[left])):
-                heappush(queue, (found, before))
-            if found := rule_for((ids[left], ids[after])):
-                heappush(queue, (found, left))
-        return [token for token in ids if token is not None]
+    def merge(self, words: list[str]) -> pa.Array:
+        is_added = pa.array([word in self._added for word in words], pa.bool_())
+        added_ids = pack_ids([[self._added[word]] for word in words if word in self._added])
+        return pc.replace_with_mask(self._merges.apply(words), is_added, added_ids)
 
 
 def _encoder(definition: str, lexicon_name: str) -> ChunkMemo:
@@ -172,8 +149,8 @@ def _encoder(definition: str, lexicon_name: str) -> ChunkMemo:
         words = pa.array([model.words(chunk) for chunk in chunks], pa.list_(pa.string()))
         coded = words.values.dictionary_encode()
         ids, found = lexicon.look_up(coded.dictionary)
-        merged = [model.merge(word) for word in coded.dictionary.filter(~found).to_pylist()]
-        ids = pc.replace_with_mask(ids, pa.array(~found), pack_ids(merged))
+        merged = model.merge(coded.dictionary.filter(~found).to_pylist())
+        ids = pc.replace_with_mask(ids, pa.array(~found), merged)
         return join_groups(words, ids.take(coded.indices))
 
     return ChunkMemo(encode)
