@@ -56,16 +56,38 @@ def slices(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def sliced_udf(convert: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
-    """A column function that gives `convert` a few megabytes of its first argument at a time."""
+    """A column function that gives `convert` a few megabytes of its first argument at a time.
+
+    Several such columns of one select share a Python worker. It is marked as nondeterministic
+    because Spark would otherwise copy it into each filter on its result, and run every copy.
+    """
 
     def convert_batch(*columns: pa.Array) -> pa.Array:
-        parts = [convert(*(column[part] for column in columns)) for part in slices(columns[0])]
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays(list(_converted(convert, columns)))
 
-    # Spark copies a deterministic function into each filter on its result, and runs every copy.
     return F.arrow_udf(convert_batch, from_arrow_type(result)).asNondeterministic()
 
 
+def streamed_udf(convert: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
+    """`sliced_udf` for results as large as the texts. Each slice is handed back at once.
+
+    Such a column has a Python worker to itself.
+    """
+
+    def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from _converted(convert, batch if isinstance(batch, tuple) else (batch,))
+
+    return F.arrow_udf(convert_batches, from_arrow_type(result)).asNondeterministic()
+
+
+def _converted(convert: Callable[..., pa.Array], columns: tuple) -> Iterator[pa.Array]:
+    for part in slices(columns[0]):
+        yield convert(*(column[part] for column in columns))
+    # A worker outlives its task, and Arrow would keep all that it ever needed.
+    pa.default_memory_pool().release_unused()
+
+
 def per_worker[Built](
     spark: SparkSession, build: Callable[..., Built], *parts: object
 ) -> Callable[[], Built]:

@@ -6,7 +6,7 @@ Normalising and splitting into words is left to the tokenizer file's own steps.
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -24,7 +24,7 @@ from pricetrail.llm.batches import (
     flat_bytes,
     pack_ids,
     per_worker,
-    sliced_udf,
+    streamed_udf,
     text_or_empty,
 )
 from pricetrail.llm.chunks import ChunkMemo, count_chunks, join_groups
@@ -35,6 +35,8 @@ from pricetrail.llm.tokenizer import load_tokenizer, read_tokenizer
 from pricetrail.sources.files import write_new_file
 from pricetrail.sources.workspace import new_folder
 
+_Conversion = Callable[[pa.Array], pa.Array]
+
 _UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
     "unk_token",
@@ -75,9 +77,7 @@ def encode_text(
 
     `lexicon` must come from `build_lexicon` with the same tokenizer, on any corpus.
     """
-    spark.sparkContext.addFile(lexicon)
-    encoder = per_worker(spark, _encoder, read_tokenizer(tokenizer), lexicon.rpartition("/")[2])
-    return sliced_udf(lambda texts: encoder().of_texts(texts), pa.binary())(text_or_empty(text))
+    return streamed_udf(_encoding(spark, tokenizer, lexicon), pa.binary())(text_or_empty(text))
 
 
 def decode_ids(spark: SparkSession, ids: ColumnOrName, tokenizer: str | Path) -> Column:
@@ -86,6 +86,32 @@ def decode_ids(spark: SparkSession, ids: ColumnOrName, tokenizer: str | Path) ->
     A tokenizer without a decoder gives its tokens with spaces between them. Unknown ids and a
     last incomplete id are skipped, and bytes that aren't UTF-8 become U+FFFD.
     """
+    whole_bytes = F.length(ids) - F.length(ids) % PACKED_ID.itemsize
+    whole_ids = F.coalesce(F.substring(ids, 1, whole_bytes), F.lit(b""))
+    return streamed_udf(_decoding(spark, tokenizer), pa.string())(whole_ids)
+
+
+def round_trip(
+    spark: SparkSession, text: ColumnOrName, tokenizer: str | Path, lexicon: str
+) -> Column:
+    """A struct of the text's `ids` and what they are `decoded` to, made in one Python worker."""
+    encode, decode = _encoding(spark, tokenizer, lexicon), _decoding(spark, tokenizer)
+    result = pa.struct({"ids": pa.binary(), "decoded": pa.string()})
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], type=result)
+
+    return streamed_udf(there_and_back, result)(text_or_empty(text))
+
+
+def _encoding(spark: SparkSession, tokenizer: str | Path, lexicon: str) -> _Conversion:
+    spark.sparkContext.addFile(lexicon)
+    encoder = per_worker(spark, _encoder, read_tokenizer(tokenizer), lexicon.rpartition("/")[2])
+    return lambda texts: encoder().of_texts(texts)
+
+
+def _decoding(spark: SparkSession, tokenizer: str | Path) -> _Conversion:
     spellings, separator = _spellings(json.loads(Path(tokenizer).read_text("utf-8")))
     table = per_worker(spark, lambda tokens: pa.array([*tokens, None], pa.binary()), spellings)
 
@@ -96,11 +122,9 @@ def decode_ids(spark: SparkSession, ids: ColumnOrName, tokenizer: str | Path) ->
         row_bounds = known_before[bounds // PACKED_ID.itemsize]
         rows = pa.ListArray.from_arrays(row_bounds, tokens.drop_null())
         joined = pc.binary_join(rows, separator).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+        return pa.array((text.decode(errors="replace") for text in joined), pa.string())
 
-    whole_bytes = F.length(ids) - F.length(ids) % PACKED_ID.itemsize
-    whole_ids = F.coalesce(F.substring(ids, 1, whole_bytes), F.lit(b""))
-    return sliced_udf(decode, pa.string())(whole_ids)
+    return decode
 
 
 class _Model:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
 from pricetrail.functions.text import ColumnOrName
-from pricetrail.llm.batches import per_worker, sliced_udf, text_or_empty
+from pricetrail.llm.batches import per_worker, streamed_udf, text_or_empty
 from pricetrail.llm.characters import ORDER, WORD_BORDER, CharacterModel
 from pricetrail.llm.chunks import ChunkMemo
 
@@ -74,7 +74,7 @@ def restore_text(spark: SparkSession, text: ColumnOrName, ngram_counts: np.ndarr
         restorer, memo = built()
         return memo.of_texts(restorer.close_gaps(texts))
 
-    return sliced_udf(restore, pa.string())(text_or_empty(text))
+    return streamed_udf(restore, pa.string())(text_or_empty(text))
 
 
 class Restorer:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.llm.batches import PACKED_ID
-from pricetrail.llm.bpe import build_lexicon, decode_ids, encode_text
+from pricetrail.llm.bpe import build_lexicon, round_trip
 from pricetrail.llm.near_duplicates import near_duplicates
 from pricetrail.llm.neighbours import nearest_neighbours
 from pricetrail.llm.packing import cut_pieces, pack_pieces
@@ -86,12 +86,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER)
-    ids = encode_text(spark, "text", tokenizer, build_lexicon(docs, tokenizer))
-    return docs.select("doc_id", ids.alias("ids")).select(
+    trip = round_trip(spark, "text", tokenizer, build_lexicon(docs, tokenizer))
+    return docs.select("doc_id", trip.alias("trip")).selectExpr(
         "doc_id",
-        F.expr(f"length(ids) div {PACKED_ID.itemsize} AS n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(spark, "ids", tokenizer), 256).alias("decoded_sha256"),
+        f"length(trip.ids) div {PACKED_ID.itemsize} AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 

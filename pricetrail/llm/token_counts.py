@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pricetrail.llm.batches import PACKED_ID, per_worker, sliced_udf, text_or_empty
+from pricetrail.llm.batches import PACKED_ID, per_worker, streamed_udf, text_or_empty
 from pricetrail.llm.chunks import ChunkMemo, split_chunks
 from pricetrail.llm.tokenizer import chunk_encoder, read_tokenizer
 
@@ -54,7 +54,7 @@ def count_tokens(
     ignored.
     """
     encoder = per_worker(docs.sparkSession, chunk_encoder, read_tokenizer(tokenizer))
-    counted = sliced_udf(lambda *columns: _count(encoder(), *columns), _COUNTED)(
+    counted = streamed_udf(lambda *columns: _count(encoder(), *columns), _COUNTED)(
         text_or_empty(),
         (F.col(tree) if tree else F.lit(None)).cast(from_arrow_type(_TREE)),
         (F.col(edits) if edits else F.lit(None)).cast(EDITS),

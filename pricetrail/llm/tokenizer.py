@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from pricetrail.functions.text import ColumnOrName
-from pricetrail.llm.batches import pack_ids, per_worker, sliced_udf, text_or_empty
+from pricetrail.llm.batches import pack_ids, per_worker, streamed_udf, text_or_empty
 from pricetrail.llm.chunks import ChunkMemo
 
 _PROBE = "It's 12.5 km,  or so.\n\nNew lines:\n  1 2 3 (é)\t\n of the end "
@@ -60,4 +60,4 @@ def _encoder(tokenizer: Tokenizer) -> ChunkMemo:
 def token_ids(spark: SparkSession, text: ColumnOrName, tokenizer: str | Path) -> Column:
     """The packed ids of the whole text, without added special tokens. Null text has none."""
     encoder = per_worker(spark, chunk_encoder, read_tokenizer(tokenizer))
-    return sliced_udf(lambda texts: encoder().of_texts(texts), pa.binary())(text_or_empty(text))
+    return streamed_udf(lambda texts: encoder().of_texts(texts), pa.binary())(text_or_empty(text))
