@@ -5,12 +5,18 @@ result is written as Parquet to the session's shared folder and read again by th
 the loss of an executor never undoes a finished stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.llm import queries
 from pricetrail.llm.near_duplicates import drop_near_duplicates
+from pricetrail.llm.packing import assemble_sequences, pack_pieces
 from pricetrail.llm.pseudonyms import pseudonymize_documents
 from pricetrail.llm.toxicity import drop_toxic
+from pricetrail.session import build_session
+from pricetrail.sources.publications import Publication
 from pricetrail.sources.workspace import materialize
 
 
@@ -36,8 +42,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row with their places in sequences. A null text is packed as empty."""
-    return queries.packing_manifest(docs)
+    """Every row's pieces with their token ids and places in sequences. Null text is empty."""
+    return pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -54,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and publish its sequences, one row each, in OUTPUT/current."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the sequences")
+    args = parser.parse_args(argv)
+    sequences = assemble_sequences(run(build_session(), args.data))
+    Publication(sequences.sparkSession, args.output, dict(sequences.dtypes)).publish(sequences)
+
+
+if __name__ == "__main__":
+    main()

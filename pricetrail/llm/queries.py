@@ -61,10 +61,10 @@ def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the sequences, with a CRC-32 of its ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' pieces of at most a sequence, with their ids and a CRC-32 of those."""
     pieces = cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens, one row for each piece."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 1,024 tokens, without its ids."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

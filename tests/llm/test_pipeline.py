@@ -54,5 +54,6 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus, tmp_path):
 
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_tables(tmp_path, [], []))
-    assert packed.isEmpty() and packed.columns[-2:] == ["sequence_id", "offset"]
+    corpus_pipeline.main(["--data", write_tables(tmp_path, [], []), "--output", f"{tmp_path}/out"])
+    sequences = spark.read.parquet(f"{tmp_path}/out/current")
+    assert sequences.isEmpty() and sequences.columns == ["sequence_id", "ids", "doc_ids", "offsets"]
