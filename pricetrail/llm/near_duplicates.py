@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.batches import sliced_udf, text_or_empty
-from pricetrail.llm.near_links import REGISTERS_PER_BAND, shared_buckets, spanning_links
-from pricetrail.llm.setsketch import shingle_sets, sketch_sets
+from pricetrail.llm.near_links import shared_buckets, spanning_links
+from pricetrail.llm.setsketch import REGISTERS_PER_BAND, shingle_sets, sketch_sets
 from pricetrail.operators.components import connected_components
 from pricetrail.operators.keyed import join_per_key, screen_by_key
 from pricetrail.sources.workspace import materialize

@@ -5,27 +5,19 @@ A bucket may hold a third of all sets, so its pairs are never listed. Three step
 1. Each set is checked against one pivot. That ties a group of near copies in linear time.
 2. In buckets that are still divided, a set is dismissed if too many of its shingles are its
    own. That bound is exact, and clears buckets that only a common passage has filled.
-3. What remains meets in tiles of bounded size, and each tile gives a spanning forest.
+3. What remains is pooled into neighbourhoods, which `near_tiles` links exactly.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.batches import flat_bytes, sliced_udf
-from pricetrail.llm.setsketch import REGISTER, estimate_similarity, is_similar
+from pricetrail.llm.batches import sliced_udf
+from pricetrail.llm.near_tiles import may_reach, neighbourhood_links
+from pricetrail.llm.setsketch import BAND, SketchedSets, estimate_similarity, is_similar
 from pricetrail.operators.keyed import join_per_key
 from pricetrail.sources.workspace import materialize
 
-BAND = np.dtype("<u8")
-REGISTERS_PER_BAND = BAND.itemsize // REGISTER.itemsize
-
-# A set counts as this many shingles more, which bounds a block's rows as well as its bytes.
-_SET_OVERHEAD = 2000
-
 
 def shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
     """(node, bucket, bucket_size) for each band in which a node's registers equal another's."""
@@ -49,7 +41,7 @@ def spanning_links(
     divided = materialize(_divided_buckets(members, labels))
     neighbours = materialize(_neighbourhoods(_able_to_link(divided, sets, percent)))
     by_pivot = labels.where("node != label").selectExpr("node", "label AS other")
-    return by_pivot.union(_tile_links(_tiles(neighbours, sets, block_shingles), percent))
+    return by_pivot.union(neighbourhood_links(neighbours, sets, percent, block_shingles))
 
 
 def _pivot_labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -76,10 +68,10 @@ def _pivot_labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
     def verify(*columns: pa.Array) -> pa.Array:
-        own, other = _arrays(columns[1]), _arrays(columns[3])
-        sketches, sizes = (_matrix(columns[0]), _matrix(columns[2])), (_sizes(own), _sizes(other))
+        own, other = SketchedSets.of(*columns[:2]), SketchedSets.of(*columns[2:])
+        sketches, sizes = (own.registers, other.registers), (own.sizes, other.sizes)
         _, may_link = estimate_similarity(sketches, sizes, percent / 100)
-        checks = zip(may_link.tolist(), own, other)
+        checks = zip(may_link.tolist(), own.sets, other.sets)
         return pa.array([may and is_similar(a, b, percent) for may, a, b in checks], pa.bool_())
 
     is_link = sliced_udf(verify, pa.bool_())(
@@ -117,10 +109,8 @@ def _able_to_link(divided: DataFrame, sets: DataFrame, percent: int) -> DataFram
         .groupBy("node")
         .agg(F.expr("count(*) AS n_private"))
     )
-    overlap = "(n_shingles - coalesce(n_private, 0))"
-    least_union = f"(n_shingles + greatest(least_shingles - {overlap}, 0))"
     counted = join_per_key(divided, private, ["node"], "left")
-    return counted.where(f"100 * {overlap} >= {percent} * {least_union}")
+    return counted.where(may_reach("(n_shingles - coalesce(n_private, 0))", percent))
 
 
 def _neighbourhoods(members: DataFrame) -> DataFrame:
@@ -138,76 +128,3 @@ def _neighbourhoods(members: DataFrame) -> DataFrame:
     )
     pooled = join_per_key(members, anchors, ["bucket"])
     return pooled.select("anchor", "node", "label", "n_shingles").distinct()
-
-
-def _tiles(neighbours: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each neighbourhood into blocks, and copy every set to the tiles of its block.
-
-    A tile is two blocks. The anchor's own sets are connected already, so they get the last
-    blocks, which meet only the blocks of the `loose` sets.
-    """
-
-    def blocks(condition: str) -> str:
-        return f"ceil(sum(if({condition}, n_shingles + {_SET_OVERHEAD}, 0)) / {block_shingles})"
-
-    counts = neighbours.groupBy("anchor").agg(
-        F.expr(f"{blocks('label != anchor')} AS loose"),
-        F.expr(f"{blocks('label = anchor')} AS tied"),
-    )
-    block = "if(label = anchor, loose + pmod(xxhash64(node), tied), pmod(xxhash64(node), loose))"
-    partners = "sequence(0, if(label = anchor, loose, loose + tied) - 1)"
-    dealt = join_per_key(neighbours, counts, ["anchor"])
-    return (
-        join_per_key(dealt, sets.select("node", "registers", "shingles"), ["node"])
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .where("block != partner")
-        .selectExpr(
-            "anchor",
-            "least(block, partner) AS low",
-            "greatest(block, partner) AS high",
-            "label",
-            "registers",
-            "shingles",
-        )
-    )
-
-
-def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
-    def link_tile(tile: pa.Table) -> pa.Table:
-        registers, shingles = (tile[name].combine_chunks() for name in ("registers", "shingles"))
-        found = _forest(tile["label"].to_numpy(), _matrix(registers), _arrays(shingles), percent)
-        ends = np.array(list(found), np.int64).reshape(-1, 2)
-        return pa.table({"node": ends[:, 0], "other": ends[:, 1]})
-
-    return tiles.groupBy("anchor", "low", "high").applyInArrow(link_tile, "node long, other long")
-
-
-def _forest(
-    labels: np.ndarray, registers: np.ndarray, sets: list[np.ndarray], percent: int
-) -> Iterator[tuple[int, int]]:
-    """Pairs of labels that a verified link connects. Pairs connected already are skipped."""
-    groups, bands, sizes = labels.copy(), registers.view(BAND), _sizes(sets)
-    for this in range(1, len(sets)):
-        apart = np.flatnonzero(groups[:this] != groups[this])
-        others = apart[(bands[apart] == bands[this]).any(axis=1)]
-        if not len(others):
-            continue
-        estimates, may_link = estimate_similarity(
-            (registers[this], registers[others]), (sizes[this], sizes[others]), percent / 100
-        )
-        for other in others[may_link][np.argsort(-estimates[may_link])]:
-            if groups[other] != groups[this] and is_similar(sets[this], sets[other], percent):
-                groups[groups == groups[other]] = groups[this]
-                yield labels[this], labels[other]
-
-
-def _matrix(registers: pa.Array) -> np.ndarray:
-    return flat_bytes(registers)[0].view(REGISTER).reshape(len(registers), -1)
-
-
-def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
-    return list(lists.to_numpy(zero_copy_only=False))
-
-
-def _sizes(sets: list[np.ndarray]) -> np.ndarray:
-    return np.array([len(members) for members in sets])

@@ -7,18 +7,25 @@ union is the register-wise maximum.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from pricetrail.llm.batches import flat_bytes
+
 # The paper's settings for two-byte registers, which cover sets of up to 10^18 members.
 BASE = 1.001
 RATE = 20.0
 REGISTER = np.dtype("<u2")
 SHINGLE = np.dtype("<u8")
 
+# A band is the registers that fill one 64-bit word.
+BAND = np.dtype("<u8")
+REGISTERS_PER_BAND = BAND.itemsize // REGISTER.itemsize
+
 _WORD_MULTIPLIER = 0x9E3779B97F4A7C15
 _SHINGLES_AT_ONCE = 1024
 _GRID_STEPS = 64
@@ -26,6 +33,21 @@ _GRID_STEPS = 64
 _LIKELIHOOD_MARGIN = 16.0
 
 
+class SketchedSets(NamedTuple):
+    """Several sets, each with its row of registers and its size."""
+
+    registers: np.ndarray
+    sets: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, registers: pa.Array, shingles: pa.ListArray) -> Self:
+        """From a column of packed registers and one of shingle hashes."""
+        rows = flat_bytes(registers)[0].view(REGISTER).reshape(len(registers), -1)
+        sizes = shingles.value_lengths().to_numpy()
+        return cls(rows, shingles.to_numpy(zero_copy_only=False), sizes)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of `width` words, as sorted 64-bit hashes.
 
