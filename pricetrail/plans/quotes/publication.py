@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.plans.quotes.averages import stock_report_from_archive
 from pricetrail.plans.quotes.report import report_from_pages
-from pricetrail.settings import HORIZONS
+from pricetrail.settings import HORIZONS, QuoteSite
 from pricetrail.sources.exports import export_by_ticker, read_export
 from pricetrail.sources.workspace import materialize, new_folder
 
@@ -44,5 +44,5 @@ def stock_report_publication(
     """What changes for each ticker when the report from pages replaces that from the archive."""
     output_dir = output_dir or new_folder(spark, "published-report")
     old = publish_edition(stock_report_from_archive(spark, data_dir), output_dir)
-    report, _ = report_from_pages(spark, data_dir)
+    report, _ = report_from_pages(spark, data_dir, QuoteSite())
     return compare_editions(old, publish_edition(report, output_dir))

@@ -32,7 +32,7 @@ def requested_rows(
 
 
 def report_from_pages(
-    spark: SparkSession, data_dir: str, site: QuoteSite = QuoteSite(), full_warmup: bool = False
+    spark: SparkSession, data_dir: str, site: QuoteSite, full_warmup: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of the stock report, and the rows of the quote tables that were rejected."""
     starts = quote_averages.report_starts(read_input(spark, data_dir, "report_requests"))
