@@ -15,6 +15,18 @@ PACKED_ID = np.dtype("<u4")
 SLICE_BYTES = 4 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session send texts to Python a few megabytes at a time, unless it says otherwise.
+
+    A task holds several copies of a batch outside the JVM's heap, where executors have little room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def text_or_empty(text: ColumnOrName = "text") -> Column:
     """The text as valid UTF-8, with null read as the empty text."""
@@ -84,8 +96,9 @@ def streamed_udf(convert: Callable[..., pa.Array], result: pa.DataType) -> Calla
 def _converted(convert: Callable[..., pa.Array], columns: tuple) -> Iterator[pa.Array]:
     for part in slices(columns[0]):
         yield convert(*(column[part] for column in columns))
-    # A worker outlives its task, and Arrow would keep all that it ever needed.
+    # A worker outlives its task, and its allocators would keep all that it ever needed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_worker[Built](

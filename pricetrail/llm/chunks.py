@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from pricetrail.llm.batches import cut_bytes, flat_bytes, slices
 
-_MEMO_BYTES = 48 * 2**20
+_MEMO_BYTES = 32 * 2**20
 _COUNTED_BYTES = 16 * 2**20
 _CONVERTED_BYTES = 2**19
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.llm.batches import PACKED_ID
+from pricetrail.llm.batches import PACKED_ID, use_small_batches
 from pricetrail.llm.bpe import build_lexicon, round_trip
 from pricetrail.llm.near_duplicates import near_duplicates
 from pricetrail.llm.neighbours import nearest_neighbours
@@ -38,7 +38,8 @@ _TRIAL_KEY = "public key for trial runs"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, with all its columns."""
+    """A table of the data folder with all its columns, in a session made ready for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

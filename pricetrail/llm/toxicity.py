@@ -97,13 +97,15 @@ class _TermReader:
     """The distinct hashed terms of restored texts."""
 
     def __init__(self, ngram_counts: np.ndarray) -> None:
-        self._restorer = Restorer(ngram_counts)
-        self._memo = ChunkMemo(lambda chunks: pack_ids([self._hashed(chunk) for chunk in chunks]))
+        self._restorer = restorer = Restorer(ngram_counts)
 
-    def _hashed(self, chunk: str) -> list[int]:
-        words = _WORD.findall(self._restorer.restore_chunk(chunk).lower())
-        stems = [f"{word[:_STEM_LETTERS]}-" for word in words if len(word) > _STEM_LETTERS]
-        return [crc32(term.encode()) % _TERM_SLOTS for term in words + stems]
+        def hashed(chunk: str) -> list[int]:
+            words = _WORD.findall(restorer.restore_chunk(chunk).lower())
+            stems = [f"{word[:_STEM_LETTERS]}-" for word in words if len(word) > _STEM_LETTERS]
+            return [crc32(term.encode()) % _TERM_SLOTS for term in words + stems]
+
+        # The memo doesn't refer back to the reader, so both are freed as soon as their job ends.
+        self._memo = ChunkMemo(lambda chunks: pack_ids([hashed(chunk) for chunk in chunks]))
 
     def terms(self, texts: pa.Array) -> list[np.ndarray]:
         data, bounds = flat_bytes(self._memo.of_texts(self._restorer.close_gaps(texts)))
