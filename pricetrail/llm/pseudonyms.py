@@ -32,15 +32,46 @@ _ALPHABETS = (
 _PHONE_DIGITS_CHANGED = 9
 _UNUSED_SSN_AREA = 666
 
+# The length of an IBAN in each country, by ISO 13616. It tells where the number ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 # The 73,049 days of the years 1900 to 2099 are 17 times 4,297.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADIXES = (17, 4297)
-# Each layout of a date, with the templates that turn it into year-month-day and back.
-_ISO_DATE = r"(\d{4})-(\d\d)-(\d\d)"
+_MONTHS = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+_SHORT_MONTHS = tuple(name[:3] for name in _MONTHS)
+_MONTH = "|".join(_MONTHS + _SHORT_MONTHS)
+# Each layout of a date, with the template that turns it into year-month-day, and the format that
+# writes a year, month, day and month's name in it.
 _DATE_LAYOUTS = {
-    _ISO_DATE: ("$1-$2-$3", "$1-$2-$3"),
-    r"(\d\d)\.(\d\d)\.(\d{4})": ("$3-$2-$1", "$3.$2.$1"),
-    r"(\d\d)/(\d\d)/(\d{4})": ("$3-$1-$2", "$2/$3/$1"),
+    r"(\d{4})-(\d\d)-(\d\d)": ("$1-$2-$3", "%1$d-%2$02d-%3$02d"),
+    r"(\d{4})/(\d\d)/(\d\d)": ("$1-$2-$3", "%1$d/%2$02d/%3$02d"),
+    r"(\d\d)\.(\d\d)\.(\d{4})": ("$3-$2-$1", "%3$02d.%2$02d.%1$d"),
+    r"(\d\d)/(\d\d)/(\d{4})": ("$3-$1-$2", "%2$02d/%3$02d/%1$d"),
+    rf"(\d\d?) ({_MONTH}) (\d{{4}})": ("$3-$2-$1", "%3$d %4$s %1$d"),
+    rf"(?=[A-Z][a-z]{{2,8}}+ \d)({_MONTH}) (\d\d?), (\d{{4}})": ("$3-$1-$2", "%4$s %3$d, %1$d"),
 }
 
 
@@ -151,21 +182,27 @@ def _ip_address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A real day of the years 1900 to 2099 becomes another. With slashes, the month is first."""
+    """A real day of the years 1900 to 2099 becomes another. With slashes, the month precedes it."""
     high, low = _DAY_RADIXES
-    iso = reduce(
+    ordered = reduce(
         lambda text, layout: F.regexp_replace(text, layout, _DATE_LAYOUTS[layout][0]),
         _DATE_LAYOUTS,
         value,
     )
+    name = F.regexp_extract(value, "[A-Za-z]+", 0)
+    whole_names, short_names = F.lit(list(_MONTHS)), F.lit(list(_SHORT_MONTHS))
+    iso = F.replace(ordered, name, F.array_position(short_names, F.substring(name, 1, 3)))
+    names = F.when(name.isin(*_MONTHS), whole_names).otherwise(short_names)
     back = F.coalesce(*(F.when(value.rlike(shape), to[1]) for shape, to in _DATE_LAYOUTS.items()))
 
+    def written(day: Column) -> Column:
+        return F.printf(back, F.year(day), F.month(day), F.day(day), names[F.month(day) - 1])
+
     def moved(day: Column) -> Column:
         digits = F.array(F.floor(day / low), day % low)
         new = permute(digits, F.lit([high, low]), key, F.lit("date"))
         new_day = F.date_add(F.lit(_FIRST_DAY), let(new, lambda own: own[0] * low + own[1]))
-        new_text = F.regexp_replace(new_day.cast("string"), F.lit(_ISO_DATE), back)
-        return F.when(day.between(0, high * low - 1), new_text)
+        return F.when(day.between(0, high * low - 1), let(new_day, written))
 
     return let(F.date_diff(iso.try_cast("date"), F.lit(_FIRST_DAY)), moved)
 
@@ -202,12 +239,23 @@ def _scrambled(value: Column, key: str, tweak: Column) -> Column:
 
 
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d[A-Z0-9]{0,2})?"
+_CARD_GROUPS = r"\d{4}(?:[ -]\d{4}){3}"
 
 # Each kind's shape, and what gives its pseudonym, or null for a value that fails its check.
 _KINDS: dict[str, tuple[str, Callable[[Column, str], Column]]] = {
     "email": (_MAILBOX + r"++@(?:[\p{L}\p{N}-]{1,63}+\.){1,16}\p{L}{2,63}", _email),
-    "iban": (r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d[A-Z0-9]{0,2})?", _iban),
-    "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "iban": (rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN_OF_KNOWN_LENGTH}|{_OTHER_IBAN})", _iban),
+    # A year in front of a card isn't taken for its first group.
+    "card": (
+        rf"\d{{13,19}}|(?!(?:19|20)\d\d {_CARD_GROUPS}){_CARD_GROUPS}"
+        r"|\d{4}[ -]\d{6}[ -]\d{4,5}",
+        _card,
+    ),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "ip_address": (r"(?:\d{1,3}\.){3}\d{1,3}", _ip_address),
     "date": ("|".join(_DATE_LAYOUTS), _date),

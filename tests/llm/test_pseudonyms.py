@@ -92,11 +92,37 @@ def test_a_value_stays_linked_across_documents_under_one_key_only(spark, pseudon
     assert not set(others) & set(pseudonyms.values())
 
 
+def test_neighbouring_words_and_numbers_do_not_hide_a_value(spark):
+    surroundings = {
+        "PL61 1090 1014 0000 0712 1981 2874": "{} BANK",
+        "BE68 5390 0754 7034": "{} 2021",
+        "BE68539007547034": "{} 50 EUR",
+        "MU17 BOMM 0101 1010 3030 0200 000M UR": "to {} NOW",
+        "4111 1111 1111 1111": "since 2021 {}",
+    }
+    alone = replaced(spark, list(surroundings))
+    amid = replaced(spark, [around.format(value) for value, around in surroundings.items()])
+    for (value, around), (new, kinds), result in zip(surroundings.items(), alone, amid):
+        assert new != value and result == (around.format(new), kinds)
+
+
+def test_a_day_stays_linked_when_its_month_is_named(spark):
+    def spellings(day: date) -> str:
+        named = (f"{day.day} {name} %Y; {name} {day.day}, %Y" for name in ("%B", "%b"))
+        return day.strftime("; ".join(["%Y-%m-%d", "%Y/%m/%d", *named]))
+
+    # May is left out because its short name is also its whole name.
+    days = [date(1950 + month, month, 2 * month) for month in range(1, 13) if month != 5]
+    for day, (text, kinds) in zip(days, replaced(spark, list(map(spellings, days))), strict=True):
+        new = date.fromisoformat(text[:10])
+        assert new != day and text == spellings(new) and kinds == ["date"] * 6
+
+
 def test_what_fails_its_check_stays(spark):
     texts = [
         *("4111111111111112", "666-12-3456", "123-00-4567", "300.1.1.1", "1.2.3.4.5", "2021-02-30"),
         *("1850-01-01", "GB83 WEST 1234 5698 7654 32", "a@b", "version 2.0", "x4111111111111111"),
-        "0.4111111111111111",
+        *("0.4111111111111111", "30 February 1984", "March 1984", "3 Marches 1984", "0 May 2001"),
     ]
     assert replaced(spark, texts) == [(text, []) for text in texts]
 
