@@ -57,7 +57,20 @@ class SlicedTable:
 
     def write_once(self, rows: DataFrame, label: str) -> None:
         """Write the slices that the rows fall into, unless a write with this label has finished."""
-        self._table.append_once(rows.select("*", self.slice).hint("rebalance", "slice"), label)
+        self._table.append_once(self._sliced(rows), label)
+
+    def pack(self) -> None:
+        """Gather the rows into one folder for each slice. Replayed labels are still recognised."""
+        self._table.pack_as(self._sliced(self.read()))
+
+    def expired_folders(self) -> list[str]:
+        """Packed and abandoned writes, and replaced slices. The table no longer reads them."""
+        versions = {} if self._appending else self._versions()
+        replaced = [folder for folders in versions.values() for folder in folders[:-1]]
+        return sorted(self._table.expired_folders() + replaced)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", self.slice).hint("rebalance", "slice")
 
     def _versions(self) -> dict[str, list[str]]:
         """Each slice's folders in finished writes, oldest first."""

@@ -103,7 +103,12 @@ class Table:
 
     def pack(self) -> None:
         """Gather an unpartitioned table's writes into few files, keeping all rows and labels."""
-        self._write(self._labelled(self._current()).hint("rebalance"), "pack", "rows")
+        if current := self._current():
+            self.pack_as(self._labelled(current).hint("rebalance"))
+
+    def pack_as(self, rows: DataFrame) -> None:
+        """Let the rows stand for all writes so far, whose labels stay on record."""
+        self._write(rows, "pack", "rows")
 
     def _labelled(self, writes: Sequence[Write]) -> DataFrame:
         """The rows with their `_label`: packed rows store it, and others have it in their path."""

@@ -3,6 +3,8 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from pricetrail.plans.quotes import archive, averages
 from pricetrail.schemas import INPUTS
 from pricetrail.settings import QuoteSite
@@ -88,3 +90,22 @@ def test_a_fetch_rewrites_only_the_links_within_its_reach(spark, tmp_path):
         results.append(stream_link_fetch_match(spark, str(tmp_path), f"{tmp_path}/out"))
     assert replaced_files(*results) == 1
     assert [row[-1] for row in tuples_of(results[1])] == [None, 7200, None, None]
+
+
+@pytest.mark.parametrize(
+    ("appending", "ids", "replaced"), [(True, [0, 1, 2], 0), (False, [1, 2], 1)]
+)
+def test_packing_slices_keeps_rows_and_labels(spark, tmp_path, appending, ids, replaced):
+    table = SlicedTable(spark, str(tmp_path), {"id": "bigint"}, "id % 2", appending)
+    table.write_once(spark.range(2), "first")
+    table.write_once(spark.range(2, 3), "second")
+    assert len(table.expired_folders()) == replaced
+
+    table.pack()
+    table.write_once(spark.range(2), "first")
+    assert table.labels() == ["first", "second"] and len(table.expired_folders()) == 2
+    assert tuples_of(table.read()) == [(own,) for own in ids]
+    assert len(table.read().inputFiles()) == 2
+
+    table.write_once(spark.range(3, 4), "third")
+    assert tuples_of(table.read([1])) == ([(1,), (3,)] if appending else [(3,)])
