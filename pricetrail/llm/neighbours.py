@@ -78,8 +78,10 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part. Single precision is widened only after the shuffles."""
+    kind = "float" if rows.select("embedding").dtypes[0][1] == "array<float>" else "double"
     return rows.selectExpr(
-        "CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS embedding"
+        "CAST(vec_id AS long) AS vec_id", f"CAST(embedding AS array<{kind}>) AS embedding"
     ).where(
         "vec_id IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> abs(x) < double('Infinity'))"
@@ -89,5 +91,5 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors in the order of the ids, so that a retried task finds the same."""
     rows = rows.sort_by("vec_id")
-    components = rows["embedding"].combine_chunks().flatten().to_numpy()
+    components = rows["embedding"].combine_chunks().flatten().cast(pa.float64()).to_numpy()
     return rows["vec_id"].to_numpy(), components.reshape(rows.num_rows, -1)

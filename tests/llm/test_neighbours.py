@@ -73,3 +73,10 @@ def test_odd_vectors_ties_and_too_few_candidates(spark):
     with_own = nearest_neighbours(table, table.where("vec_id = 4"), 20, skip_own_id=False)
     assert tuples_of(with_own, "query_id", "vec_id") == [(4, 4)]
     assert nearest_neighbours(table.limit(0), table.limit(0), 20).isEmpty()
+
+
+def test_double_components_keep_their_precision_beside_single_ones(spark):
+    doubles = {"vec_id": "bigint", "embedding": "array<double>"}
+    table = frame(spark, doubles, [(1, [1.0, 0.0]), (2, [1 + 1e-10, 0.0])])
+    found = nearest_neighbours(table, frame(spark, VECTORS, [(0, [1.0, 0.0])]), 2)
+    assert tuples_of(found, "rank", "vec_id", "score") == [(1, 2, 1 + 1e-10), (2, 1, 1.0)]
