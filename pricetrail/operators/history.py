@@ -10,6 +10,7 @@ from pricetrail.operators.keyed import (
     aggregate_per_key,
     greatest_per_key,
     join_per_key,
+    keep_by_key,
     top_per_key,
 )
 from pricetrail.operators.timelines import in_timeline
@@ -46,8 +47,7 @@ def latest_upload(history: DataFrame) -> DataFrame:
 
 def latest_offers(history: DataFrame) -> DataFrame:
     """The rows at each link's latest date, ties included. Undated rows never qualify."""
-    keys = ("link_key", "upload_date")
-    latest = join_per_key(keyed(history), latest_upload(history), keys, "left_semi")
+    latest = keep_by_key(keyed(history), latest_upload(history), ("link_key", "upload_date"))
     return latest.selectExpr(*history.columns)
 
 

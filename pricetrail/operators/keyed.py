@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.sources.workspace import materialize
+
 _FILTER_WORDS = 2**20
+_BITMAP_WORDS = 2**22
 
 
 def _digest(keys: Sequence[str]) -> Column:
@@ -61,6 +64,35 @@ def join_per_key(
     return sides[0].join(sides[1], ["_digest", *keys], how).drop("_digest")
 
 
+def keep_by_key(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], max_words: int = _BITMAP_WORDS
+) -> DataFrame:
+    """A semi join by `join_per_key` for wide rows with an integer `id`, which stay where they are.
+
+    Only keys and ids are shuffled. The ids that match are packed 64 to a word and broadcast, and
+    a second reading of the rows keeps those that are marked. Whole rows are joined instead if
+    that takes over `max_words` words, or if a kept and a dropped row share their id.
+    """
+    word = F.expr("shiftright(nvl(id, 0L), 6) AS _word")
+    bit = "shiftleft(1L, int(nvl(id, 0L) & 63))"
+    # Spark underrates long text keys many times over, and would broadcast a large `per_key`.
+    wanted = per_key.selectExpr(*keys, "true AS _is_wanted").hint("merge")
+    bitmap = materialize(
+        join_per_key(rows.select("id", *keys), wanted, keys, "left")
+        .groupBy(word)
+        .agg(
+            F.expr(f"bit_or(if(_is_wanted, {bit}, 0)) AS _kept"),
+            F.expr(f"bit_or(if(_is_wanted, 0, {bit})) AS _dropped"),
+        )
+        .where("_kept <> 0")
+    )
+    words, is_ambiguous = bitmap.selectExpr("count(*)", "any((_kept & _dropped) <> 0)").first()
+    if is_ambiguous or words > max_words:
+        return join_per_key(rows, wanted, keys, "left_semi").select(*rows.columns)
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(f"(_kept & {bit}) <> 0").select(*rows.columns)
+
+
 def screen_by_key(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `may_be_wanted`, which is false only if no row of `wanted` has the row's keys.
 

@@ -11,7 +11,8 @@ import pytest
 from pricetrail.catalog import sql_file
 from pricetrail.operators.changes import backlog_delta, changed_offers, new_offers, offer_delta
 from pricetrail.operators.components import connected_components
-from pricetrail.operators.keyed import join_per_key, screen_by_key
+from pricetrail.operators.history import latest_offers
+from pricetrail.operators.keyed import join_per_key, keep_by_key, screen_by_key
 from pricetrail.operators.medians import exact_median
 from pricetrail.operators.numbering import assign_ids, running_totals
 from pricetrail.operators.pagination import follow_pagination
@@ -172,6 +173,32 @@ def test_keys_of_different_types_are_refused(spark):
         join_per_key(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [0, 63, 64, 65, 127, 128],
+        [-1, -64, -65, 2**63 - 1, 2**32, -(2**63)],
+        [1, None, None, 1, 2, 3],
+        [None, 0, 1, 2, 3, 4],
+        [7, 7, 7, 7, 7, 7],
+    ],
+)
+def test_latest_offers_are_the_same_whatever_their_ids(spark, ids):
+    early, late = datetime(2021, 1, 1), datetime(2021, 1, 2)
+    seen = [("a", early), ("A ", late), ("a", late), ("a", None), ("b", None), ("a#1", early)]
+    rows = [(place, ids[place], *row) for place, row in enumerate(seen)]
+    kinds = {"n": "int", "id": "bigint", "link_adress": "string", "upload_date": "timestamp_ntz"}
+    assert tuples_of(latest_offers(frame(spark, kinds, rows))) == [rows[1], rows[2], rows[5]]
+
+
+@pytest.mark.parametrize("max_words", [1, 100])
+def test_rows_are_kept_by_key_whether_or_not_their_bitmap_fits(spark, max_words):
+    rows = spark.range(500).selectExpr("id", "id % 7 AS key")
+    for keys in (0, 2):
+        kept = keep_by_key(rows, spark.range(keys).toDF("key"), ["key"], max_words)
+        assert tuples_of(kept) == [(n, n % 7) for n in range(500) if n % 7 < keys]
+
+
 def test_which_offers_enter_history(spark):
     cases = {
         "same": ([(100, 1)], [100], []),

@@ -89,6 +89,15 @@ def test_the_stock_report_shuffles_no_html(spark, sample_dir, capsys):
     assert not any("html" in columns for columns in shuffled)
 
 
+def test_latest_offers_shuffles_no_whole_offers(spark, sample_dir, capsys):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        QUERIES["latest_offers"](spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "offer_title" in plan
+    assert not any("offer_title" in columns for columns in shuffled)
+
+
 def test_pages_are_spread_over_tasks_only_on_request(spark, sample_dir):
     session = spark.newSession()
     assert "Exchange" not in plan_of(read_for_parsing(session, sample_dir, "quote_pages"))
