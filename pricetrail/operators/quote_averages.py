@@ -49,7 +49,8 @@ def daily_averages(quotes: DataFrame, horizons: Sequence[int] = HORIZONS) -> Dat
 
 def trailing_averages(quotes: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Every quote with its day's averages."""
-    return join_per_key(quotes, daily_averages(quotes, horizons), DAY, "left")
+    # There are about as many days as quotes: too many to broadcast, however small their files.
+    return join_per_key(quotes, daily_averages(quotes, horizons).hint("merge"), DAY, "left")
 
 
 def period_averages(

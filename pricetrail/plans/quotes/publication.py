@@ -7,7 +7,7 @@ from pricetrail.plans.quotes.averages import stock_report_from_archive
 from pricetrail.plans.quotes.report import report_from_pages
 from pricetrail.settings import HORIZONS, QuoteSite
 from pricetrail.sources.exports import export_by_ticker, read_export
-from pricetrail.sources.workspace import materialize, new_folder
+from pricetrail.sources.workspace import materialize, new_folder, side_by_side
 
 EDITION_COLUMNS = ("ticker", "trade_date", "close_price", *(f"avg_{n}m" for n in HORIZONS))
 
@@ -43,6 +43,9 @@ def stock_report_publication(
 ) -> DataFrame:
     """What changes for each ticker when the report from pages replaces that from the archive."""
     output_dir = output_dir or new_folder(spark, "published-report")
-    old = publish_edition(stock_report_from_archive(spark, data_dir), output_dir)
-    report, _ = report_from_pages(spark, data_dir, QuoteSite())
+    old, (report, _) = side_by_side(
+        spark,
+        lambda: publish_edition(stock_report_from_archive(spark, data_dir), output_dir),
+        lambda: report_from_pages(spark, data_dir, QuoteSite(), values=["close_price"]),
+    )
     return compare_editions(old, publish_edition(report, output_dir))

@@ -1,5 +1,6 @@
 """The stock report job, and the queries that show what it makes of the stored pages."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +33,22 @@ def requested_rows(
 
 
 def report_from_pages(
-    spark: SparkSession, data_dir: str, site: QuoteSite, full_warmup: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    site: QuoteSite,
+    full_warmup: bool = False,
+    values: Collection[str] = tuple(QUOTE_VALUES),
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of the stock report, and the rows of the quote tables that were rejected."""
+    """The rows of the stock report, and the rows of the quote tables that were rejected.
+
+    `values` are the numbers that the report shows of each quote, `close_price` among them.
+    """
+    unused = [name for name in QUOTE_VALUES if name not in values]
     starts = quote_averages.report_starts(read_input(spark, data_dir, "report_requests"))
-    rows = materialize(requested_rows(spark, data_dir, starts, site))
+    rows = materialize(requested_rows(spark, data_dir, starts, site).drop(*unused))
     quotes, rejected = quote_pages.complete_quote_rows(rows)
-    report = quote_averages.report(quotes.selectExpr(*QUOTES), starts, full_warmup=full_warmup)
-    return report, rejected
+    shown = quotes.selectExpr(*(name for name in QUOTES if name not in unused))
+    return quote_averages.report(shown, starts, full_warmup=full_warmup), rejected
 
 
 def run_stock_report(

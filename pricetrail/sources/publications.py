@@ -8,10 +8,25 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.schemas import ddl
+from pricetrail.session import overridden
 from pricetrail.sources import files
 
 _OWNERSHIP_MARK = "_PUBLISHED"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
+
+# For Parquet in many small files. On a mounted disk Hadoop gives each a checksum file, and may
+# start a process for that; the checksums in Parquet's own pages are verified instead. And a
+# small file is read faster in one go than in parallel ranges.
+_SMALL_PARQUET_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.write-checksum.enabled": "true",
+    "parquet.page.verify-checksum.enabled": "true",
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -36,8 +51,13 @@ class Publication:
 
     def read(self) -> DataFrame:
         """All data files in `folder`, as any other reader would take them."""
-        reader = self.spark.read.schema(ddl(self.columns)).options(**self.options)
-        return reader.load(self.folder, self.file_format).selectExpr(*self.columns)
+        spark = self.spark
+        reader = spark.read.schema(ddl(self.columns)).options(**self._file_options())
+        # Spark would start a task for each folder, which costs far more than listing it.
+        tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        tasks = min(tasks, int(spark.conf.get(_LISTING_TASKS)))
+        with overridden(spark, {_LISTING_TASKS: str(tasks)}):
+            return reader.load(self.folder, self.file_format).selectExpr(*self.columns)
 
     def publish(self, rows: DataFrame) -> None:
         """Let the rows take the place of the earlier edition."""
@@ -48,7 +68,7 @@ class Publication:
         stem = f"{self.path}/_editions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         draft, replaced = f"{stem}-draft", f"{stem}-replaced"
         partitions = list(self.partition_by) or None
-        rows.write.save(draft, self.file_format, partitionBy=partitions, **self.options)
+        rows.write.save(draft, self.file_format, partitionBy=partitions, **self._file_options())
         files.write_new_file(spark, f"{draft}/{_OWNERSHIP_MARK}", b"")
 
         if replaces:
@@ -59,3 +79,8 @@ class Publication:
             if replaces:
                 files.rename(spark, replaced, self.folder)
             raise
+
+    def _file_options(self) -> Mapping[str, str]:
+        if self.partition_by and self.file_format == "parquet":
+            return {**_SMALL_PARQUET_FILES, **self.options}
+        return self.options

@@ -6,7 +6,8 @@ import pytest
 
 from pricetrail.operators.changes import offer_status
 from pricetrail.operators.quote_averages import report_starts
-from pricetrail.plans.quotes.report import requested_rows
+from pricetrail.plans.quotes.report import report_from_pages, requested_rows
+from pricetrail.schemas import QUOTE_VALUES
 from pricetrail.session import overridden
 from pricetrail.settings import QuoteSite
 from pricetrail.sources.inputs import PARSING_TASKS, read_for_parsing, read_input
@@ -89,6 +90,15 @@ def test_the_stock_report_shuffles_no_html(spark, sample_dir, capsys):
     assert not any("html" in columns for columns in shuffled)
 
 
+def test_a_report_of_closes_stores_no_other_numbers_and_broadcasts_no_days(spark, sample_dir):
+    report, rejected = report_from_pages(spark, sample_dir, QuoteSite(), values=["close_price"])
+    parsed = spark.read.parquet(*rejected.inputFiles())
+    assert set(parsed.columns) & set(QUOTE_VALUES) == {"close_price"}
+    assert re.findall(r"(\w+Join) \[_digest#\w+, ticker#\w+, trade_date", plan_of(report)) == [
+        "SortMergeJoin"
+    ]
+
+
 def test_latest_offers_shuffles_no_whole_offers(spark, sample_dir, capsys):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         QUERIES["latest_offers"](spark, sample_dir).explain("formatted")

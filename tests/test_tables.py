@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -104,6 +105,40 @@ def test_a_failed_edition_leaves_the_earlier_one_and_foreign_files_are_safe(spar
     assert (tmp_path / "theirs" / "current").is_dir()
 
 
+def test_many_tickers_cost_one_file_each_and_few_listing_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    tickers = 8 * context.defaultParallelism + 40
+    quotes = spark.range(tickers).selectExpr("string(id) AS ticker", "DATE '2021-03-01' trade_date")
+    export = export_by_ticker(quotes, str(tmp_path))
+
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        published = export.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples_of(published) == tuples_of(quotes)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    [job] = tracker.getJobIdsForGroup("listing")
+    [stage] = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks < tickers / 2
+    assert len(list(tmp_path.glob("current/ticker=*/*"))) == tickers
+
+
+def test_a_damaged_page_of_a_published_file_is_noticed(spark, tmp_path):
+    quotes = spark.sql("SELECT 'ABC' AS ticker, DATE '2021-03-01' AS trade_date")
+    export = export_by_ticker(quotes, str(tmp_path))
+    [file] = tmp_path.glob("current/ticker=ABC/*.parquet")
+    column = pq.read_metadata(file).row_group(0).column(0)
+    content = bytearray(file.read_bytes())
+    # The damage is made up for the test: one bit of the stored date is flipped.
+    content[column.data_page_offset + column.total_compressed_size - 4] ^= 1
+    file.write_bytes(content)
+    with pytest.raises((PySparkException, Py4JJavaError), match="(?i)checksum"):
+        export.read().collect()
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     [file] = materialize(spark.range(1).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
