@@ -34,7 +34,7 @@ def follow_pagination(
         "origin", "stretch", "length", "bigint(length) AS distance"
     )
     walk = (
-        _all_visits(visits, jumps)
+        _all_visits(materialize(visits), materialize(jumps))
         .join(pages, "stretch")
         .where("remaining < length")
         .groupBy("search_url", "url")
@@ -78,15 +78,19 @@ def _all_visits(visits: DataFrame, jumps: DataFrame) -> DataFrame:
     """Extend the walks until each has ended or looped. Every pass doubles a jump's reach.
 
     A visit covers the last `length` pages of a stretch, after which `walked` pages are done.
+    Both tables should be stored ones: a lazy plan would run wherever a pass reads it.
     """
     reach = 1
     while True:
-        onward = visits.selectExpr("search_url", "stretch AS origin", "walked", "jumps")
-        further = join_per_key(onward, jumps, ["origin"]).selectExpr(
-            "search_url", "stretch", "length", "walked + distance", f"jumps + {reach}"
-        )
+        onward = visits.withColumnsRenamed({"stretch": "origin", "length": "origin_length"})
+        itself_and_further = f"""
+            stack(2, origin, origin_length, walked, jumps,
+                     stretch, length, walked + distance, jumps + {reach})
+            AS (stretch, length, walked, jumps)"""
         visits = materialize(
-            visits.union(further)
+            join_per_key(onward, jumps, ["origin"], "left")
+            .selectExpr("search_url", itself_and_further)
+            .where("walked IS NOT NULL")
             .groupBy("search_url", "stretch", "length")
             .agg(F.expr("min(walked) AS walked"), F.expr("min(jumps) AS jumps"))
         )

@@ -56,12 +56,11 @@ def run_offer_snapshot(
         skipped = occurrences.where("reason IS DISTINCT FROM 'ok'").selectExpr(
             *_OCCURRENCE, "link_adress", "nvl(reason, 'missing') AS reason"
         )
-        tables = side_by_side(
-            spark,
-            lambda: write_table(found, f"{output_dir}/snapshot"),
-            lambda: write_table(skipped, f"{output_dir}/skipped_links"),
+        # One after the other: writes that start together would each run the join to fill the cache.
+        return Snapshot(
+            write_table(found, f"{output_dir}/snapshot"),
+            write_table(skipped, f"{output_dir}/skipped_links"),
         )
-    return Snapshot(*tables)
 
 
 def _listed_links(spark: SparkSession, data_dir: str, settings: SnapshotSettings) -> DataFrame:

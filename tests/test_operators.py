@@ -159,6 +159,18 @@ def test_a_walk_can_be_limited(spark):
     assert tuples_of(walk) == [("c", 1, "c"), ("c", 2, "a")]
 
 
+def test_walks_ignore_null_urls_and_visit_a_repeated_page_once(spark):
+    links = [("a", "b"), ("b", "c"), ("c", None), ("d", ""), (None, "a")]
+    edges = frame(spark, {"url": "string", "next_url": "string"}, links)
+    seeds = frame(spark, {"url": "string"}, zip(["a", "a", "d", "", None]))
+    walk = [("a", 1, "a"), ("a", 2, "b"), ("a", 3, "c"), ("d", 1, "d")]
+    assert tuples_of(follow_pagination(seeds, edges)) == walk
+    repeated = follow_pagination(seeds, edges.union(edges))
+    assert tuples_of(repeated, "search_url", "url") == [(seed, url) for seed, _, url in walk]
+    assert tuples_of(follow_pagination(seeds, edges.where("url = 'd'"))) == walk[-1:]
+    assert tuples_of(follow_pagination(seeds, edges.limit(0))) == []
+
+
 def test_components_of_a_chain_a_huge_group_and_loners(spark):
     groups = [[n, n + 1] for n in range(60)] + [list(range(100, 2000)), [1999, 2500], [3000, 3001]]
     members = [(node, number) for number, group in enumerate([*groups, [4000]]) for node in group]

@@ -4,13 +4,18 @@ import re
 
 import pytest
 
+from pricetrail.operators import pagination
 from pricetrail.operators.changes import offer_status
 from pricetrail.operators.quote_averages import report_starts
+from pricetrail.plans.offers import snapshot
 from pricetrail.plans.quotes.report import report_from_pages, requested_rows
 from pricetrail.schemas import QUOTE_VALUES
 from pricetrail.session import overridden
 from pricetrail.settings import QuoteSite
 from pricetrail.sources.inputs import PARSING_TASKS, read_for_parsing, read_input
+from pricetrail.sources.tables import write_table
+from pricetrail.sources.workspace import materialize
+from tests.support import frame
 from tests.test_queries import QUERIES
 
 PAGE_QUERIES = [
@@ -108,6 +113,31 @@ def test_latest_offers_shuffles_no_whole_offers(spark, sample_dir, capsys):
     assert not any("offer_title" in columns for columns in shuffled)
 
 
+def test_a_walk_finds_its_starts_and_its_jumps_once(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(
+        pagination, "materialize", lambda rows: steps.append(rows) or materialize(rows)
+    )
+    edges = frame(spark, {"url": "string", "next_url": "string"}, zip("abc", "bcd"))
+    walk = pagination.follow_pagination(frame(spark, {"url": "string"}, [("a",)]), edges)
+    plans = "".join(plan_of(rows) for rows in [*steps, walk])
+    assert plans.count("LeftSemi") == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*exit_url", plans)) == 1
+
+
+def test_only_one_write_of_a_snapshot_runs_the_join(spark, odd_dir, monkeypatch):
+    was_cached = []
+
+    def write(rows, path):
+        occurrences = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+        was_cached.append(occurrences.cacheBuilder().isCachedColumnBuffersLoaded())
+        return write_table(rows, path)
+
+    monkeypatch.setattr(snapshot, "write_table", write)
+    snapshot.offer_snapshot(spark, odd_dir)
+    assert was_cached == [False, True]
+
+
 def test_pages_are_spread_over_tasks_only_on_request(spark, sample_dir):
     session = spark.newSession()
     assert "Exchange" not in plan_of(read_for_parsing(session, sample_dir, "quote_pages"))
