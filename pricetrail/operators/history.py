offer_price_intervals: find and number price changes in one pass

Symptom: Turning 40 MB of history into price periods wrote 315 MB of shuffle and read 374 MB.
Evidence: Ten shuffles each moved about a million rows with their links: the timeline was built twice, and both times every row was joined back to a summary of its hour.
Fix: One timeline pass drops repeated prices and numbers the rest. An hour's first row carries its summary through the link's window, so only later rows need a join, and hours with a single run need no window of their own. A hot link is still split by hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 684 -> 332 s, shuffle 3.41 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.19 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 570 -> 168 MB; at 6 GB of input CPU 2781 -> 855 s, shuffle 19.94 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.15 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 609 -> 299 s, shuffle 2.85 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 487 -> 134 MB.

@@ -80,14 +80,12 @@ def price_intervals(history: DataFrame) -> DataFrame:
 
     Rows are reduced to one for each link and run first, so no timeline outnumbers the runs.
     """
-    timeline = ("link_key", "upload_date", "price")
     prices = (
         keyed(history.where(DATED_AND_PRICED))
         .groupBy("link_key", "upload_date")
         .agg(F.expr("min(price) AS price"))
     )
-    changes = in_timeline(prices, *timeline).where("price IS DISTINCT FROM previous_value")
-    return in_timeline(changes.select(*timeline), *timeline).selectExpr(
+    return in_timeline(prices, "link_key", "upload_date", "price", skip_repeats=True).selectExpr(
         "link_key",
         "int(position) AS version",
         "price",

@@ -4,23 +4,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_timeline(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def in_timeline(
+    rows: DataFrame, key: str, time: str, value: str, skip_repeats: bool = False
+) -> DataFrame:
     """Add each row's `position` from 1, the `previous_value` and the `next_time` of its key.
 
-    A key has each time once. Each hour gets a window of its own, and only a summary of it goes
-    through the key's, so that no window outgrows the calendar.
+    A key has each time once. Rows without a key or a time are no part of a timeline, nor with
+    `skip_repeats` are those that have the value of the row before them.
+
+    Only the first row of each hour goes through the key's window, with a summary of that hour,
+    so that no window outgrows the calendar. Only an hour's later rows need a join to it.
     """
-    by_hour = rows.selectExpr("*", f"unix_date(date({time})) * 24 + hour({time}) AS _hour")
-    within = f"OVER (PARTITION BY {key}, _hour ORDER BY {time})"
+    is_skipped = f"{value} <=> previous_value" if skip_repeats else "false"
+    by_hour = _with_hour(rows, time).where(f"{key} IS NOT NULL AND _hour IS NOT NULL")
+    placed = _place_in_hour(by_hour, key, time, value, is_skipped)
+
     across = f"OVER (PARTITION BY {key} ORDER BY _hour)"
-    hours = by_hour.groupBy(key, "_hour").agg(
-        F.expr(f"sum(count(*)) {across} - count(*) AS rows_before"),
-        F.expr(f"lag(max_by({value}, {time})) {across} AS value_before"),
-        F.expr(f"lead(min({time})) {across} AS time_after"),
+    firsts = (
+        placed.where("_place = 1")
+        .withColumn("previous_value", F.expr(f"lag(if(_size = 1, {value}, _last_value)) {across}"))
+        .withColumn("_is_skipped", F.expr(is_skipped))
+        .where("_size > 1 OR NOT _is_skipped")
+        .selectExpr(
+            "* EXCEPT (_place)",
+            f"sum(_size - int(_is_skipped)) {across} - _size AS _offset",
+            f"lead(if(_is_skipped, next_time, {time})) {across} AS _time_after",
+        )
     )
-    return by_hour.join(hours, [key, "_hour"]).selectExpr(
-        *rows.columns,
-        f"rows_before + row_number() {within} AS position",
-        f"if(row_number() {within} = 1, value_before, lag({value}) {within}) AS previous_value",
-        f"nvl(lead({time}) {within}, time_after) AS next_time",
+    hours = firsts.where("_size > 1").select(key, "_hour", "_offset", "_time_after")
+    # Later rows lie sorted for a merge already. Broadcast, they would meet in their key's task.
+    later = placed.where("_place > 1").join(hours.hint("merge"), [key, "_hour"])
+
+    neighbours = ("previous_value", "nvl(next_time, _time_after) AS next_time")
+    return (
+        firsts.where("NOT _is_skipped")
+        .selectExpr(*rows.columns, "_offset + 1 AS position", *neighbours)
+        .union(later.selectExpr(*rows.columns, "_offset + _place", *neighbours))
+    )
+
+
+def _with_hour(rows: DataFrame, time: str) -> DataFrame:
+    """Add the `_hour`, and `_is_busy` if it holds several times over all keys, else null."""
+    by_hour = rows.selectExpr("*", f"unix_date(date({time})) * 24 + hour({time}) AS _hour")
+    hours = by_hour.groupBy("_hour").agg(F.expr(f"min({time}) < max({time}) AS _is_busy"))
+    # The calendar bounds this list, however many rows and keys there are.
+    return by_hour.join(F.broadcast(hours.where("_is_busy")), "_hour", "left")
+
+
+def _place_in_hour(rows: DataFrame, key: str, time: str, value: str, is_skipped: str) -> DataFrame:
+    """Add each row's `_place` among those of its key and hour, and that group's `_size`.
+
+    Rows of a busy hour also get their `previous_value` and `next_time` in the group, and its
+    `_last_value`. Other rows are alone in theirs, and need no shuffle. A first row is never
+    skipped here, as the value before it lies in another hour.
+    """
+    alone = rows.where("_is_busy IS NULL").selectExpr("*", "1 AS _place", "1L AS _size")
+    within = f"PARTITION BY {key}, _hour ORDER BY {time}"
+    whole = f"{within} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    together = (
+        rows.where("_is_busy")
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({within}) = 1 AS _is_first",
+            f"lag({value}) OVER ({within}) AS previous_value",
+        )
+        .where(f"_is_first OR NOT ({is_skipped})")
+        .selectExpr(
+            "* EXCEPT (_is_first)",
+            f"row_number() OVER ({within}) AS _place",
+            f"lead({time}) OVER ({within}) AS next_time",
+            f"count(*) OVER ({whole}) AS _size",
+            f"last({value}) OVER ({whole}) AS _last_value",
+        )
     )
+    return together.unionByName(alone, allowMissingColumns=True)

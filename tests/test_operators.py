@@ -11,7 +11,7 @@ import pytest
 from pricetrail.catalog import sql_file
 from pricetrail.operators.changes import backlog_delta, changed_offers, new_offers, offer_delta
 from pricetrail.operators.components import connected_components
-from pricetrail.operators.history import latest_offers
+from pricetrail.operators.history import latest_offers, price_intervals
 from pricetrail.operators.keyed import join_per_key, keep_by_key, screen_by_key
 from pricetrail.operators.medians import exact_median
 from pricetrail.operators.numbering import assign_ids, running_totals
@@ -20,6 +20,7 @@ from pricetrail.operators.quote_archive import adjust_for_splits
 from pricetrail.operators.quote_averages import report, trailing_averages
 from pricetrail.operators.search_counts import match_searches
 from pricetrail.operators.searches import OfferSearch, search_offers
+from pricetrail.operators.timelines import in_timeline
 from pricetrail.operators.validation import conform_offers
 from pricetrail.plans.history.versions import offer_price_intervals
 from pricetrail.plans.quotes.archive import split_adjusted_closes
@@ -86,6 +87,46 @@ def test_price_intervals_run_on_across_hours(spark, tmp_path):
     assert_same_rows(rows_of(offer_price_intervals(spark, str(tmp_path))), in_one_window)
 
 
+def test_price_intervals_run_on_between_hours_of_one_run_and_of_several(spark, tmp_path):
+    random = Random(1)
+    runs = [
+        datetime(2021, 10, 30) + timedelta(hours=hour, minutes=minute)
+        for hour in range(60)
+        for minute in random.sample(range(60), random.choice([0, 1, 1, 2, 5]))
+    ]
+    rows = [
+        offer(random.choice("aaabbcde"), random.choice([1, 2, 2, 2, 3]), None)
+        | {"upload_date": random.choice(runs)}
+        for _ in range(600)
+    ]
+    deliver(tmp_path, "offer_history", rows)
+    in_one_window = duckdb_rows(sql_file(offer_price_intervals).read_text("utf-8"), str(tmp_path))
+    assert_same_rows(rows_of(offer_price_intervals(spark, str(tmp_path))), in_one_window)
+
+
+def test_price_intervals_leave_out_rows_without_link_date_or_price(spark):
+    unusable = [(None, 5, 1), ("a", 9, None), ("a", None, 2), ("a", 0, 2), ("a", -1, 3)]
+    usable = [("a", 4, 1), ("A ", 8, 1), ("a", 4, 3), ("a", 2, 4), ("", 7, 1)]
+    rows = [offer(*row, id=1) for row in (unusable + usable) * 2]
+    history = frame(spark, INPUTS["offer_history"], rows)
+    first, fourth = datetime(2021, 1, 1), datetime(2021, 1, 4)
+    assert tuples_of(price_intervals(history)) == [
+        ("", 1, 7, first, None, None, None),
+        ("a", 1, 4, first, fourth, None, None),
+        ("a", 2, 2, fourth, None, 4, -0.5),
+    ]
+    assert tuples_of(price_intervals(history.limit(0))) == []
+
+
+def test_a_timeline_keeps_repeated_and_null_values_by_default(spark):
+    times = [datetime(2021, 1, 1) + timedelta(minutes=n) for n in (0, 10, 20, 60, 120, 130)]
+    values = [1, 1, None, 2, 2, 3]
+    columns = {"key": "string", "time": "timestamp_ntz", "value": "int"}
+    rows = frame(spark, columns, [*zip("a" * 6, times, values), ("a", None, 4)])
+    expected = zip("a" * 6, times, values, range(1, 7), [None, *values], [*times[1:], None])
+    assert tuples_of(in_timeline(rows, *columns)) == list(expected)
+
+
 def test_every_day_with_a_positive_close_gets_an_adjusted_one(spark, sample_dir):
     quotes = [row for row in stored(sample_dir, "daily_quotes") if row["close_price"] is not None]
     quotes.sort(key=lambda row: (row["loaded_at"], row["close_price"]))

@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from pricetrail.operators import pagination
 from pricetrail.operators.changes import offer_status
+from pricetrail.operators.history import price_intervals
 from pricetrail.operators.quote_averages import report_starts
 from pricetrail.plans.offers import snapshot
 from pricetrail.plans.quotes.report import report_from_pages, requested_rows
@@ -113,6 +115,30 @@ def test_latest_offers_shuffles_no_whole_offers(spark, sample_dir, capsys):
     assert not any("offer_title" in columns for columns in shuffled)
 
 
+def test_price_intervals_of_daily_runs_shuffle_the_links_twice(spark):
+    history = spark.range(0, 600, 1, 4).selectExpr(
+        "string(id % 50) AS link_adress",
+        "CAST(id + 1 AS decimal(10,2)) AS price",
+        "timestampadd(DAY, id DIV 50, TIMESTAMP_NTZ '2021-01-01') AS upload_date",
+    )
+    intervals = price_intervals(history)
+    assert len(intervals.collect()) == 600
+    final_plan = plan_of(intervals).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning(link_key") == 2
+
+
+def test_a_long_timeline_is_split_over_tasks(spark):
+    history = spark.range(0, 12_000, 1, 4).selectExpr(
+        "if(id % 100 > 0, 'hot', string(id)) AS link_adress",
+        "CAST(id + 1 AS decimal(10,2)) AS price",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2021-01-01') AS upload_date",
+    )
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = price_intervals(history).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(rows) == 12_000
+    assert max(Counter(row.task for row in rows).values()) < 3000
+
+
 def test_a_walk_finds_its_starts_and_its_jumps_once(spark, monkeypatch):
     steps = []
     monkeypatch.setattr(
